@@ -1 +1,313 @@
-"""Streaming jobs over a folder holding the tick tables."""
+"""Streaming jobs over a folder holding the tick tables.
+
+The topics and landed files are read as file streams of the folder (the
+table's file name selects the input), with declared schemas. Checkpoints and
+output tables go to a fresh folder under the session's shared
+``spark.checkpoint.dir``. Each job runs its queries until the available input
+is processed and returns the resulting table as a lazy DataFrame.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tickflow.operators.analyses import GAIN_LOSS, SMA, VOLUME, Analysis, resolve_analysis
+from tickflow.operators.decode import message_text
+from tickflow.operators.flatten import landed_rejects_and_ticks, project_volume
+from tickflow.plans.backfill import read_report_lines, report_lines_by_date, write_report_lines
+from tickflow.session import new_run_folder, stable_folder
+from tickflow.sources.streams import (
+    read_landed_message_stream,
+    read_landed_tick_stream,
+    read_tick_stream,
+)
+from tickflow.sources.tables import read_messages, read_ticks
+from tickflow.streaming import analysis as streams
+from tickflow.streaming.ingest import (
+    ARRAY_TICK_SCHEMA,
+    LANDED_TICK_SCHEMA,
+    MESSAGE_TICK_SCHEMA,
+    start_landed_ingest,
+    start_message_ingest,
+    start_quarantine,
+)
+from tickflow.streaming.replay import deliveries
+from tickflow.streaming.runs import finish
+from tickflow.streaming.sinks import ResultsTable, latest_per_key, read_batches
+
+WINDOW_KEYS = ("window_start", "symbol")
+
+MESSAGE_TEXT_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("arrival_time", T.TimestampType()),
+    ]
+)
+
+
+def _topic(spark: SparkSession, folder: str, table: str = "tick_messages") -> DataFrame:
+    return read_landed_message_stream(spark, folder, f"{table}.parquet")
+
+
+def read_message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the tick topic with key and value as text, read as a stream from the start."""
+    run_folder = new_run_folder(spark, "read_message_stream")
+    writer = message_text(_topic(spark, folder)).writeStream.format("parquet").option(
+        "checkpointLocation", f"{run_folder}/checkpoint"
+    )
+    streams.run(writer, path=f"{run_folder}/records")
+    return spark.read.schema(MESSAGE_TEXT_SCHEMA).parquet(f"{run_folder}/records")
+
+
+def ingest_tick_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The tick topic landed as a flat tick table keyed by partition and offset."""
+    run_folder = new_run_folder(spark, "ingest_tick_messages")
+    ticks = f"{run_folder}/ticks"
+    start_message_ingest(spark, _topic(spark, folder), ticks, f"{run_folder}/quarantine", f"{run_folder}/checkpoint")
+    return read_batches(spark, ticks, MESSAGE_TICK_SCHEMA)
+
+
+def ingest_array_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The array topic landed as a flat tick table, one row per valid element."""
+    run_folder = new_run_folder(spark, "ingest_array_messages")
+    ticks = f"{run_folder}/ticks"
+    start_message_ingest(
+        spark,
+        _topic(spark, folder, "tick_array_messages"),
+        ticks,
+        f"{run_folder}/quarantine",
+        f"{run_folder}/checkpoint",
+        arrays=True,
+    )
+    return read_batches(spark, ticks, ARRAY_TICK_SCHEMA)
+
+
+def landed_ticks_to_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed nested tick files flattened into a flat tick table, rejects set aside."""
+    run_folder = new_run_folder(spark, "landed_ticks_to_flat")
+    ticks = f"{run_folder}/ticks"
+    landed = read_landed_tick_stream(spark, folder, "landed_ticks.parquet")
+    start_landed_ingest(spark, landed, ticks, f"{run_folder}/rejects", f"{run_folder}/checkpoint")
+    return read_batches(spark, ticks, LANDED_TICK_SCHEMA)
+
+
+def landed_sma_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Moving average with report lines over landed tick files read as a stream."""
+    run_folder = new_run_folder(spark, "landed_sma_report")
+    landed = read_landed_tick_stream(spark, folder, "landed_ticks.parquet")
+    start_landed_ingest(spark, landed, None, f"{run_folder}/rejects", f"{run_folder}/checkpoint-rejects")
+    ticks, _ = landed_rejects_and_ticks(landed)
+    results = streams.analysis_results(ticks, SMA)
+    log = f"{run_folder}/updates"
+    streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
+    return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
+
+
+def _message_analysis(
+    spark: SparkSession, folder: str, job: str, analysis: Analysis, time_col: str, table: str = "tick_messages"
+) -> DataFrame:
+    arrays = table != "tick_messages"
+    run_folder = new_run_folder(spark, job)
+    messages = _topic(spark, folder, table)
+    outcomes = None if arrays else f"{run_folder}/outcomes"
+    quarantine = start_quarantine(
+        spark, messages, f"{run_folder}/quarantine", f"{run_folder}/checkpoint-quarantine", outcomes, arrays, wait=False
+    )
+    results = streams.analysis_results(streams.message_ticks(messages, arrays), analysis, time_col)
+    log = f"{run_folder}/updates"
+    streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
+    finish(quarantine)
+    return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
+
+
+def sma_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean close per symbol over 10-minute arrival-time windows every 5 minutes, with report lines."""
+    return _message_analysis(spark, folder, "sma_arrival_report", SMA, "arrival_time")
+
+
+def gain_loss_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean close minus open per symbol over sliding arrival-time windows, with report lines."""
+    return _message_analysis(spark, folder, "gain_loss_arrival_report", GAIN_LOSS, "arrival_time")
+
+
+def volume_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Total absolute volume per symbol over disjoint 10-minute arrival-time windows, with report lines."""
+    return _message_analysis(spark, folder, "volume_arrival_report", VOLUME, "arrival_time")
+
+
+def sma_stream_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean close per symbol over sliding event-time windows, from the tick topic."""
+    return _message_analysis(spark, folder, "sma_stream_report", SMA, "event_time")
+
+
+def gain_loss_stream_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean close minus open per symbol over sliding event-time windows, from the tick topic."""
+    return _message_analysis(spark, folder, "gain_loss_stream_report", GAIN_LOSS, "event_time")
+
+
+def volume_stream_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Total absolute volume per symbol over disjoint event-time windows, from the tick topic."""
+    return _message_analysis(spark, folder, "volume_stream_report", VOLUME, "event_time")
+
+
+def array_volume_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume per symbol over 10-minute arrival-time windows, from the array topic."""
+    return _message_analysis(
+        spark, folder, "array_volume_arrival_report", VOLUME, "arrival_time", table="tick_array_messages"
+    )
+
+
+def event_time_volume_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total absolute volume per symbol and 2-minute event-time window, as updates from the tick topic."""
+    run_folder = new_run_folder(spark, "event_time_volume_job")
+    messages = _topic(spark, folder)
+    quarantine = start_quarantine(
+        spark, messages, f"{run_folder}/quarantine", f"{run_folder}/checkpoint-quarantine", wait=False
+    )
+    results = streams.volume_updates(streams.message_ticks(messages))
+    log = f"{run_folder}/updates"
+    streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
+    finish(quarantine)
+    return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
+
+
+def volume_updates_restart(spark: SparkSession, folder: str, parts: int = 2) -> DataFrame:
+    """The event-time volume stream run in ``parts`` runs sharing one checkpoint.
+
+    The topic is replayed into an input folder in arrival order; after each
+    part lands the query is started from the checkpoint, processes the new
+    files only and stops cleanly.
+    """
+    run_folder = new_run_folder(spark, "volume_updates_restart")
+    inbox = f"{run_folder}/inbox"
+    log = f"{run_folder}/updates"
+    schema = None
+    for _ in deliveries(read_messages(spark, folder), "timestamp", inbox, parts):
+        results = streams.volume_updates(streams.message_ticks(read_landed_message_stream(spark, inbox)))
+        schema = results.schema
+        streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
+    return latest_per_key(spark, log, schema, WINDOW_KEYS)
+
+
+def volume_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """A results table of 2-minute volume per symbol, kept current by upserting each batch's changes."""
+    run_folder = new_run_folder(spark, "volume_results_upsert")
+    messages = _topic(spark, folder)
+    quarantine = start_quarantine(
+        spark, messages, f"{run_folder}/quarantine", f"{run_folder}/checkpoint-quarantine", wait=False
+    )
+    results = streams.volume_updates(streams.message_ticks(messages))
+    table = ResultsTable(f"{run_folder}/results", results.schema)
+    streams.start_upserts(spark, results, table, f"{run_folder}/checkpoint")
+    finish(quarantine)
+    return table.read(spark)
+
+
+def checkpointed_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Changed 2-minute volume windows of the tick table read as a stream; the final state per window."""
+    run_folder = new_run_folder(spark, "checkpointed_updates")
+    results = streams.volume_updates(project_volume(read_tick_stream(spark, folder, "ticks.parquet")))
+    log = f"{run_folder}/updates"
+    streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
+    return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
+
+
+def replay_event_time_volume(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
+    """Replay the tick table as a file stream in arrival order; the final 2-minute volume per window."""
+    run_folder = new_run_folder(spark, "replay_event_time_volume")
+    inbox = f"{run_folder}/inbox"
+    log = f"{run_folder}/updates"
+    schema = None
+    for _ in deliveries(read_ticks(spark, folder), "arrival_time", inbox, parts):
+        results = streams.volume_updates(read_tick_stream(spark, inbox))
+        schema = results.schema
+        streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
+    return latest_per_key(spark, log, schema, WINDOW_KEYS)
+
+
+def three_analysis_streams(spark: SparkSession, folder: str, parts: int = 2) -> DataFrame:
+    """Moving average, gain/loss and volume as three streaming queries with their own checkpoints.
+
+    The topic is replayed in ``parts`` parts; after each part every query is
+    restarted from its own checkpoint, and the three run side by side.
+    """
+    run_folder = new_run_folder(spark, "three_analysis_streams")
+    inbox = f"{run_folder}/inbox"
+    analyses = (SMA, GAIN_LOSS, VOLUME)
+    schemas = {}
+    for _ in deliveries(read_messages(spark, folder), "timestamp", inbox, parts):
+        messages = read_landed_message_stream(spark, inbox)
+        running = [
+            start_quarantine(
+                spark, messages, f"{run_folder}/quarantine", f"{run_folder}/checkpoint-quarantine", wait=False
+            )
+        ]
+        for analysis in analyses:
+            results = streams.analysis_results(streams.message_ticks(messages), analysis)
+            schemas[analysis.name] = results.schema
+            running.append(
+                streams.start_updates(
+                    spark,
+                    results,
+                    f"{run_folder}/{analysis.name}/updates",
+                    f"{run_folder}/{analysis.name}/checkpoint",
+                    wait=False,
+                )
+            )
+        for query in running:
+            finish(query)
+    stacked = None
+    for analysis in analyses:
+        latest = latest_per_key(spark, f"{run_folder}/{analysis.name}/updates", schemas[analysis.name], WINDOW_KEYS)
+        rows = latest.select(
+            F.lit(analysis.name).alias("analysis"),
+            "window_start",
+            "window_end",
+            "symbol",
+            F.col(analysis.value_col).alias("value"),
+            "line",
+        )
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    return stacked
+
+
+def stream_report(spark: SparkSession, folder: str, analysis: str = "simpleMovingAverage") -> DataFrame:
+    """A named analysis over the tick table read as a stream, in append mode with a 1-minute watermark.
+
+    Each window is written (and its first lines printed) once, when the
+    watermark passes its end; ticks later than that are dropped.
+    """
+    chosen = resolve_analysis(analysis)
+    run_folder = new_run_folder(spark, "stream_report")
+    ticks = streams.watermarked(read_tick_stream(spark, folder, "ticks.parquet"))
+    results = streams.analysis_results(ticks, chosen)
+    table = f"{run_folder}/closed"
+    streams.start_closed_windows(spark, results, table, f"{run_folder}/checkpoint", print_rows=10)
+    return read_batches(spark, table, results.schema)
+
+
+def watermarked_volume_append(spark: SparkSession, folder: str) -> DataFrame:
+    """2-minute event-time volume in append mode with a 1-minute watermark: closed windows only."""
+    run_folder = new_run_folder(spark, "watermarked_volume_append")
+    ticks = streams.watermarked(project_volume(read_tick_stream(spark, folder, "ticks.parquet")))
+    results = streams.volume_updates(ticks)
+    table = f"{run_folder}/closed"
+    streams.start_closed_windows(spark, results, table, f"{run_folder}/checkpoint")
+    return read_batches(spark, table, results.schema)
+
+
+def backfill_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Report lines of the three analyses over the tick history, in a folder partitioned by window date.
+
+    The folder is fixed for a given input folder, so a re-run replaces the
+    dates it writes instead of adding to them.
+    """
+    path = stable_folder(spark, "backfill_report_lines", folder)
+    write_report_lines(report_lines_by_date(read_ticks(spark, folder)), path)
+    return read_report_lines(spark, path)
