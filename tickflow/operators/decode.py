@@ -125,23 +125,39 @@ def _price_data(parsed: Column) -> Column:
     return F.struct(*[decimal_text_to_double(price.getField(f)).alias(f) for f in PRICE_FIELDS])
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` so that each is evaluated once per row, however it is filtered later.
+
+    Catalyst pushes a filter below the projection it reads from by
+    substituting the projected expressions into the predicate; for a JSON
+    parse that means parsing again for every reference. The columns are
+    therefore produced by a one-row generator (``inline`` of a one-element
+    array), which a filter on them cannot be pushed through.
+    """
+    fenced = F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+    return df.select(*[c for c in df.columns if c not in columns], fenced)
+
+
 def judge_objects(df: DataFrame, text_col: str = "value") -> DataFrame:
     """Add ``reason``, ``symbol``, ``timestamp`` and ``price_data`` for a JSON text column.
 
     ``reason`` is null for a valid tick object; the decoded fields are only
-    meaningful on those rows. Other columns pass through.
+    meaningful on those rows. Other columns pass through. The text is parsed
+    once per row.
     """
     parsed_col = "_parsed"
-    judged = df.withColumn(parsed_col, F.from_json(F.col(text_col), _OBJECT_SCHEMA, _JSON_OPTIONS))
+    parsed_rows = df.withColumn(parsed_col, F.from_json(F.col(text_col), _OBJECT_SCHEMA, _JSON_OPTIONS))
     parsed = F.col(parsed_col)
-    return judged.withColumns(
+    judged = computed_once(
+        parsed_rows,
         {
             "reason": _object_reason(F.col(text_col), parsed),
             "symbol": parsed.getField("symbol"),
             "timestamp": parsed.getField("timestamp"),
             "price_data": _price_data(parsed),
-        }
-    ).drop(parsed_col)
+        },
+    )
+    return judged.drop(parsed_col)
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:

@@ -11,34 +11,34 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import analyses, decode, flatten, report, windows
 from tickflow.plans import quality
-from tickflow.sources.tables import read_landed_ticks, read_messages, read_table, read_ticks
+from tickflow.sources.tables import read_landed_ticks, read_messages, read_table, read_ticks, spread
 from tickflow.schema import MESSAGE_SCHEMA
 
 
 def decode_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Valid tick messages decoded into nested rows keyed by partition and offset."""
-    return decode.decode_ticks(read_messages(spark, folder)).ticks.drop("arrival_time")
+    return decode.decode_ticks(spread(read_messages(spark, folder))).ticks.drop("arrival_time")
 
 
 def reject_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every undecodable tick message with the first reason that applies."""
-    return decode.decode_ticks(read_messages(spark, folder)).rejects
+    return decode.decode_ticks(spread(read_messages(spark, folder))).rejects
 
 
 def strict_decode_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded ticks that fail the job at the first invalid message."""
-    return decode.strict_decode_ticks(read_messages(spark, folder))
+    return decode.strict_decode_ticks(spread(read_messages(spark, folder)))
 
 
 def decode_tick_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """One nested tick row per valid object element of the array topic."""
     messages = read_table(spark, folder, "tick_array_messages", MESSAGE_SCHEMA)
-    return decode.decode_tick_arrays(messages).ticks.drop("arrival_time")
+    return decode.decode_tick_arrays(spread(messages)).ticks.drop("arrival_time")
 
 
 def decode_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many tick messages decode, decode without event time, or fail for each reason."""
-    return quality.outcome_counts(decode.judge_messages(read_messages(spark, folder)))
+    return quality.outcome_counts(decode.judge_messages(spread(read_messages(spark, folder))))
 
 
 def flatten_ticks(spark: SparkSession, folder: str) -> DataFrame:

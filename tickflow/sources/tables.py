@@ -30,3 +30,18 @@ def read_messages(spark: SparkSession, folder: str, table: str = "tick_messages"
 def read_landed_ticks(spark: SparkSession, folder: str, table: str = "landed_ticks") -> DataFrame:
     """Nested tick records landed as files."""
     return read_table(spark, folder, table, NESTED_TICK_SCHEMA)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer splits than the cluster has.
+
+    A table stored as a few large row groups is read by as many tasks as it
+    has row groups; CPU-heavy work after the scan (JSON decoding) would then
+    run on a handful of cores. When the split count is already at least the
+    default parallelism, as for any large table, the DataFrame is returned
+    unchanged and no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

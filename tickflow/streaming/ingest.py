@@ -17,6 +17,7 @@ from tickflow.operators.decode import judge_array_messages, judge_messages
 from tickflow.operators.flatten import flat_ticks, landed_rejects_and_ticks
 from tickflow.plans.quality import outcome_counts
 from tickflow.schema import NESTED_TICK_SCHEMA, PRICE_FIELDS
+from tickflow.sources.tables import spread
 from tickflow.streaming.runs import run, start
 from tickflow.streaming.sinks import BATCH_ID, ensure_table, with_batch_id, write_batch
 
@@ -52,6 +53,7 @@ OUTCOME_SCHEMA = T.StructType([T.StructField("outcome", T.StringType()), T.Struc
 
 
 def _judge(batch: DataFrame, arrays: bool) -> DataFrame:
+    batch = spread(batch)
     return judge_array_messages(batch) if arrays else judge_messages(batch)
 
 
