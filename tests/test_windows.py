@@ -146,7 +146,7 @@ def test_shared_aggregate_equals_separate_runs(spark, sf001):
     ticks = read_ticks(spark, sf001)
     stacked = analyses.run_analyses(ticks)
     separate = None
-    for name in analyses.ORIGINAL_NAMES:
+    for name in analyses.CLASSIC_NAMES:
         one = analyses.run_analysis(ticks, name)
         separate = one if separate is None else separate.unionByName(one)
     assert stacked.exceptAll(separate).count() == 0 and separate.exceptAll(stacked).count() == 0

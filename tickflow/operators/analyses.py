@@ -123,7 +123,7 @@ SMA = Analysis("simpleMovingAverage", SMA_LABEL, "sma")
 GAIN_LOSS = Analysis("gainLossAverage", GAIN_LOSS_LABEL, "avg_gain_loss")
 VOLUME = Analysis("averageVolume", VOLUME_LABEL, "total_volume")
 
-# Accepted analysis names: the original camel-case name and the operator name.
+# Accepted analysis names: the classic camel-case name and the operator name.
 ANALYSES = {
     "simpleMovingAverage": SMA,
     "simple_moving_average": SMA,
@@ -132,7 +132,7 @@ ANALYSES = {
     "averageVolume": VOLUME,
     "window_volume": VOLUME,
 }
-ORIGINAL_NAMES = ("simpleMovingAverage", "gainLossAverage", "averageVolume")
+CLASSIC_NAMES = ("simpleMovingAverage", "gainLossAverage", "averageVolume")
 
 
 def resolve_analysis(name: str) -> Analysis:
@@ -147,7 +147,7 @@ def resolve_analysis(name: str) -> Analysis:
 def run_analysis(ticks: DataFrame, name: str, time_col: str = "event_time") -> DataFrame:
     """Run one analysis chosen by name.
 
-    Columns: analysis (original name), window_start, window_end, symbol, value, line.
+    Columns: analysis (classic name), window_start, window_end, symbol, value, line.
     The name is checked before any data is read.
     """
     analysis = resolve_analysis(name)
@@ -162,7 +162,7 @@ def run_analysis(ticks: DataFrame, name: str, time_col: str = "event_time") -> D
     )
 
 
-def run_analyses(ticks: DataFrame, names: tuple[str, ...] = ORIGINAL_NAMES, time_col: str = "event_time") -> DataFrame:
+def run_analyses(ticks: DataFrame, names: tuple[str, ...] = CLASSIC_NAMES, time_col: str = "event_time") -> DataFrame:
     """Run several analyses and stack their rows, sharing one aggregate.
 
     The disjoint 10-minute windows are exactly the sliding windows that start

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The reference window lengths of the three analyses.
+# Window lengths of the three analyses: 10 minutes sliding every 5, 10 minutes disjoint, and 2-minute updates.
 SLIDING_LENGTH = "10 minutes"
 SLIDING_SLIDE = "5 minutes"
 TUMBLING_LENGTH = "10 minutes"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.functions.timestamps import utc_date
-from tickflow.operators.analyses import ORIGINAL_NAMES, run_analyses
+from tickflow.operators.analyses import CLASSIC_NAMES, run_analyses
 
 REPORT_LINE_SCHEMA = T.StructType(
     [
@@ -22,7 +22,7 @@ REPORT_LINE_SCHEMA = T.StructType(
 )
 
 
-def report_lines_by_date(ticks: DataFrame, names: tuple[str, ...] = ORIGINAL_NAMES) -> DataFrame:
+def report_lines_by_date(ticks: DataFrame, names: tuple[str, ...] = CLASSIC_NAMES) -> DataFrame:
     """The stacked analyses with ``window_date``, the UTC date of window_start."""
     stacked = run_analyses(ticks, names)
     return stacked.withColumn("window_date", utc_date(F.col("window_start"))).select(*REPORT_LINE_SCHEMA.fieldNames())

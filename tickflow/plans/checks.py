@@ -46,6 +46,7 @@ QUERY_SQL = {
     "volume_results_upsert": "message_event_time_volume",
     "checkpointed_updates": "event_time_volume",
     "replay_event_time_volume": "event_time_volume",
+    "stream_outcome_counts": "decode_outcome_counts",
 }
 
 

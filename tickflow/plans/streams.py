@@ -29,6 +29,7 @@ from tickflow.streaming.ingest import (
     ARRAY_TICK_SCHEMA,
     LANDED_TICK_SCHEMA,
     MESSAGE_TICK_SCHEMA,
+    OUTCOME_SCHEMA,
     start_landed_ingest,
     start_message_ingest,
     start_quarantine,
@@ -311,3 +312,22 @@ def backfill_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     path = stable_folder(spark, "backfill_report_lines", folder)
     write_report_lines(report_lines_by_date(read_ticks(spark, folder)), path)
     return read_report_lines(spark, path)
+
+
+def stream_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode outcomes of the tick topic accumulated by a streaming validation query.
+
+    The quarantine query records each micro-batch's outcome counts; summed
+    over the run they give messages per outcome (valid, valid without event
+    time, and each reject reason), every outcome present.
+    """
+    run_folder = new_run_folder(spark, "stream_outcome_counts")
+    outcomes = f"{run_folder}/outcomes"
+    start_quarantine(
+        spark, _topic(spark, folder), f"{run_folder}/quarantine", f"{run_folder}/checkpoint", outcomes_path=outcomes
+    )
+    return (
+        read_batches(spark, outcomes, OUTCOME_SCHEMA)
+        .groupBy("outcome")
+        .agg(F.sum("messages").cast("long").alias("messages"))
+    )

@@ -124,8 +124,8 @@ def late_tick_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def analysis_entry_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    """The three original analyses by name over event time, stacked."""
-    return analyses.run_analyses(read_ticks(spark, folder), analyses.ORIGINAL_NAMES)
+    """The three classic analyses by name over event time, stacked."""
+    return analyses.run_analyses(read_ticks(spark, folder), analyses.CLASSIC_NAMES)
 
 
 def landed_flat_ticks(spark: SparkSession, folder: str) -> DataFrame:
