@@ -162,14 +162,19 @@ def run_analysis(ticks: DataFrame, name: str, time_col: str = "event_time") -> D
     )
 
 
+_ENTRIES_TYPE = "array<struct<analysis:string,value:double,line:string>>"
+
+
 def run_analyses(ticks: DataFrame, names: tuple[str, ...] = CLASSIC_NAMES, time_col: str = "event_time") -> DataFrame:
-    """Run several analyses and stack their rows, sharing one aggregate.
+    """Run several analyses and stack their rows, from one aggregate.
 
     The disjoint 10-minute windows are exactly the sliding windows that start
-    at a multiple of 10 minutes, so all three analyses come from a single
-    sliding aggregate: one scan and one shuffle instead of one per analysis.
+    at a multiple of 10 minutes, so every analysis comes from a single sliding
+    aggregate. Each aggregated row is fanned out into one row per analysis by
+    a generator (not a union of projections, which the optimizer would prune
+    into separate aggregates), so the job is one scan and one shuffle.
     """
-    analyses = [resolve_analysis(n) for n in names]
+    analyses = list(dict.fromkeys(resolve_analysis(n) for n in names))
     shared = windowed(
         ticks,
         {
@@ -182,21 +187,18 @@ def run_analyses(ticks: DataFrame, names: tuple[str, ...] = CLASSIC_NAMES, time_
         SLIDING_SLIDE,
     )
     tumbling = (F.unix_micros("window_start") % (WINDOW_MINUTES * 60 * 1_000_000)) == 0
-    parts = []
-    for analysis in analyses:
-        rows = shared.where(tumbling) if analysis is VOLUME else shared
-        rows = analysis.with_line(rows)
-        parts.append(
-            rows.select(
+
+    def entry(analysis: Analysis):
+        value = F.col(analysis.value_col)
+        return F.array(
+            F.struct(
                 F.lit(analysis.name).alias("analysis"),
-                "window_start",
-                "window_end",
-                "symbol",
-                F.col(analysis.value_col).alias("value"),
-                "line",
+                value.alias("value"),
+                report_line(analysis.label, WINDOW_MINUTES, F.col("symbol"), value).alias("line"),
             )
         )
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    return stacked
+
+    no_entry = F.array().cast(_ENTRIES_TYPE)
+    parts = [F.when(tumbling, entry(a)).otherwise(no_entry) if a is VOLUME else entry(a) for a in analyses]
+    rows = shared.select("window_start", "window_end", "symbol", F.inline(F.concat(*parts)))
+    return rows.select("analysis", "window_start", "window_end", "symbol", "value", "line")

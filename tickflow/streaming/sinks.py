@@ -79,15 +79,15 @@ class UpdateLog:
 class ResultsTable:
     """``foreachBatch`` sink that upserts each batch's changed windows into a results table.
 
-    The table is Parquet partitioned by the UTC date of ``window_start``. For
-    a batch, only the dates it touches are rewritten: the current rows of
-    those dates minus the changed keys, plus the changed rows. The new
-    content is staged first, then swapped in with dynamic partition
-    overwrite, so a retried batch leaves the table as if it ran once. Keys
-    compare null-safely, so a null symbol is one key.
+    The table is Parquet partitioned by the UTC date and hour of
+    ``window_start``. For a batch, only the hours it touches are rewritten:
+    the current rows of those hours minus the changed keys, plus the changed
+    rows. The new content is staged first, then swapped in with dynamic
+    partition overwrite, so a retried batch leaves the table as if it ran
+    once. Keys compare null-safely, so a null symbol is one key.
     """
 
-    DATE_COL = "window_date"
+    PARTITION_COLS = ("window_date", "window_hour")
 
     def __init__(self, path: str, schema: T.StructType, keys: Sequence[str] = ("window_start", "symbol")):
         self.path = path
@@ -97,33 +97,42 @@ class ResultsTable:
 
     @property
     def table_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(self.DATE_COL, T.DateType())])
+        return T.StructType(
+            list(self.schema.fields)
+            + [T.StructField("window_date", T.DateType()), T.StructField("window_hour", T.IntegerType())]
+        )
 
     def create(self, spark: SparkSession) -> None:
-        ensure_table(spark, self.path, self.table_schema, [self.DATE_COL])
+        ensure_table(spark, self.path, self.table_schema, self.PARTITION_COLS)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.table_schema).parquet(self.path).select(*self.schema.fieldNames())
 
+    def _write(self, rows: DataFrame, path: str, dynamic: bool) -> None:
+        writer = rows.write.mode("overwrite")
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.PARTITION_COLS).parquet(path)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(*self.schema.fieldNames()).withColumn(self.DATE_COL, utc_date(F.col("window_start")))
+        start = F.col("window_start")
+        changed = batch.select(*self.schema.fieldNames()).withColumns(
+            {
+                "window_date": utc_date(start),
+                "window_hour": (F.floor(F.unix_seconds(start) / 3600) % 24).cast("int"),
+            }
+        )
         changed = changed.persist()
         try:
-            touched = changed.select(self.DATE_COL).distinct()
-            current = spark.read.schema(self.table_schema).parquet(self.path).join(touched, self.DATE_COL, "left_semi")
+            touched = changed.select(*self.PARTITION_COLS).distinct()
+            table = spark.read.schema(self.table_schema).parquet(self.path)
+            current = table.join(touched, list(self.PARTITION_COLS), "left_semi")
             same_key: Column = F.lit(True)
             for key in self.keys:
                 same_key = same_key & F.col(f"cur.{key}").eqNullSafe(F.col(f"chg.{key}"))
             kept = current.alias("cur").join(changed.select(*self.keys).alias("chg"), same_key, "left_anti")
-            merged = kept.unionByName(changed)
-            merged.write.mode("overwrite").partitionBy(self.DATE_COL).parquet(self.staging)
-            staged = spark.read.schema(self.table_schema).parquet(self.staging)
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.DATE_COL)
-                .parquet(self.path)
-            )
+            self._write(kept.unionByName(changed), self.staging, dynamic=False)
+            self._write(spark.read.schema(self.table_schema).parquet(self.staging), self.path, dynamic=True)
         finally:
             changed.unpersist()
