@@ -135,3 +135,27 @@ def test_repeated_messages_each_decode(spark):
 def test_unknown_table_fails_clearly(spark, scratch):
     with pytest.raises(AnalysisException):
         read_messages(spark, scratch).count()
+
+
+def test_event_time_counts_are_observed(spark):
+    from tickflow.operators.flatten import assign_event_time_counted
+
+    rows = spark.createDataFrame([("A", "2024-01-01 09:00:00"), ("A", "junk"), (None, None)], "symbol string, timestamp string")
+    observed, observation = assign_event_time_counted(rows)
+    assert observed.count() == 3
+    assert observation.get == {"rows": 3, "null_event_time": 2}
+
+
+def test_kafka_options():
+    from tickflow.sources.streams import kafka_options
+
+    options = kafka_options("broker:9092", "md.ticks.v1", max_offsets_per_trigger=1000, group_id="g", min_partitions=64)
+    assert options == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "md.ticks.v1",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": "1000",
+        "kafka.group.id": "g",
+        "minPartitions": "64",
+    }

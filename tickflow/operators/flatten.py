@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickflow.functions.timestamps import parse_event_time
@@ -33,6 +33,22 @@ def assign_event_time(ticks: DataFrame, text_col: str = "timestamp") -> DataFram
     return ticks.withColumn("event_time", parse_event_time(F.col(text_col)))
 
 
+def assign_event_time_counted(ticks: DataFrame, text_col: str = "timestamp") -> tuple[DataFrame, Observation]:
+    """``assign_event_time`` that also counts rows and null event times while the job runs.
+
+    The counts are collected as observed metrics of the same pass (no second
+    scan); read them with ``observation.get`` after an action on the
+    returned DataFrame: ``{"rows": ..., "null_event_time": ...}``.
+    """
+    observation = Observation("event_time")
+    observed = assign_event_time(ticks, text_col).observe(
+        observation,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("event_time").isNull()).alias("null_event_time"),
+    )
+    return observed, observation
+
+
 def null_event_time_rows(ticks: DataFrame) -> DataFrame:
     """The rows that event-time windows leave out."""
     return ticks.where(F.col("event_time").isNull())

@@ -54,7 +54,8 @@ def normalize_volume(spark: SparkSession, folder: str) -> DataFrame:
 def assign_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Landed ticks with event_time parsed from their timestamp text."""
     landed = read_landed_ticks(spark, folder).select("symbol", "timestamp")
-    return flatten.assign_event_time(landed)
+    observed, _ = flatten.assign_event_time_counted(landed)
+    return observed
 
 
 def project_volume(spark: SparkSession, folder: str) -> DataFrame:

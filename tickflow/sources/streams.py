@@ -19,12 +19,15 @@ def kafka_options(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     group_id: str | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options of Spark's Kafka source for one topic.
 
     Offsets are tracked in the query checkpoint, so no deserializer, offset
     reset or auto-commit settings are passed; ``group_id`` only names the
-    consumer group for broker-side quotas and monitoring.
+    consumer group for broker-side quotas and monitoring. ``min_partitions``
+    splits large Kafka partitions into more Spark tasks, so decoding uses
+    every core even when the topic has fewer partitions than the cluster.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -36,6 +39,8 @@ def kafka_options(
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if group_id is not None:
         options["kafka.group.id"] = group_id
+    if min_partitions is not None:
+        options["minPartitions"] = str(min_partitions)
     return options
 
 
