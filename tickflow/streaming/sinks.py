@@ -132,7 +132,10 @@ class ResultsTable:
             for key in self.keys:
                 same_key = same_key & F.col(f"cur.{key}").eqNullSafe(F.col(f"chg.{key}"))
             kept = current.alias("cur").join(changed.select(*self.keys).alias("chg"), same_key, "left_anti")
-            self._write(kept.unionByName(changed), self.staging, dynamic=False)
+            # One task per touched hour: few files per partition, and an hour's
+            # changed rows are aggregates (windows x symbols), never raw ticks.
+            merged = kept.unionByName(changed).repartition(*self.PARTITION_COLS)
+            self._write(merged, self.staging, dynamic=False)
             self._write(spark.read.schema(self.table_schema).parquet(self.staging), self.path, dynamic=True)
         finally:
             changed.unpersist()
