@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tickflow.operators.decode import decode_tick_arrays, decode_ticks, judge_messages, strict_decode_ticks
+from tickflow.operators.decode import decode_tick_arrays, decode_ticks, classify_messages, strict_decode_ticks
 from tickflow.schema import MESSAGE_SCHEMA
 from tickflow.sources.tables import read_messages
 
@@ -55,8 +55,8 @@ def _messages(spark, values, start_offset=0):
 
 
 def test_reasons(spark):
-    judged = judge_messages(_messages(spark, [m for m, _ in MESSAGES])).select("offset", "reason").collect()
-    got = {r["offset"]: r["reason"] for r in judged}
+    classified = classify_messages(_messages(spark, [m for m, _ in MESSAGES])).select("offset", "reason").collect()
+    got = {r["offset"]: r["reason"] for r in classified}
     for i, (message, expected) in enumerate(MESSAGES):
         assert got[i] == expected, message
 

@@ -11,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tickflow.operators import analyses, windows
-from tickflow.operators.decode import judge_messages
+from tickflow.operators.decode import classify_messages
 from tickflow.schema import TICK_SCHEMA
 from tickflow.sources.tables import read_messages
 
@@ -106,6 +106,6 @@ def test_reasons_match_python_json(spark, sf001):
         expected = collections.Counter(
             ((p, o), python_reason(v)) for p, o, v in zip(*(table.column(c).to_pylist() for c in ("partition", "offset", "value")))
         )
-        judged = judge_messages(read_messages(spark, folder)).select("partition", "offset", "reason").collect()
-        got = collections.Counter(((r["partition"], r["offset"]), r["reason"]) for r in judged)
+        classified = classify_messages(read_messages(spark, folder)).select("partition", "offset", "reason").collect()
+        got = collections.Counter(((r["partition"], r["offset"]), r["reason"]) for r in classified)
         assert got == expected

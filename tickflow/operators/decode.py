@@ -1,6 +1,6 @@
 """Decode JSON tick messages into nested tick rows, setting bad ones aside.
 
-A message is judged once, in a single projection: Spark's JSON reader parses
+A message is classified once, in a single projection: Spark's JSON reader parses
 the object with every price field read as text, so quoted numbers, exponent
 forms and junk can be told apart without a Python UDF. The rare messages the
 reader cannot map to a tick object are re-parsed as a VARIANT only to name
@@ -70,7 +70,7 @@ PRICE_DATA_TYPE = T.StructType([T.StructField(f, T.DoubleType()) for f in PRICE_
 
 @dataclass(frozen=True)
 class Decoded:
-    """Valid rows and the rows set aside, both lazy views of one judged input."""
+    """Valid rows and the rows set aside, both lazy views of one classified input."""
 
     ticks: DataFrame
     rejects: DataFrame
@@ -138,7 +138,7 @@ def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select(*[c for c in df.columns if c not in columns], fenced)
 
 
-def judge_objects(df: DataFrame, text_col: str = "value") -> DataFrame:
+def classify_objects(df: DataFrame, text_col: str = "value") -> DataFrame:
     """Add ``reason``, ``symbol``, ``timestamp`` and ``price_data`` for a JSON text column.
 
     ``reason`` is null for a valid tick object; the decoded fields are only
@@ -148,7 +148,7 @@ def judge_objects(df: DataFrame, text_col: str = "value") -> DataFrame:
     parsed_col = "_parsed"
     parsed_rows = df.withColumn(parsed_col, F.from_json(F.col(text_col), _OBJECT_SCHEMA, _JSON_OPTIONS))
     parsed = F.col(parsed_col)
-    judged = computed_once(
+    classified = computed_once(
         parsed_rows,
         {
             "reason": _object_reason(F.col(text_col), parsed),
@@ -157,12 +157,12 @@ def judge_objects(df: DataFrame, text_col: str = "value") -> DataFrame:
             "price_data": _price_data(parsed),
         },
     )
-    return judged.drop(parsed_col)
+    return classified.drop(parsed_col)
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
-    """Judge raw Kafka-shaped records (binary value) as one tick object each."""
-    return judge_objects(message_text(messages), "value")
+def classify_messages(messages: DataFrame) -> DataFrame:
+    """Classify raw Kafka-shaped records (binary value) as one tick object each."""
+    return classify_objects(message_text(messages), "value")
 
 
 def decode_ticks(messages: DataFrame) -> Decoded:
@@ -173,11 +173,11 @@ def decode_ticks(messages: DataFrame) -> Decoded:
     Symbols are kept exactly (no trimming or case change); absent or null
     prices decode as 0.0; unknown fields are ignored.
     """
-    judged = judge_messages(messages)
-    ticks = judged.where(F.col("reason").isNull()).select(
+    classified = classify_messages(messages)
+    ticks = classified.where(F.col("reason").isNull()).select(
         "partition", "offset", "symbol", "timestamp", "price_data", "arrival_time"
     )
-    rejects = judged.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
+    rejects = classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
     return Decoded(ticks, rejects)
 
 
@@ -187,7 +187,7 @@ def strict_decode_ticks(messages: DataFrame) -> DataFrame:
     The error names the partition, offset and reason of the message. When all
     messages are valid the rows equal ``decode_ticks(...).ticks``.
     """
-    judged = judge_messages(messages)
+    classified = classify_messages(messages)
     failure = F.raise_error(
         F.concat(
             F.lit("undecodable tick message at partition "),
@@ -199,12 +199,12 @@ def strict_decode_ticks(messages: DataFrame) -> DataFrame:
         )
     )
     # A filter predicate is always evaluated, so the check survives column pruning.
-    checked = judged.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failure.cast("boolean")))
+    checked = classified.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failure.cast("boolean")))
     return checked.select("partition", "offset", "symbol", "timestamp", "price_data")
 
 
-def judge_array_messages(messages: DataFrame) -> DataFrame:
-    """Judge array records: one row per message that is not a valid array, plus
+def classify_array_messages(messages: DataFrame) -> DataFrame:
+    """Classify array records: one row per message that is not a valid array, plus
     one row per element of each valid array.
 
     Columns: partition, offset, element_index (null on message rows), reason,
@@ -242,8 +242,8 @@ def judge_array_messages(messages: DataFrame) -> DataFrame:
         F.posexplode("_elements").alias("element_index", "_element"),
     )
     element_text = exploded.withColumn("element_json", F.to_json("_element")).drop("_element")
-    judged = judge_objects(element_text, "element_json")
-    elements_judged = judged.select(
+    classified = classify_objects(element_text, "element_json")
+    elements_classified = classified.select(
         "partition",
         "offset",
         F.col("element_index").cast("int").alias("element_index"),
@@ -254,7 +254,7 @@ def judge_array_messages(messages: DataFrame) -> DataFrame:
         "price_data",
         "arrival_time",
     )
-    return bad_messages.unionByName(elements_judged)
+    return bad_messages.unionByName(elements_classified)
 
 
 def decode_tick_arrays(messages: DataFrame) -> Decoded:
@@ -263,11 +263,11 @@ def decode_tick_arrays(messages: DataFrame) -> Decoded:
     ticks:   partition, offset, element_index, symbol, timestamp, price_data, arrival_time
     rejects: partition, offset, element_index, reason, value
     """
-    judged = judge_array_messages(messages)
-    ticks = judged.where(F.col("reason").isNull()).select(
+    classified = classify_array_messages(messages)
+    ticks = classified.where(F.col("reason").isNull()).select(
         "partition", "offset", "element_index", "symbol", "timestamp", "price_data", "arrival_time"
     )
-    rejects = judged.where(F.col("reason").isNotNull()).select(
+    rejects = classified.where(F.col("reason").isNotNull()).select(
         "partition", "offset", "element_index", "reason", "value"
     )
     return Decoded(ticks, rejects)

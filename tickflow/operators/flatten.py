@@ -86,13 +86,13 @@ def landed_rejects_and_ticks(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = F.when(F.col("timestamp").isNull(), F.lit("null_timestamp")).when(
         F.col("priceData").isNull(), F.lit("null_price_data")
     )
-    judged = landed.withColumn("reason", reason)
+    classified = landed.withColumn("reason", reason)
     price = F.col("priceData")
-    ticks = judged.where(F.col("reason").isNull()).select(
+    ticks = classified.where(F.col("reason").isNull()).select(
         "symbol",
         parse_event_time(F.col("timestamp")).alias("event_time"),
         *[F.coalesce(price.getField(f), F.lit(0.0)).alias(f) for f in PRICE_FIELDS[:4]],
         (F.abs(F.coalesce(price.getField("volume"), F.lit(0.0))) + F.lit(0.0)).alias("volume"),
     )
-    rejects = judged.where(F.col("reason").isNotNull()).select("reason", "symbol", "timestamp", "priceData")
+    rejects = classified.where(F.col("reason").isNotNull()).select("reason", "symbol", "timestamp", "priceData")
     return ticks, rejects

@@ -15,23 +15,23 @@ OUTCOMES = ("ok", "ok_null_event_time") + REJECT_REASONS
 DEFAULT_WATERMARK_SECONDS = 60
 
 
-def message_outcomes(judged: DataFrame) -> DataFrame:
-    """Add ``outcome`` to judged messages: the reject reason, or ok / ok_null_event_time."""
+def message_outcomes(classified: DataFrame) -> DataFrame:
+    """Add ``outcome`` to classified messages: the reject reason, or ok / ok_null_event_time."""
     event_time = parse_event_time(F.col("timestamp"))
     outcome = F.coalesce(
         F.col("reason"),
         F.when(event_time.isNull(), F.lit("ok_null_event_time")).otherwise(F.lit("ok")),
     )
-    return judged.withColumn("outcome", outcome)
+    return classified.withColumn("outcome", outcome)
 
 
-def outcome_counts(judged: DataFrame) -> DataFrame:
+def outcome_counts(classified: DataFrame) -> DataFrame:
     """Messages per outcome, one row for every outcome (0 when none).
 
     A single global aggregate of conditional counts, unpivoted: no shuffle
     beyond the one-row partial results, and no join to fill in zeros.
     """
-    counts = message_outcomes(judged).agg(
+    counts = message_outcomes(classified).agg(
         *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES]
     )
     stack = "stack({n}, {pairs}) as (outcome, messages)".format(

@@ -38,7 +38,7 @@ def decode_tick_arrays(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many tick messages decode, decode without event time, or fail for each reason."""
-    return quality.outcome_counts(decode.judge_messages(spread(read_messages(spark, folder))))
+    return quality.outcome_counts(decode.classify_messages(spread(read_messages(spark, folder))))
 
 
 def flatten_ticks(spark: SparkSession, folder: str) -> DataFrame:

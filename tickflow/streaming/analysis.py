@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators.analyses import Analysis, event_time_volume
-from tickflow.operators.decode import judge_array_messages, judge_messages
+from tickflow.operators.decode import classify_array_messages, classify_messages
 from tickflow.streaming.ingest import valid_message_ticks
 from tickflow.streaming.runs import run, start
 from tickflow.streaming.sinks import BATCH_ID, ResultsTable, UpdateLog, ensure_table, with_batch_id
@@ -22,8 +22,8 @@ DEFAULT_WATERMARK = "1 minute"
 
 def message_ticks(messages: DataFrame, arrays: bool = False) -> DataFrame:
     """Valid flat ticks of a message stream, with ``arrival_time`` from the record timestamp."""
-    judged = judge_array_messages(messages) if arrays else judge_messages(messages)
-    return valid_message_ticks(judged, arrays)
+    classified = classify_array_messages(messages) if arrays else classify_messages(messages)
+    return valid_message_ticks(classified, arrays)
 
 
 def analysis_results(ticks: DataFrame, analysis: Analysis, time_col: str = "event_time") -> DataFrame:

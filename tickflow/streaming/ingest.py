@@ -1,6 +1,6 @@
 """Land raw topics and files as flat tick tables, with bad input quarantined.
 
-Each micro-batch is judged once and persisted for the two writes it feeds:
+Each micro-batch is classified once and persisted for the two writes it feeds:
 valid ticks to the tick table, invalid input with a reason to the
 quarantine table. Both writes replace their ``batch_id`` partition, and the
 query checkpoint records which offsets or files each batch covered, so a
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.operators.decode import judge_array_messages, judge_messages
+from tickflow.operators.decode import classify_array_messages, classify_messages
 from tickflow.operators.flatten import flat_ticks, landed_rejects_and_ticks
 from tickflow.plans.quality import outcome_counts
 from tickflow.schema import NESTED_TICK_SCHEMA, PRICE_FIELDS
@@ -52,22 +52,22 @@ LANDED_REJECT_SCHEMA = T.StructType(
 OUTCOME_SCHEMA = T.StructType([T.StructField("outcome", T.StringType()), T.StructField("messages", T.LongType())])
 
 
-def _judge(batch: DataFrame, arrays: bool) -> DataFrame:
+def _classify(batch: DataFrame, arrays: bool) -> DataFrame:
     batch = spread(batch)
-    return judge_array_messages(batch) if arrays else judge_messages(batch)
+    return classify_array_messages(batch) if arrays else classify_messages(batch)
 
 
-def valid_message_ticks(judged: DataFrame, arrays: bool = False) -> DataFrame:
-    """Flat ticks of the valid judged rows, keyed by partition and offset (and element)."""
+def valid_message_ticks(classified: DataFrame, arrays: bool = False) -> DataFrame:
+    """Flat ticks of the valid classified rows, keyed by partition and offset (and element)."""
     schema = ARRAY_TICK_SCHEMA if arrays else MESSAGE_TICK_SCHEMA
     keys = ("partition", "offset", "element_index") if arrays else ("partition", "offset")
-    ticks = flat_ticks(judged.where(F.col("reason").isNull()), *keys, "arrival_time")
+    ticks = flat_ticks(classified.where(F.col("reason").isNull()), *keys, "arrival_time")
     return ticks.select(*schema.fieldNames())
 
 
-def rejected_messages(judged: DataFrame, arrays: bool = False) -> DataFrame:
+def rejected_messages(classified: DataFrame, arrays: bool = False) -> DataFrame:
     schema = ARRAY_REJECT_SCHEMA if arrays else MESSAGE_REJECT_SCHEMA
-    return judged.where(F.col("reason").isNotNull()).select(*schema.fieldNames())
+    return classified.where(F.col("reason").isNotNull()).select(*schema.fieldNames())
 
 
 class MessageIngest:
@@ -79,12 +79,12 @@ class MessageIngest:
         self.arrays = arrays
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        judged = _judge(batch, self.arrays).persist()
+        classified = _classify(batch, self.arrays).persist()
         try:
-            write_batch(valid_message_ticks(judged, self.arrays), self.ticks_path, batch_id)
-            write_batch(rejected_messages(judged, self.arrays), self.quarantine_path, batch_id)
+            write_batch(valid_message_ticks(classified, self.arrays), self.ticks_path, batch_id)
+            write_batch(rejected_messages(classified, self.arrays), self.quarantine_path, batch_id)
         finally:
-            judged.unpersist()
+            classified.unpersist()
 
 
 class Quarantine:
@@ -100,13 +100,13 @@ class Quarantine:
         self.arrays = arrays
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        judged = _judge(batch, self.arrays).persist()
+        classified = _classify(batch, self.arrays).persist()
         try:
-            write_batch(rejected_messages(judged, self.arrays), self.quarantine_path, batch_id)
+            write_batch(rejected_messages(classified, self.arrays), self.quarantine_path, batch_id)
             if self.outcomes_path is not None and not self.arrays:
-                write_batch(outcome_counts(judged), self.outcomes_path, batch_id)
+                write_batch(outcome_counts(classified), self.outcomes_path, batch_id)
         finally:
-            judged.unpersist()
+            classified.unpersist()
 
 
 class LandedIngest:
