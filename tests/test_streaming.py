@@ -150,3 +150,29 @@ def test_unbounded_trigger_returns_running_query(spark, scratch, sf001):
         query.processAllAvailable()
     finally:
         query.stop()
+
+
+def test_arrival_minutes_from_processing_time(spark, scratch):
+    from tickflow.operators.flatten import landed_rejects_and_ticks, stamp_arrival
+    from tickflow.operators.windows import arrival_time_windows
+    from tickflow.sources.streams import read_landed_tick_stream
+
+    landed_rows = [("AAA", "2024-01-01 09:00:00", (1.0, 2.0, 2.0, 1.0, -5.0)), ("AAA", "junk", (1.0, 2.0, 2.0, 1.0, 3.0))]
+    spark.createDataFrame(landed_rows, "symbol string, timestamp string, priceData struct<open:double,close:double,high:double,low:double,volume:double>").write.parquet(f"{scratch}/inbox")
+    ticks, _ = landed_rejects_and_ticks(read_landed_tick_stream(spark, f"{scratch}/inbox"))
+    minutes = arrival_time_windows(stamp_arrival(ticks))
+    streams.start_updates(spark, minutes, f"{scratch}/log", f"{scratch}/checkpoint")
+    rows = latest_per_key(spark, f"{scratch}/log", minutes.schema, ["window_start", "symbol"]).collect()
+    assert [(r["symbol"], r["tick_count"], r["total_volume"]) for r in rows] == [("AAA", 2, 8.0)]
+
+
+def test_update_mode_with_watermark_drops_expired_windows(spark, scratch):
+    inbox, log, checkpoint = f"{scratch}/inbox", f"{scratch}/log", f"{scratch}/checkpoint"
+    for step in STEPS:
+        spark.createDataFrame(step, TICK_SCHEMA).write.mode("append").parquet(inbox)
+        ticks = streams.watermarked(project_volume(read_tick_stream(spark, inbox)), delay="1 minute")
+        results = streams.volume_updates(ticks)
+        streams.start_updates(spark, results, log, checkpoint)
+    latest = latest_per_key(spark, log, results.schema, ["window_start", "symbol"])
+    state = {r["window_start"].strftime("%H:%M"): r["total_volume"] for r in latest.collect()}
+    assert state == {"09:00": 150.0, "09:04": 25.0, "09:30": 1.0}

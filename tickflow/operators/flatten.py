@@ -54,6 +54,17 @@ def null_event_time_rows(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("event_time").isNull())
 
 
+def stamp_arrival(ticks: DataFrame, col: str = "arrival_time") -> DataFrame:
+    """Record processing time as the arrival time, for sources that carry no broker timestamp.
+
+    In a streaming query ``current_timestamp()`` is the micro-batch time, so
+    every tick of a batch gets the same arrival time: bucketing it by minute
+    groups ticks by the batch that received them, whatever their own
+    timestamps say.
+    """
+    return ticks.withColumn(col, F.current_timestamp())
+
+
 def project_volume(ticks: DataFrame) -> DataFrame:
     """Narrow ticks to symbol, absolute volume and event time."""
     return ticks.select("symbol", (F.abs(F.col("volume")) + F.lit(0.0)).alias("volume"), "event_time")

@@ -210,10 +210,18 @@ def volume_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark)
 
 
-def checkpointed_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Changed 2-minute volume windows of the tick table read as a stream; the final state per window."""
+def checkpointed_updates(spark: SparkSession, folder: str, watermark: str | None = None) -> DataFrame:
+    """Changed 2-minute volume windows of the tick table read as a stream; the final state per window.
+
+    Without a watermark no window is ever closed, so a late tick always
+    revises its window. With one (for example ``"1 hour"``), state of windows
+    older than the watermark is dropped and later ticks for them are ignored.
+    """
     run_folder = new_run_folder(spark, "checkpointed_updates")
-    results = streams.volume_updates(project_volume(read_tick_stream(spark, folder, "ticks.parquet")))
+    ticks = project_volume(read_tick_stream(spark, folder, "ticks.parquet"))
+    if watermark is not None:
+        ticks = streams.watermarked(ticks, delay=watermark)
+    results = streams.volume_updates(ticks)
     log = f"{run_folder}/updates"
     streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
     return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
