@@ -176,3 +176,17 @@ def test_update_mode_with_watermark_drops_expired_windows(spark, scratch):
     latest = latest_per_key(spark, log, results.schema, ["window_start", "symbol"])
     state = {r["window_start"].strftime("%H:%M"): r["total_volume"] for r in latest.collect()}
     assert state == {"09:00": 150.0, "09:04": 25.0, "09:30": 1.0}
+
+
+def test_rocksdb_state_store(spark, scratch, sf001):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        results = streams.volume_updates(project_volume(read_tick_stream(spark, sf001, "ticks.parquet")))
+        streams.start_updates(spark, results, f"{scratch}/log", f"{scratch}/checkpoint")
+    finally:
+        spark.conf.set(key, previous)
+    streamed = latest_per_key(spark, f"{scratch}/log", results.schema, ["window_start", "symbol"])
+    batch = event_time_volume(read_ticks(spark, sf001))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
