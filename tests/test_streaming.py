@@ -190,3 +190,20 @@ def test_rocksdb_state_store(spark, scratch, sf001):
     streamed = latest_per_key(spark, f"{scratch}/log", results.schema, ["window_start", "symbol"])
     batch = event_time_volume(read_ticks(spark, sf001))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_classified_landing_holds_every_message_once(spark, scratch, odd):
+    from tickflow.streaming.ingest import quarantined, read_classified, start_classified_landing, valid_ticks
+
+    messages = read_messages(spark, odd)
+    inbox, landed = f"{scratch}/inbox", f"{scratch}/classified"
+    for _ in deliveries(messages, "timestamp", inbox, 3):
+        start_classified_landing(spark, read_landed_message_stream(spark, inbox), landed, f"{scratch}/checkpoint")
+    table = read_classified(spark, landed, stream=False)
+    assert table.count() == messages.count()
+    assert table.select("partition", "offset").distinct().count() == messages.select("partition", "offset").distinct().count()
+    decoded = decode_ticks(messages)
+    assert quarantined(table).exceptAll(decoded.rejects).count() == 0
+    assert decoded.rejects.exceptAll(quarantined(table)).count() == 0
+    assert valid_ticks(table).count() == decoded.ticks.count()
+    assert valid_ticks(table).where(F.col("value").isNotNull()).count() == 0

@@ -30,9 +30,12 @@ from tickflow.streaming.ingest import (
     LANDED_TICK_SCHEMA,
     MESSAGE_TICK_SCHEMA,
     OUTCOME_SCHEMA,
+    read_classified,
+    start_classified_landing,
     start_landed_ingest,
     start_message_ingest,
     start_quarantine,
+    valid_ticks,
 )
 from tickflow.streaming.replay import deliveries
 from tickflow.streaming.runs import finish
@@ -110,20 +113,24 @@ def landed_sma_report(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
 
 
+def _land(spark: SparkSession, messages: DataFrame, run_folder: str, arrays: bool = False) -> str:
+    """Decode the topic once into the run's classified table; return its path."""
+    path = f"{run_folder}/classified"
+    start_classified_landing(spark, messages, path, f"{run_folder}/checkpoint-landing", arrays)
+    return path
+
+
 def _message_analysis(
     spark: SparkSession, folder: str, job: str, analysis: Analysis, time_col: str, table: str = "tick_messages"
 ) -> DataFrame:
+    """Land the topic decoded once, then run the analysis over the landed ticks as a stream."""
     arrays = table != "tick_messages"
     run_folder = new_run_folder(spark, job)
-    messages = _topic(spark, folder, table)
-    outcomes = None if arrays else f"{run_folder}/outcomes"
-    quarantine = start_quarantine(
-        spark, messages, f"{run_folder}/quarantine", f"{run_folder}/checkpoint-quarantine", outcomes, arrays, wait=False
-    )
-    results = streams.analysis_results(streams.message_ticks(messages, arrays), analysis, time_col)
+    classified = _land(spark, _topic(spark, folder, table), run_folder, arrays)
+    ticks = valid_ticks(read_classified(spark, classified, arrays))
+    results = streams.analysis_results(ticks, analysis, time_col)
     log = f"{run_folder}/updates"
     streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
-    finish(quarantine)
     return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
 
 
@@ -167,14 +174,10 @@ def array_volume_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 def event_time_volume_job(spark: SparkSession, folder: str) -> DataFrame:
     """Total absolute volume per symbol and 2-minute event-time window, as updates from the tick topic."""
     run_folder = new_run_folder(spark, "event_time_volume_job")
-    messages = _topic(spark, folder)
-    quarantine = start_quarantine(
-        spark, messages, f"{run_folder}/quarantine", f"{run_folder}/checkpoint-quarantine", wait=False
-    )
-    results = streams.volume_updates(streams.message_ticks(messages))
+    classified = _land(spark, _topic(spark, folder), run_folder)
+    results = streams.volume_updates(valid_ticks(read_classified(spark, classified)))
     log = f"{run_folder}/updates"
     streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
-    finish(quarantine)
     return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
 
 
@@ -190,7 +193,8 @@ def volume_updates_restart(spark: SparkSession, folder: str, parts: int = 2) ->
     log = f"{run_folder}/updates"
     schema = None
     for _ in deliveries(read_messages(spark, folder), "timestamp", inbox, parts):
-        results = streams.volume_updates(streams.message_ticks(read_landed_message_stream(spark, inbox)))
+        classified = _land(spark, read_landed_message_stream(spark, inbox), run_folder)
+        results = streams.volume_updates(valid_ticks(read_classified(spark, classified)))
         schema = results.schema
         streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
     return latest_per_key(spark, log, schema, WINDOW_KEYS)
@@ -199,14 +203,10 @@ def volume_updates_restart(spark: SparkSession, folder: str, parts: int = 2) ->
 def volume_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """A results table of 2-minute volume per symbol, kept current by upserting each batch's changes."""
     run_folder = new_run_folder(spark, "volume_results_upsert")
-    messages = _topic(spark, folder)
-    quarantine = start_quarantine(
-        spark, messages, f"{run_folder}/quarantine", f"{run_folder}/checkpoint-quarantine", wait=False
-    )
-    results = streams.volume_updates(streams.message_ticks(messages))
+    classified = _land(spark, _topic(spark, folder), run_folder)
+    results = streams.volume_updates(valid_ticks(read_classified(spark, classified)))
     table = ResultsTable(f"{run_folder}/results", results.schema)
     streams.start_upserts(spark, results, table, f"{run_folder}/checkpoint")
-    finish(quarantine)
     return table.read(spark)
 
 
@@ -243,22 +243,20 @@ def replay_event_time_volume(spark: SparkSession, folder: str, parts: int = 3) -
 def three_analysis_streams(spark: SparkSession, folder: str, parts: int = 2) -> DataFrame:
     """Moving average, gain/loss and volume as three streaming queries with their own checkpoints.
 
-    The topic is replayed in ``parts`` parts; after each part every query is
-    restarted from its own checkpoint, and the three run side by side.
+    The topic is decoded once by a landing query; the three analyses read
+    the landed ticks as streams, side by side. The topic is replayed in
+    ``parts`` parts, and after each part every query is restarted from its
+    own checkpoint.
     """
     run_folder = new_run_folder(spark, "three_analysis_streams")
     inbox = f"{run_folder}/inbox"
     analyses = (SMA, GAIN_LOSS, VOLUME)
     schemas = {}
     for _ in deliveries(read_messages(spark, folder), "timestamp", inbox, parts):
-        messages = read_landed_message_stream(spark, inbox)
-        running = [
-            start_quarantine(
-                spark, messages, f"{run_folder}/quarantine", f"{run_folder}/checkpoint-quarantine", wait=False
-            )
-        ]
+        classified = _land(spark, read_landed_message_stream(spark, inbox), run_folder)
+        running = []
         for analysis in analyses:
-            results = streams.analysis_results(streams.message_ticks(messages), analysis)
+            results = streams.analysis_results(valid_ticks(read_classified(spark, classified)), analysis)
             schemas[analysis.name] = results.schema
             running.append(
                 streams.start_updates(

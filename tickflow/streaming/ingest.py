@@ -195,3 +195,65 @@ def start_landed_ingest(
         "checkpointLocation", checkpoint
     )
     return run(writer, trigger)
+
+
+CLASSIFIED_SCHEMA = T.StructType(
+    MESSAGE_TICK_SCHEMA.fields[:2]
+    + [T.StructField("reason", T.StringType()), T.StructField("value", T.StringType())]
+    + MESSAGE_TICK_SCHEMA.fields[2:]
+)
+ARRAY_CLASSIFIED_SCHEMA = T.StructType(
+    ARRAY_TICK_SCHEMA.fields[:3]
+    + [T.StructField("reason", T.StringType()), T.StructField("value", T.StringType())]
+    + ARRAY_TICK_SCHEMA.fields[3:]
+)
+
+
+def classified_rows(messages: DataFrame, arrays: bool = False) -> DataFrame:
+    """Every message (or array element) once: flat tick fields, the reject reason, and
+    the message text only where it was rejected."""
+    classified = classify_array_messages(messages) if arrays else classify_messages(messages)
+    schema = ARRAY_CLASSIFIED_SCHEMA if arrays else CLASSIFIED_SCHEMA
+    keys = ("partition", "offset", "element_index") if arrays else ("partition", "offset")
+    rows = flat_ticks(classified, *keys, "reason", "value", "arrival_time").withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value"))
+    )
+    return rows.select(*schema.fieldNames())
+
+
+def start_classified_landing(
+    spark: SparkSession,
+    messages: DataFrame,
+    path: str,
+    checkpoint: str,
+    arrays: bool = False,
+    trigger: dict | None = None,
+    wait: bool = True,
+):
+    """Decode a topic once into a classified table that other streams read.
+
+    The table holds valid ticks (``reason`` null) and rejects (with reason
+    and text) side by side. It is written by Spark's file sink, whose
+    metadata log makes the output exactly-once: a stream reading the folder
+    sees only committed files, each once, across retries and restarts.
+    """
+    writer = classified_rows(messages, arrays).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return run(writer, trigger, path) if wait else start(writer, trigger, path)
+
+
+def read_classified(spark: SparkSession, path: str, arrays: bool = False, stream: bool = True) -> DataFrame:
+    """The classified table as a stream (default) or as a table."""
+    schema = ARRAY_CLASSIFIED_SCHEMA if arrays else CLASSIFIED_SCHEMA
+    reader = spark.readStream if stream else spark.read
+    return reader.schema(schema).parquet(path)
+
+
+def valid_ticks(classified: DataFrame) -> DataFrame:
+    """The valid ticks of a classified table, without the reason and text columns."""
+    return classified.where(F.col("reason").isNull()).drop("reason", "value")
+
+
+def quarantined(classified: DataFrame) -> DataFrame:
+    """The rejects of a classified table with their reasons."""
+    keys = [c for c in ("partition", "offset", "element_index") if c in classified.columns]
+    return classified.where(F.col("reason").isNotNull()).select(*keys, "reason", "value")
