@@ -207,3 +207,11 @@ def test_classified_landing_holds_every_message_once(spark, scratch, odd):
     assert decoded.rejects.exceptAll(quarantined(table)).count() == 0
     assert valid_ticks(table).count() == decoded.ticks.count()
     assert valid_ticks(table).where(F.col("value").isNotNull()).count() == 0
+
+
+def test_event_time_coverage_is_observed(spark, scratch):
+    rows = [tick(t(9, 0), 1.0), tick(t(9, 1), 2.0), ("AAA", None, 1.0, 1.0, 1.0, 1.0, 3.0, t(9, 2))]
+    spark.createDataFrame(rows, TICK_SCHEMA).write.parquet(f"{scratch}/inbox")
+    ticks = streams.observe_event_time(read_tick_stream(spark, f"{scratch}/inbox"))
+    query = streams.start_updates(spark, streams.volume_updates(ticks), f"{scratch}/log", f"{scratch}/checkpoint")
+    assert streams.observed_totals(query) == {"ticks": 3, "ticks_without_event_time": 1}

@@ -128,9 +128,13 @@ def _message_analysis(
     run_folder = new_run_folder(spark, job)
     classified = _land(spark, _topic(spark, folder, table), run_folder, arrays)
     ticks = valid_ticks(read_classified(spark, classified, arrays))
+    if time_col == "event_time":
+        ticks = streams.observe_event_time(ticks)
     results = streams.analysis_results(ticks, analysis, time_col)
     log = f"{run_folder}/updates"
-    streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
+    query = streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
+    if time_col == "event_time":
+        streams.log.info("%s: %s", job, streams.observed_totals(query))
     return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
 
 
