@@ -1,7 +1,9 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from tickflow.operators import analyses
 from tickflow.operators.analyses import event_time_volume
 from tickflow.operators.decode import decode_ticks, message_text
 from tickflow.operators.flatten import project_volume
@@ -121,9 +123,7 @@ def test_message_stream_equals_table(spark, sf001):
 def test_three_streams_equal_batch_analyses(spark, sf001):
     stacked = jobs.three_analysis_streams(spark, sf001)
     message_ticks = jobs.ingest_tick_messages(spark, sf001)
-    from tickflow.operators.analyses import run_analyses
-
-    batch = run_analyses(message_ticks)
+    batch = analyses.run_analyses(message_ticks)
     key = ["analysis", "window_start", "symbol"]
     joined = stacked.alias("s").join(
         batch.alias("b"),
@@ -215,3 +215,14 @@ def test_event_time_coverage_is_observed(spark, scratch):
     ticks = streams.observe_event_time(read_tick_stream(spark, f"{scratch}/inbox"))
     query = streams.start_updates(spark, streams.volume_updates(ticks), f"{scratch}/log", f"{scratch}/checkpoint")
     assert streams.observed_totals(query) == {"ticks": 3, "ticks_without_event_time": 1}
+
+
+def test_stream_report_by_name(spark, scratch, sf001):
+    ticks = read_tick_stream(spark, sf001, "ticks.parquet")
+    with pytest.raises(ValueError):
+        streams.start_stream_report(spark, ticks, "averageTicks", f"{scratch}/t", f"{scratch}/c")
+    report = jobs.stream_report(spark, sf001, "gainLossAverage")
+    assert report.columns == ["window_start", "window_end", "symbol", "avg_gain_loss", "line"]
+    batch = analyses.gain_loss_average(read_ticks(spark, sf001))
+    assert 0 < report.count() <= batch.count()
+    assert report.groupBy("window_start", "symbol").count().where("count > 1").count() == 0

@@ -296,11 +296,10 @@ def stream_report(spark: SparkSession, folder: str, analysis: str = "simpleMovin
     """
     chosen = resolve_analysis(analysis)
     run_folder = new_run_folder(spark, "stream_report")
-    ticks = streams.watermarked(read_tick_stream(spark, folder, "ticks.parquet"))
-    results = streams.analysis_results(ticks, chosen)
+    ticks = read_tick_stream(spark, folder, "ticks.parquet")
     table = f"{run_folder}/closed"
-    streams.start_closed_windows(spark, results, table, f"{run_folder}/checkpoint", print_rows=10)
-    return read_batches(spark, table, results.schema)
+    streams.start_stream_report(spark, ticks, chosen.name, table, f"{run_folder}/checkpoint")
+    return read_batches(spark, table, streams.analysis_results(ticks, chosen).schema)
 
 
 def watermarked_volume_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.operators.analyses import Analysis, event_time_volume
+from tickflow.operators.analyses import Analysis, event_time_volume, resolve_analysis
 from tickflow.operators.decode import classify_array_messages, classify_messages
 from tickflow.streaming.ingest import valid_message_ticks
 from tickflow.streaming.runs import run, start
@@ -130,3 +130,28 @@ def start_closed_windows(
 def watermarked(ticks: DataFrame, time_col: str = "event_time", delay: str = DEFAULT_WATERMARK) -> DataFrame:
     """Ticks with an event-time watermark: windows close ``delay`` after the latest time seen."""
     return ticks.withWatermark(time_col, delay)
+
+
+def start_stream_report(
+    spark: SparkSession,
+    ticks: DataFrame,
+    analysis_name: str,
+    table_path: str,
+    checkpoint: str,
+    time_col: str = "event_time",
+    watermark: str = DEFAULT_WATERMARK,
+    print_rows: int = 10,
+    trigger: dict | None = None,
+):
+    """Run an analysis chosen by name continuously, reporting each window once it closes.
+
+    ``ticks`` is a streaming DataFrame of flat ticks (for a topic, the valid
+    ticks of its landing table, or ``message_ticks`` of the raw stream). The
+    name is checked before the query starts. Windows are closed by a
+    ``watermark`` on ``time_col``; each closed window is appended to
+    ``table_path`` and its first ``print_rows`` report lines are printed. A
+    trigger such as ``{"processingTime": "5 minutes"}`` keeps it running.
+    """
+    analysis = resolve_analysis(analysis_name)
+    results = analysis_results(watermarked(ticks, time_col, watermark), analysis, time_col)
+    return start_closed_windows(spark, results, table_path, checkpoint, trigger, print_rows)
