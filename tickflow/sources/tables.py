@@ -41,7 +41,10 @@ def spread(df: DataFrame) -> DataFrame:
     default parallelism, as for any large table, the DataFrame is returned
     unchanged and no shuffle is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan's own splits.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
