@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tickflow.operators.decode import decode_tick_arrays, decode_ticks, classify_messages, strict_decode_ticks
+from tickflow.operators.decode import classify_messages, decode_tick_arrays, decode_ticks, strict_decode_ticks
 from tickflow.schema import MESSAGE_SCHEMA
 from tickflow.sources.tables import read_messages
 
@@ -159,3 +159,14 @@ def test_kafka_options():
         "kafka.group.id": "g",
         "minPartitions": "64",
     }
+
+
+def test_invalid_utf8_is_bad_json(spark):
+    # Made-up corrupted bytes: a broken UTF-8 lead byte before and inside otherwise valid JSON.
+    broken = [b"\xff\xfe" + BASE.encode("utf-8"), BASE.replace("AAA", "A\xc3").encode("latin-1")]
+    rows = [(None, value, "md.ticks.v1", 0, i, ARRIVAL, 1) for i, value in enumerate(broken)]
+    classified = classify_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)).select("offset", "reason", "symbol")
+    got = {r["offset"]: (r["reason"], r["symbol"]) for r in classified.collect()}
+    # Undecodable bytes read as U+FFFD, as a UTF-8 string decoder reads them.
+    assert got[0] == ("bad_json", None)
+    assert got[1] == (None, "A\ufffd")
