@@ -23,7 +23,8 @@ from tickflow.sources.streams import (
     read_landed_tick_stream,
     read_tick_stream,
 )
-from tickflow.sources.tables import read_messages, read_ticks
+from tickflow.schema import MESSAGE_SCHEMA
+from tickflow.sources.tables import read_messages, read_table, read_ticks, spread_stream
 from tickflow.streaming import analysis as streams
 from tickflow.streaming.ingest import (
     ARRAY_TICK_SCHEMA,
@@ -56,13 +57,16 @@ MESSAGE_TEXT_SCHEMA = T.StructType(
 
 
 def _topic(spark: SparkSession, folder: str, table: str = "tick_messages") -> DataFrame:
-    return read_landed_message_stream(spark, folder, f"{table}.parquet")
+    """The topic's landed records as a stream, spread over the cores if its file is under-split."""
+    stream = read_landed_message_stream(spark, folder, f"{table}.parquet")
+    return spread_stream(stream, read_table(spark, folder, table, MESSAGE_SCHEMA))
 
 
 def read_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the tick topic with key and value as text, read as a stream from the start."""
     run_folder = new_run_folder(spark, "read_message_stream")
-    writer = message_text(_topic(spark, folder)).writeStream.format("parquet").option(
+    records = read_landed_message_stream(spark, folder, "tick_messages.parquet")
+    writer = message_text(records).writeStream.format("parquet").option(
         "checkpointLocation", f"{run_folder}/checkpoint"
     )
     streams.run(writer, path=f"{run_folder}/records")
@@ -196,8 +200,9 @@ def volume_updates_restart(spark: SparkSession, folder: str, parts: int = 2) ->
     inbox = f"{run_folder}/inbox"
     log = f"{run_folder}/updates"
     schema = None
-    for _ in deliveries(read_messages(spark, folder), "timestamp", inbox, parts):
-        classified = _land(spark, read_landed_message_stream(spark, inbox), run_folder)
+    table = read_messages(spark, folder)
+    for _ in deliveries(table, "timestamp", inbox, parts):
+        classified = _land(spark, spread_stream(read_landed_message_stream(spark, inbox), table), run_folder)
         results = streams.volume_updates(valid_ticks(read_classified(spark, classified)))
         schema = results.schema
         streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
@@ -256,8 +261,9 @@ def three_analysis_streams(spark: SparkSession, folder: str, parts: int = 2) ->
     inbox = f"{run_folder}/inbox"
     analyses = (SMA, GAIN_LOSS, VOLUME)
     schemas = {}
-    for _ in deliveries(read_messages(spark, folder), "timestamp", inbox, parts):
-        classified = _land(spark, read_landed_message_stream(spark, inbox), run_folder)
+    table = read_messages(spark, folder)
+    for _ in deliveries(table, "timestamp", inbox, parts):
+        classified = _land(spark, spread_stream(read_landed_message_stream(spark, inbox), table), run_folder)
         running = []
         for analysis in analyses:
             results = streams.analysis_results(valid_ticks(read_classified(spark, classified)), analysis)

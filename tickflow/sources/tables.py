@@ -32,6 +32,17 @@ def read_landed_ticks(spark: SparkSession, folder: str, table: str = "landed_tic
     return read_table(spark, folder, table, NESTED_TICK_SCHEMA)
 
 
+def _spread_width(table: DataFrame) -> int | None:
+    """The core count when a scan of ``table`` yields fewer splits than that, else None."""
+    try:
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        splits = table.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan's own splits.
+        return None
+    return cores if splits < cores else None
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over every core when the scan yields fewer splits than the cluster has.
 
@@ -41,10 +52,11 @@ def spread(df: DataFrame) -> DataFrame:
     default parallelism, as for any large table, the DataFrame is returned
     unchanged and no shuffle is added.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the scan's own splits.
-        return df
-    return df if splits >= cores else df.repartition(cores)
+    width = _spread_width(df)
+    return df if width is None else df.repartition(width)
+
+
+def spread_stream(stream: DataFrame, table: DataFrame) -> DataFrame:
+    """``spread`` for a stream over the files of ``table``: judged on a static scan of the same files."""
+    width = _spread_width(table)
+    return stream if width is None else stream.repartition(width)
