@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tickflow.operators.decode import classify_messages, decode_tick_arrays, decode_ticks, strict_decode_ticks

@@ -7,7 +7,6 @@ declared schemas and returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickflow.operators import analyses, decode, flatten, report, windows
 from tickflow.plans import quality
