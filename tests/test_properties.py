@@ -11,8 +11,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tickflow.operators import analyses, windows
-from tickflow.operators.decode import classify_messages
-from tickflow.schema import TICK_SCHEMA
+from tickflow.operators.decode import classify_messages, decode_ticks
+from tickflow.schema import MESSAGE_SCHEMA, TICK_SCHEMA
 from tickflow.sources.tables import read_messages
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -109,3 +109,52 @@ def test_reasons_match_python_json(spark, sf001):
         classified = classify_messages(read_messages(spark, folder)).select("partition", "offset", "reason").collect()
         got = collections.Counter(((r["partition"], r["offset"]), r["reason"]) for r in classified)
         assert got == expected
+
+
+field_value = st.one_of(
+    st.none(),
+    st.integers(min_value=-10**12, max_value=10**12),
+    st.floats(allow_nan=False, allow_infinity=False, width=64),
+    st.sampled_from(["1.5", "-2", "+3.25e-4", "1E5", "abc", "NaN", "", "1,200", " 1.5", "1.", ".5", "n/a", "0"]),
+    st.booleans(),
+    st.lists(st.integers(), max_size=2),
+    st.dictionaries(st.sampled_from(["x", "y"]), st.integers(), max_size=1),
+)
+missing = object()
+message = st.fixed_dictionaries(
+    {
+        "symbol": st.one_of(st.just(missing), st.none(), st.sampled_from(["QXRT", " q ", "ÅB"])),
+        "timestamp": st.one_of(st.just(missing), st.none(), st.sampled_from(["2024-03-04 09:05:07", "2024-3-4 9:5:7", "junk"])),
+        "priceData": st.one_of(
+            st.just(missing),
+            st.none(),
+            st.sampled_from(["x", 5, True]),
+            st.dictionaries(st.sampled_from(["open", "close", "high", "low", "volume", "extra"]), field_value, max_size=6),
+        ),
+        "seq": st.one_of(st.just(missing), st.integers()),
+    }
+)
+
+
+def render(fields, order):
+    present = {k: v for k, v in fields.items() if v is not missing}
+    keys = sorted(present, key=lambda k: order.index(k) if k in order else 0)
+    return json.dumps({k: present[k] for k in keys}, ensure_ascii=False)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(messages=st.lists(message, min_size=1, max_size=40), order=st.permutations(["symbol", "timestamp", "priceData", "seq"]))
+def test_generated_messages_match_python_json(spark, messages, order):
+    texts = [render(m, order) for m in messages]
+    rows = [(None, t.encode("utf-8"), "md.ticks.v1", 0, i, dt.datetime(2024, 3, 4), 1) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    got = {r["offset"]: r["reason"] for r in classify_messages(df).select("offset", "reason").collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == python_reason(text.encode("utf-8")), text
+    decoded = {r["offset"]: r for r in decode_ticks(df).ticks.collect()}
+    for i, text in decoded.items():
+        price = json.loads(texts[i])["priceData"]
+        for field in ("open", "close", "high", "low", "volume"):
+            raw = price.get(field)
+            expected = 0.0 if raw is None else float(raw)
+            assert decoded[i]["price_data"][field] == expected, texts[i]
