@@ -226,3 +226,41 @@ def test_stream_report_by_name(spark, scratch, sf001):
     batch = analyses.gain_loss_average(read_ticks(spark, sf001))
     assert 0 < report.count() <= batch.count()
     assert report.groupBy("window_start", "symbol").count().where("count > 1").count() == 0
+
+
+def test_three_queries_restart_independently(spark, scratch, sf001):
+    from tickflow.streaming.ingest import read_classified, start_classified_landing, valid_ticks
+
+    messages = read_messages(spark, sf001)
+    inbox, landed = f"{scratch}/inbox", f"{scratch}/classified"
+    trio = (analyses.SMA, analyses.GAIN_LOSS, analyses.VOLUME)
+
+    def run_one(analysis):
+        results = streams.analysis_results(valid_ticks(read_classified(spark, landed)), analysis)
+        streams.start_updates(spark, results, f"{scratch}/{analysis.name}/log", f"{scratch}/{analysis.name}/checkpoint")
+        return results.schema
+
+    schemas = {}
+    parts = deliveries(messages, "timestamp", inbox, 2)
+    next(parts)
+    start_classified_landing(spark, read_landed_message_stream(spark, inbox), landed, f"{scratch}/landing")
+    for analysis in trio:
+        schemas[analysis.name] = run_one(analysis)
+    next(parts)
+    start_classified_landing(spark, read_landed_message_stream(spark, inbox), landed, f"{scratch}/landing")
+    run_one(analyses.SMA)
+    run_one(analyses.SMA)
+    run_one(analyses.GAIN_LOSS)
+    run_one(analyses.VOLUME)
+    run_one(analyses.GAIN_LOSS)
+
+    ticks = jobs.ingest_tick_messages(spark, sf001)
+    for analysis in trio:
+        streamed = latest_per_key(spark, f"{scratch}/{analysis.name}/log", schemas[analysis.name], ["window_start", "symbol"])
+        batch = analysis.with_line(analysis.compute(ticks))
+        assert streamed.count() == batch.count()
+        key = (F.col("s.window_start") == F.col("b.window_start")) & F.col("s.symbol").eqNullSafe(F.col("b.symbol"))
+        joined = streamed.alias("s").join(batch.alias("b"), key)
+        value = analysis.value_col
+        assert joined.count() == batch.count()
+        assert joined.where(F.abs(F.col(f"s.{value}") - F.col(f"b.{value}")) > 1e-9 * F.greatest(F.abs(f"b.{value}"), F.lit(1.0))).count() == 0
