@@ -17,13 +17,13 @@ from tickflow.operators.analyses import GAIN_LOSS, SMA, VOLUME, Analysis, resolv
 from tickflow.operators.decode import message_text
 from tickflow.operators.flatten import landed_rejects_and_ticks, project_volume
 from tickflow.plans.backfill import read_report_lines, report_lines_by_date, write_report_lines
+from tickflow.schema import MESSAGE_SCHEMA
 from tickflow.session import new_run_folder, stable_folder
 from tickflow.sources.streams import (
     read_landed_message_stream,
     read_landed_tick_stream,
     read_tick_stream,
 )
-from tickflow.schema import MESSAGE_SCHEMA
 from tickflow.sources.tables import read_messages, read_table, read_ticks, spread_stream
 from tickflow.streaming import analysis as streams
 from tickflow.streaming.ingest import (
@@ -39,7 +39,7 @@ from tickflow.streaming.ingest import (
     valid_ticks,
 )
 from tickflow.streaming.replay import deliveries
-from tickflow.streaming.runs import finish
+from tickflow.streaming.runs import finish, run
 from tickflow.streaming.sinks import ResultsTable, latest_per_key, read_batches
 
 WINDOW_KEYS = ("window_start", "symbol")
@@ -69,7 +69,7 @@ def read_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     writer = message_text(records).writeStream.format("parquet").option(
         "checkpointLocation", f"{run_folder}/checkpoint"
     )
-    streams.run(writer, path=f"{run_folder}/records")
+    run(writer, path=f"{run_folder}/records")
     return spark.read.schema(MESSAGE_TEXT_SCHEMA).parquet(f"{run_folder}/records")
 
 

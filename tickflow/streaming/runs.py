@@ -1,4 +1,4 @@
-"""Where streaming jobs keep their checkpoints and tables, and how a run ends."""
+"""How a streaming query is started, and how a finite run ends."""
 
 from __future__ import annotations
 
