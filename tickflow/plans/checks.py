@@ -47,6 +47,10 @@ QUERY_SQL = {
     "checkpointed_updates": "event_time_volume",
     "replay_event_time_volume": "event_time_volume",
     "stream_outcome_counts": "decode_outcome_counts",
+    "format_report": "format_report",
+    "volume_arrival_report": "volume_arrival_report",
+    "volume_stream_report": "volume_stream_report",
+    "array_volume_arrival_report": "array_volume_arrival_report",
 }
 
 
