@@ -264,3 +264,13 @@ def test_three_queries_restart_independently(spark, scratch, sf001):
         value = analysis.value_col
         assert joined.count() == batch.count()
         assert joined.where(F.abs(F.col(f"s.{value}") - F.col(f"b.{value}")) > 1e-9 * F.greatest(F.abs(f"b.{value}"), F.lit(1.0))).count() == 0
+
+
+def test_state_partitions_apply_to_the_query_only(spark, scratch, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = streams.volume_updates(project_volume(read_tick_stream(spark, sf001, "ticks.parquet")))
+    query = streams.start_updates(spark, results, f"{scratch}/log", f"{scratch}/checkpoint", partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    batches = spark.read.parquet(f"{scratch}/log").where("batch_id = 0")
+    assert batches.inputFiles() and len(batches.inputFiles()) <= 3
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] > 0

@@ -39,7 +39,7 @@ from tickflow.streaming.ingest import (
     valid_ticks,
 )
 from tickflow.streaming.replay import deliveries
-from tickflow.streaming.runs import finish, run
+from tickflow.streaming.runs import cluster_cores, finish, run
 from tickflow.streaming.sinks import ResultsTable, latest_per_key, read_batches
 
 WINDOW_KEYS = ("window_start", "symbol")
@@ -113,7 +113,7 @@ def landed_sma_report(spark: SparkSession, folder: str) -> DataFrame:
     ticks, _ = landed_rejects_and_ticks(landed)
     results = streams.analysis_results(ticks, SMA)
     log = f"{run_folder}/updates"
-    streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
+    streams.start_updates(spark, results, log, f"{run_folder}/checkpoint", partitions=cluster_cores(spark))
     return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
 
 
@@ -136,7 +136,7 @@ def _message_analysis(
         ticks = streams.observe_event_time(ticks)
     results = streams.analysis_results(ticks, analysis, time_col)
     log = f"{run_folder}/updates"
-    query = streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
+    query = streams.start_updates(spark, results, log, f"{run_folder}/checkpoint", partitions=cluster_cores(spark))
     if time_col == "event_time":
         streams.log.info("%s: %s", job, streams.observed_totals(query))
     return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
@@ -185,7 +185,7 @@ def event_time_volume_job(spark: SparkSession, folder: str) -> DataFrame:
     classified = _land(spark, _topic(spark, folder), run_folder)
     results = streams.volume_updates(valid_ticks(read_classified(spark, classified)))
     log = f"{run_folder}/updates"
-    streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
+    streams.start_updates(spark, results, log, f"{run_folder}/checkpoint", partitions=cluster_cores(spark))
     return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
 
 
@@ -205,7 +205,7 @@ def volume_updates_restart(spark: SparkSession, folder: str, parts: int = 2) ->
         classified = _land(spark, spread_stream(read_landed_message_stream(spark, inbox), table), run_folder)
         results = streams.volume_updates(valid_ticks(read_classified(spark, classified)))
         schema = results.schema
-        streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
+        streams.start_updates(spark, results, log, f"{run_folder}/checkpoint", partitions=cluster_cores(spark))
     return latest_per_key(spark, log, schema, WINDOW_KEYS)
 
 
@@ -215,7 +215,7 @@ def volume_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
     classified = _land(spark, _topic(spark, folder), run_folder)
     results = streams.volume_updates(valid_ticks(read_classified(spark, classified)))
     table = ResultsTable(f"{run_folder}/results", results.schema)
-    streams.start_upserts(spark, results, table, f"{run_folder}/checkpoint")
+    streams.start_upserts(spark, results, table, f"{run_folder}/checkpoint", partitions=cluster_cores(spark))
     return table.read(spark)
 
 
@@ -232,7 +232,7 @@ def checkpointed_updates(spark: SparkSession, folder: str, watermark: str | None
         ticks = streams.watermarked(ticks, delay=watermark)
     results = streams.volume_updates(ticks)
     log = f"{run_folder}/updates"
-    streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
+    streams.start_updates(spark, results, log, f"{run_folder}/checkpoint", partitions=cluster_cores(spark))
     return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
 
 
@@ -245,7 +245,7 @@ def replay_event_time_volume(spark: SparkSession, folder: str, parts: int = 3) -
     for _ in deliveries(read_ticks(spark, folder), "arrival_time", inbox, parts):
         results = streams.volume_updates(read_tick_stream(spark, inbox))
         schema = results.schema
-        streams.start_updates(spark, results, log, f"{run_folder}/checkpoint")
+        streams.start_updates(spark, results, log, f"{run_folder}/checkpoint", partitions=cluster_cores(spark))
     return latest_per_key(spark, log, schema, WINDOW_KEYS)
 
 
@@ -275,6 +275,7 @@ def three_analysis_streams(spark: SparkSession, folder: str, parts: int = 2) ->
                     f"{run_folder}/{analysis.name}/updates",
                     f"{run_folder}/{analysis.name}/checkpoint",
                     wait=False,
+                    partitions=cluster_cores(spark),
                 )
             )
         for query in running:
@@ -304,7 +305,9 @@ def stream_report(spark: SparkSession, folder: str, analysis: str = "simpleMovin
     run_folder = new_run_folder(spark, "stream_report")
     ticks = read_tick_stream(spark, folder, "ticks.parquet")
     table = f"{run_folder}/closed"
-    streams.start_stream_report(spark, ticks, chosen.name, table, f"{run_folder}/checkpoint")
+    streams.start_stream_report(
+        spark, ticks, chosen.name, table, f"{run_folder}/checkpoint", partitions=cluster_cores(spark)
+    )
     return read_batches(spark, table, streams.analysis_results(ticks, chosen).schema)
 
 
@@ -314,7 +317,7 @@ def watermarked_volume_append(spark: SparkSession, folder: str) -> DataFrame:
     ticks = streams.watermarked(project_volume(read_tick_stream(spark, folder, "ticks.parquet")))
     results = streams.volume_updates(ticks)
     table = f"{run_folder}/closed"
-    streams.start_closed_windows(spark, results, table, f"{run_folder}/checkpoint")
+    streams.start_closed_windows(spark, results, table, f"{run_folder}/checkpoint", partitions=cluster_cores(spark))
     return read_batches(spark, table, results.schema)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.operators.analyses import Analysis, event_time_volume, resolve_analysis
 from tickflow.operators.decode import classify_array_messages, classify_messages
 from tickflow.streaming.ingest import valid_message_ticks
-from tickflow.streaming.runs import run, start
+from tickflow.streaming.runs import finish, start, state_partitions
 from tickflow.streaming.sinks import BATCH_ID, ResultsTable, UpdateLog, ensure_table, with_batch_id
 
 DEFAULT_WATERMARK = "1 minute"
@@ -78,10 +78,13 @@ def start_updates(
     print_rows: int = 0,
     query_name: str | None = None,
     wait: bool = True,
+    partitions: int | None = None,
 ):
     """Run an aggregate in update mode, logging the changed rows of every batch.
 
-    With ``wait=False`` the started query is returned at once.
+    With ``wait=False`` the started query is returned at once. ``partitions``
+    sets the state-store partition count of a new checkpoint (default: the
+    session's shuffle partitions).
     """
     ensure_table(spark, log_path, with_batch_id(results.schema), [BATCH_ID])
     writer = (
@@ -91,7 +94,9 @@ def start_updates(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return run(writer, trigger) if wait else start(writer, trigger)
+    with state_partitions(spark, partitions):
+        query = start(writer, trigger)
+    return finish(query, trigger) if wait else query
 
 
 def start_upserts(
@@ -100,13 +105,16 @@ def start_upserts(
     table: ResultsTable,
     checkpoint: str,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ):
     """Run an aggregate in update mode, merging each batch's changed windows into a results table."""
     table.create(spark)
     writer = (
         results.writeStream.outputMode("update").foreachBatch(table).option("checkpointLocation", checkpoint)
     )
-    return run(writer, trigger)
+    with state_partitions(spark, partitions):
+        query = start(writer, trigger)
+    return finish(query, trigger)
 
 
 def start_closed_windows(
@@ -116,6 +124,7 @@ def start_closed_windows(
     checkpoint: str,
     trigger: dict | None = None,
     print_rows: int = 0,
+    partitions: int | None = None,
 ):
     """Run a watermarked aggregate in append mode: each window is written once, when it closes."""
     ensure_table(spark, table_path, with_batch_id(results.schema), [BATCH_ID])
@@ -124,7 +133,9 @@ def start_closed_windows(
         .foreachBatch(UpdateLog(table_path, print_rows))
         .option("checkpointLocation", checkpoint)
     )
-    return run(writer, trigger)
+    with state_partitions(spark, partitions):
+        query = start(writer, trigger)
+    return finish(query, trigger)
 
 
 def watermarked(ticks: DataFrame, time_col: str = "event_time", delay: str = DEFAULT_WATERMARK) -> DataFrame:
@@ -142,6 +153,7 @@ def start_stream_report(
     watermark: str = DEFAULT_WATERMARK,
     print_rows: int = 10,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ):
     """Run an analysis chosen by name continuously, reporting each window once it closes.
 
@@ -154,4 +166,4 @@ def start_stream_report(
     """
     analysis = resolve_analysis(analysis_name)
     results = analysis_results(watermarked(ticks, time_col, watermark), analysis, time_col)
-    return start_closed_windows(spark, results, table_path, checkpoint, trigger, print_rows)
+    return start_closed_windows(spark, results, table_path, checkpoint, trigger, print_rows, partitions)

@@ -2,13 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Finite runs process everything available, in as many micro-batches as the
 # source limits allow, then stop.
 AVAILABLE_NOW = {"availableNow": True}
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start stateful queries inside this block with ``partitions`` state-store partitions.
+
+    A streaming query copies the session's settings when it starts, and its
+    first run records the shuffle partition count in the checkpoint for
+    good. The session setting is therefore changed only around the start and
+    restored right after; ``None`` keeps the session's own setting.
+    """
+    if partitions is None:
+        yield
+        return
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+
+
+def cluster_cores(spark: SparkSession) -> int | None:
+    """The cluster's default parallelism (total executor cores), or None when it cannot be read."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
 def start(writer: DataStreamWriter, trigger: dict | None = None, path: str | None = None) -> StreamingQuery:
     """Start a streaming query with ``trigger`` (default: process what is available, then stop)."""
     writer = writer.trigger(**(trigger or AVAILABLE_NOW))
