@@ -24,6 +24,6 @@ def decimal_text_to_double(text: Column, absent: float = 0.0) -> Column:
     """
     return (
         F.when(text.isNull(), F.lit(absent))
-        .when(is_decimal_text(text), text.cast("double"))
+        .when(is_decimal_text(text), text.try_cast("double"))
         .otherwise(F.lit(None).cast("double"))
     )

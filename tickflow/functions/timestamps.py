@@ -17,7 +17,8 @@ def parse_event_time(text: Column) -> Column:
     parts = F.split(text, "[-: ]")
 
     def part(i: int) -> Column:
-        return parts.getItem(i).cast("int")
+        # try_ forms: never an ANSI error, whatever order the guard is evaluated in.
+        return F.try_element_at(parts, F.lit(i + 1)).try_cast("int")
 
     second = part(5)
     return (
