@@ -12,24 +12,14 @@ def parse_event_time(text: Column) -> Column:
 
     The whole text must match: fractions, a ``T`` separator, AM/PM, padding or
     trailing text give null. The date and time must exist (no 30 February, no
-    hour 24, no second 60). The result does not depend on the session time zone.
+    hour 24, no second 60): Spark's strict datetime parser rejects them. An
+    explicit ``+0000`` offset is appended before parsing, so the result does
+    not depend on the session time zone.
     """
-    parts = F.split(text, "[-: ]")
-
-    def part(i: int) -> Column:
-        # try_ forms: never an ANSI error, whatever order the guard is evaluated in.
-        return F.try_element_at(parts, F.lit(i + 1)).try_cast("int")
-
-    second = part(5)
-    return (
-        F.when(
-            text.rlike(EVENT_TIME_PATTERN) & (second < 60),
-            F.try_make_timestamp(
-                part(0), part(1), part(2), part(3), part(4), second.cast("decimal(8,6)"), F.lit("UTC")
-            ),
-        )
-        .otherwise(F.lit(None).cast("timestamp"))
-    )
+    return F.when(
+        text.rlike(EVENT_TIME_PATTERN),
+        F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-M-d H:m:s Z")),
+    ).otherwise(F.lit(None).cast("timestamp"))
 
 
 def utc_date(ts: Column) -> Column:

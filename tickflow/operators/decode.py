@@ -110,9 +110,11 @@ def _object_reason(text: Column, parsed: Column) -> Column:
         .when(F.try_variant_get(variant, "$.timestamp", "string").isNull(), F.lit("missing_timestamp"))
         .otherwise(F.lit("missing_price_data"))
     )
+    # The JSON reader returns a null struct only for empty or blank text, so
+    # the blank check runs on those rows alone.
     return (
         F.when(text.isNull(), F.lit("null_value"))
-        .when(_blank(text), F.lit("empty_value"))
+        .when(parsed.isNull(), F.when(_blank(text), F.lit("empty_value")).otherwise(F.lit("bad_json")))
         .when(parsed.getField(_CORRUPT).isNotNull(), unreadable)
         .when(parsed.getField("timestamp").isNull(), F.lit("missing_timestamp"))
         .when(price.isNull(), F.lit("missing_price_data"))
