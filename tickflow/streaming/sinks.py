@@ -82,9 +82,11 @@ class ResultsTable:
     The table is Parquet partitioned by the UTC date and hour of
     ``window_start``. For a batch, only the hours it touches are rewritten:
     the current rows of those hours minus the changed keys, plus the changed
-    rows. The new content is staged first, then swapped in with dynamic
-    partition overwrite, so a retried batch leaves the table as if it ran
-    once. Keys compare null-safely, so a null symbol is one key.
+    rows, written with dynamic partition overwrite. The job reads the old
+    files in its tasks and swaps the touched partitions only when it commits,
+    so the table is read and rewritten in one pass. Merging is idempotent: a
+    retried batch leaves the table as if it ran once. Keys compare
+    null-safely, so a null symbol is one key.
     """
 
     PARTITION_COLS = ("window_date", "window_hour")
@@ -93,7 +95,6 @@ class ResultsTable:
         self.path = path
         self.schema = schema
         self.keys = tuple(keys)
-        self.staging = f"{path}/_staging"
 
     @property
     def table_schema(self) -> T.StructType:
@@ -108,12 +109,6 @@ class ResultsTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.table_schema).parquet(self.path).select(*self.schema.fieldNames())
 
-    def _write(self, rows: DataFrame, path: str, dynamic: bool) -> None:
-        writer = rows.write.mode("overwrite")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.PARTITION_COLS).parquet(path)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         start = F.col("window_start")
@@ -135,7 +130,11 @@ class ResultsTable:
             # One task per touched hour: few files per partition, and an hour's
             # changed rows are aggregates (windows x symbols), never raw ticks.
             merged = kept.unionByName(changed).repartition(*self.PARTITION_COLS)
-            self._write(merged, self.staging, dynamic=False)
-            self._write(spark.read.schema(self.table_schema).parquet(self.staging), self.path, dynamic=True)
+            (
+                merged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*self.PARTITION_COLS)
+                .parquet(self.path)
+            )
         finally:
             changed.unpersist()
