@@ -4,8 +4,8 @@ Streaming writes may be retried: after a failure Spark re-runs the last
 micro-batch with the same id and the same input. Each sink here writes a
 batch so that a retry replaces, never duplicates, what the first attempt
 wrote: rows land in a ``batch_id=<n>`` partition written with dynamic
-partition overwrite, or, for the results table, whole touched partitions are
-rewritten from a staged copy.
+partition overwrite, or, for the results table, the touched partitions are
+rewritten with the merged rows, which a repeated merge reproduces.
 """
 
 from __future__ import annotations
