@@ -71,9 +71,16 @@ class UpdateLog:
         self.print_col = print_col
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, self.path, batch_id)
-        if self.print_rows > 0 and self.print_col in batch.columns:
+        if self.print_rows <= 0 or self.print_col not in batch.columns:
+            write_batch(batch, self.path, batch_id)
+            return
+        # Two actions on one micro-batch: keep it, rather than run the aggregation twice.
+        batch = batch.persist()
+        try:
+            write_batch(batch, self.path, batch_id)
             batch.select(self.print_col).show(self.print_rows, truncate=False)
+        finally:
+            batch.unpersist()
 
 
 class ResultsTable:
