@@ -16,7 +16,7 @@ def t(h, m, s=0, day=1):
 
 
 # Hand-computed input: four AAA ticks around window edges and one BBB tick.
-F3 = [
+EDGE_TICKS = [
     ("AAA", t(9, 0), 10.0, 12.0, 13.0, 9.0, 100.0, t(9, 0, 1)),
     ("AAA", t(9, 4, 59), 12.0, 11.0, 12.5, 10.5, -50.0, t(9, 5, 0)),
     ("AAA", t(9, 5), 11.0, 16.0, 16.5, 11.0, 25.0, t(9, 5, 1)),
@@ -34,26 +34,26 @@ ODD = [
 
 
 @pytest.fixture()
-def f3(spark):
-    return spark.createDataFrame(F3, TICK_SCHEMA)
+def edge_ticks(spark):
+    return spark.createDataFrame(EDGE_TICKS, TICK_SCHEMA)
 
 
 @pytest.fixture()
-def f3_odd(spark):
-    return spark.createDataFrame(F3 + ODD, TICK_SCHEMA)
+def edge_and_odd_ticks(spark):
+    return spark.createDataFrame(EDGE_TICKS + ODD, TICK_SCHEMA)
 
 
 def by_key(df, *cols):
     return {tuple(r[c] for c in ("symbol", "window_start") if c in r.asDict()): tuple(r[c] for c in cols) for r in df.collect()}
 
 
-def test_symbol_totals(f3):
-    got = by_key(windows.symbol_totals(f3), "sum_open", "sum_close", "total_volume", "tick_count")
+def test_symbol_totals(edge_ticks):
+    got = by_key(windows.symbol_totals(edge_ticks), "sum_open", "sum_close", "total_volume", "tick_count")
     assert got == {("AAA",): (49.0, 54.0, 185.0, 4), ("BBB",): (100.0, 98.0, 7.5, 1)}
 
 
-def test_sliding_analyses(f3):
-    summary = by_key(analyses.window_analysis_summary(f3), "window_end", "tick_count", "sma", "avg_gain_loss")
+def test_sliding_analyses(edge_ticks):
+    summary = by_key(analyses.window_analysis_summary(edge_ticks), "window_end", "tick_count", "sma", "avg_gain_loss")
     assert summary == {
         ("AAA", t(8, 55)): (t(9, 5), 2, 11.5, 0.5),
         ("AAA", t(9, 0)): (t(9, 10), 3, 13.0, 2.0),
@@ -62,22 +62,22 @@ def test_sliding_analyses(f3):
         ("BBB", t(8, 55)): (t(9, 5), 1, 98.0, -2.0),
         ("BBB", t(9, 0)): (t(9, 10), 1, 98.0, -2.0),
     }
-    sma = by_key(analyses.simple_moving_average(f3), "sma")
-    gain = by_key(analyses.gain_loss_average(f3), "avg_gain_loss")
+    sma = by_key(analyses.simple_moving_average(edge_ticks), "sma")
+    gain = by_key(analyses.gain_loss_average(edge_ticks), "avg_gain_loss")
     assert sma == {k: (v[2],) for k, v in summary.items()}
     assert gain == {k: (v[3],) for k, v in summary.items()}
 
 
-def test_tumbling_volume(f3):
-    assert by_key(analyses.window_volume(f3), "window_end", "total_volume") == {
+def test_tumbling_volume(edge_ticks):
+    assert by_key(analyses.window_volume(edge_ticks), "window_end", "total_volume") == {
         ("AAA", t(9, 0)): (t(9, 10), 175.0),
         ("AAA", t(9, 10)): (t(9, 20), 10.0),
         ("BBB", t(9, 0)): (t(9, 10), 7.5),
     }
 
 
-def test_two_minute_volume(f3):
-    assert by_key(analyses.event_time_volume(f3), "window_end", "total_volume") == {
+def test_two_minute_volume(edge_ticks):
+    assert by_key(analyses.event_time_volume(edge_ticks), "window_end", "total_volume") == {
         ("AAA", t(9, 0)): (t(9, 2), 100.0),
         ("AAA", t(9, 4)): (t(9, 6), 75.0),
         ("AAA", t(9, 10)): (t(9, 12), 10.0),
@@ -85,36 +85,36 @@ def test_two_minute_volume(f3):
     }
 
 
-def test_report_lines(f3):
-    lines = {r["line"] for r in analyses.run_analyses(f3).where(F.col("symbol") == "AAA").collect()}
+def test_report_lines(edge_ticks):
+    lines = {r["line"] for r in analyses.run_analyses(edge_ticks).where(F.col("symbol") == "AAA").collect()}
     assert "SimpleMovingAverage for last 10 mins window ==>AAA = 13.0" in lines
     assert "GainLossAverage for last 10 mins window ==>AAA = 2.0" in lines
     assert "Volume for last 10 mins window ==>AAA = 175.0" in lines
-    report = {r["line"] for r in format_report(analyses.window_volume(f3)).collect()}
+    report = {r["line"] for r in format_report(analyses.window_volume(edge_ticks)).collect()}
     assert "Volume for last 10 mins window ==>BBB = 7.5" in report
 
 
-def test_odd_rows_group_exactly(f3_odd):
-    totals = by_key(windows.symbol_totals(f3_odd), "tick_count")
+def test_odd_rows_group_exactly(edge_and_odd_ticks):
+    totals = by_key(windows.symbol_totals(edge_and_odd_ticks), "tick_count")
     assert totals[("AAA",)] == (5,) and totals[(None,)] == (2,) and totals[("aaa",)] == (1,) and totals[("AAA ",)] == (1,)
-    sliding = by_key(windows.sliding_totals(f3_odd), "tick_count", "total_volume")
+    sliding = by_key(windows.sliding_totals(edge_and_odd_ticks), "tick_count", "total_volume")
     assert sliding[(None, t(9, 0))] == (2, 8.0)
     assert sliding[("AAA", t(9, 0))] == (3, 175.0)
-    nulls = by_key(quality.null_event_time_count(f3_odd), "tick_count", "null_event_time")
+    nulls = by_key(quality.null_event_time_count(edge_and_odd_ticks), "tick_count", "null_event_time")
     assert nulls[("AAA",)] == (5, 1) and nulls[(None,)] == (2, 0)
 
 
-def test_arrival_windows_count_null_event_times(f3_odd):
-    minutes = windows.arrival_time_windows(f3_odd)
-    assert minutes.agg(F.sum("tick_count")).first()[0] == len(F3 + ODD)
+def test_arrival_windows_count_null_event_times(edge_and_odd_ticks):
+    minutes = windows.arrival_time_windows(edge_and_odd_ticks)
+    assert minutes.agg(F.sum("tick_count")).first()[0] == len(EDGE_TICKS + ODD)
     row = minutes.where((F.col("symbol") == "AAA") & (F.col("window_start") == t(9, 3))).first()
     assert row["tick_count"] == 1 and row["window_end"] == t(9, 4)
-    sliding = analyses.arrival_sliding_totals(f3_odd)
-    assert sliding.agg(F.sum("tick_count")).first()[0] == 2 * len(F3 + ODD)
+    sliding = analyses.arrival_sliding_totals(edge_and_odd_ticks)
+    assert sliding.agg(F.sum("tick_count")).first()[0] == 2 * len(EDGE_TICKS + ODD)
 
 
-def test_daily_totals(f3_odd):
-    daily = by_key(analyses.daily_symbol_totals(f3_odd), "window_end", "tick_count", "sma")
+def test_daily_totals(edge_and_odd_ticks):
+    daily = by_key(analyses.daily_symbol_totals(edge_and_odd_ticks), "window_end", "tick_count", "sma")
     assert daily[("AAA", t(0, 0))] == (t(0, 0, day=2), 4, 13.5)
 
 
