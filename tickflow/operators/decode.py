@@ -212,51 +212,57 @@ def classify_array_messages(messages: DataFrame) -> DataFrame:
     Columns: partition, offset, element_index (null on message rows), reason,
     value (message text, or the element's JSON on element rows), symbol,
     timestamp, price_data, arrival_time. An empty array yields no row.
+
+    One pass: each message is parsed once as a VARIANT, and one outer
+    explode emits either its elements (with their positions) or one row
+    carrying the message's reject reason. There is no union of separate
+    scans. Each element's JSON is then classified by the one-object rules.
     """
-    text = message_text(messages)
-    value = F.col("value")
-    variant = F.try_parse_json(value)
-    elements = F.try_variant_get(variant, "$", "array<variant>")
-    staged = text.withColumns(
-        {
-            "_elements": elements,
-            "_message_reason": F.when(value.isNull(), F.lit("null_value"))
-            .when(_blank(value), F.lit("empty_value"))
-            .when(variant.isNull(), F.lit("bad_json"))
-            .when(elements.isNull(), F.lit("not_array")),
-        }
+    parsed = message_text(messages).withColumn("_variant", F.try_parse_json("value"))
+    text = parsed.withColumn("_elements", F.try_variant_get(F.col("_variant"), "$", "array<variant>"))
+    value, variant, elements = F.col("value"), F.col("_variant"), F.col("_elements")
+    # Blank text is also unparseable, so the whitespace check runs only on rows that failed to parse.
+    message_reason = (
+        F.when(value.isNull(), F.lit("null_value"))
+        .when(variant.isNull(), F.when(_blank(value), F.lit("empty_value")).otherwise(F.lit("bad_json")))
+        .when(elements.isNull(), F.lit("not_array"))
     )
-    bad_messages = staged.where(F.col("_message_reason").isNotNull()).select(
+    # posexplode_outer gives a valid array one row per element; an invalid
+    # message (null array) and an empty array each give one row of nulls,
+    # and only the invalid message's row is kept.
+    exploded = text.withColumn("message_reason", message_reason).select(
         "partition",
         "offset",
-        F.lit(None).cast("int").alias("element_index"),
-        F.col("_message_reason").alias("reason"),
-        "value",
-        F.lit(None).cast("string").alias("symbol"),
-        F.lit(None).cast("string").alias("timestamp"),
-        F.lit(None).cast(PRICE_DATA_TYPE).alias("price_data"),
         "arrival_time",
+        "value",
+        "message_reason",
+        F.posexplode_outer(F.when(F.col("message_reason").isNull(), elements)).alias("element_index", "_element"),
     )
-    exploded = staged.where(F.col("_message_reason").isNull()).select(
+    rows = exploded.where(F.col("message_reason").isNotNull() | F.col("element_index").isNotNull()).select(
         "partition",
         "offset",
         "arrival_time",
-        F.posexplode("_elements").alias("element_index", "_element"),
+        "value",
+        "message_reason",
+        "element_index",
+        F.to_json("_element").alias("element_json"),
     )
-    element_text = exploded.withColumn("element_json", F.to_json("_element")).drop("_element")
-    classified = classify_objects(element_text, "element_json")
-    elements_classified = classified.select(
+    classified = classify_objects(rows, "element_json")
+    element_json = F.col("element_json")
+    return classified.select(
         "partition",
         "offset",
         F.col("element_index").cast("int").alias("element_index"),
-        F.when(F.col("element_json") == "null", F.lit("null_element")).otherwise(F.col("reason")).alias("reason"),
-        F.col("element_json").alias("value"),
+        F.coalesce(
+            F.col("message_reason"),
+            F.when(element_json == "null", F.lit("null_element")).otherwise(F.col("reason")),
+        ).alias("reason"),
+        F.when(F.col("message_reason").isNotNull(), value).otherwise(element_json).alias("value"),
         "symbol",
         "timestamp",
         "price_data",
         "arrival_time",
     )
-    return bad_messages.unionByName(elements_classified)
 
 
 def decode_tick_arrays(messages: DataFrame) -> Decoded:
