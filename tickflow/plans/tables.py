@@ -63,50 +63,62 @@ def project_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symbol_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time sums of open and close, total absolute volume and tick count per exact symbol."""
     return windows.symbol_totals(read_ticks(spark, folder))
 
 
 def arrival_time_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-symbol totals per UTC arrival minute, whatever the ticks' own timestamps say."""
     return windows.arrival_time_windows(read_ticks(spark, folder))
 
 
 def sliding_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-symbol totals over 10-minute event-time windows starting every 5 minutes."""
     return windows.sliding_totals(read_ticks(spark, folder))
 
 
 def tumbling_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-symbol totals over disjoint 10-minute event-time windows."""
     return windows.tumbling_totals(read_ticks(spark, folder))
 
 
 def simple_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean close per symbol over 10-minute event-time windows sliding every 5 minutes."""
     return analyses.simple_moving_average(read_ticks(spark, folder))
 
 
 def gain_loss_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of close minus open per symbol over sliding event-time windows."""
     return analyses.gain_loss_average(read_ticks(spark, folder))
 
 
 def window_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Total absolute volume per symbol over disjoint 10-minute event-time windows."""
     return analyses.window_volume(read_ticks(spark, folder))
 
 
 def event_time_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Total absolute volume per symbol over 2-minute event-time windows."""
     return analyses.event_time_volume(read_ticks(spark, folder))
 
 
 def window_analysis_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Tick count, moving average, average gain/loss and volume per sliding window, in one aggregate."""
     return analyses.window_analysis_summary(read_ticks(spark, folder))
 
 
 def daily_symbol_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-symbol totals and mean close per UTC day."""
     return analyses.daily_symbol_totals(read_ticks(spark, folder))
 
 
 def arrival_sliding_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-symbol totals, mean close and gain/loss over sliding arrival-time windows."""
     return analyses.arrival_sliding_totals(read_ticks(spark, folder))
 
 
 def arrival_tumbling_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Total absolute volume and tick count per symbol over disjoint arrival-time windows."""
     return analyses.arrival_tumbling_volume(read_ticks(spark, folder))
 
 
@@ -116,10 +128,12 @@ def format_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_event_time_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, ticks and the ticks that event-time windows leave out (null event time)."""
     return quality.null_event_time_count(read_ticks(spark, folder))
 
 
 def late_tick_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, how late ticks arrive (arrival minus event time), to choose a watermark."""
     return quality.late_tick_counts(read_ticks(spark, folder))
 
 
