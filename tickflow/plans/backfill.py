@@ -44,4 +44,5 @@ def write_report_lines(lines: DataFrame, path: str) -> None:
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The report-line folder as a table, with window_date typed as a date."""
     return spark.read.schema(REPORT_LINE_SCHEMA).parquet(path).select(*REPORT_LINE_SCHEMA.fieldNames())

@@ -55,4 +55,5 @@ QUERY_SQL = {
 
 
 def sql_for(name: str) -> str:
+    """The DuckDB statement of what job ``name`` returns."""
     return (SQL_FOLDER / f"{QUERY_SQL[name]}.sql").read_text()

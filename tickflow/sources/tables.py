@@ -9,10 +9,12 @@ from tickflow.schema import MESSAGE_SCHEMA, NESTED_TICK_SCHEMA, TICK_SCHEMA
 
 
 def table_path(folder: str, table: str) -> str:
+    """Where ``table`` is stored in ``folder``."""
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, table: str, schema: StructType | None = None) -> DataFrame:
+    """A table of the folder, read with ``schema`` when one is given."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(folder, table))
 

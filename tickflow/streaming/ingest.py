@@ -66,6 +66,7 @@ def valid_message_ticks(classified: DataFrame, arrays: bool = False) -> DataFram
 
 
 def rejected_messages(classified: DataFrame, arrays: bool = False) -> DataFrame:
+    """The rejected rows of classified input: key, reason and text."""
     schema = ARRAY_REJECT_SCHEMA if arrays else MESSAGE_REJECT_SCHEMA
     return classified.where(F.col("reason").isNotNull()).select(*schema.fieldNames())
 

@@ -38,6 +38,7 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 
 
 def with_batch_id(schema: T.StructType) -> T.StructType:
+    """``schema`` plus the ``batch_id`` partition column."""
     return T.StructType(list(schema.fields) + [T.StructField(BATCH_ID, T.LongType())])
 
 
