@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import byte_pairs, decontamination, fingerprints, personal_data, quality, secret_scan, token_counts
+from tickflow.llm import byte_pairs, decontamination, fingerprints, near_duplicates, personal_data, quality, secret_scan, token_counts
 
 
 def _table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -115,3 +115,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item and the best passage."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents of whose three-word shingles at least 85% are the same: ``doc_id, n_shingles, component_id, kept``."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=3, similarity=0.85)
