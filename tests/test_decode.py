@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql.utils import AnalysisException
 
-from tickflow.operators.decode import classify_messages, decode_tick_arrays, decode_ticks, strict_decode_ticks
+from tickflow.operators.decode import classify_messages, classify_objects, decode_tick_arrays, decode_ticks, strict_decode_ticks
 from tickflow.schema import MESSAGE_SCHEMA
 from tickflow.sources.tables import read_messages
 
@@ -169,3 +169,20 @@ def test_invalid_utf8_is_bad_json(spark):
     # Undecodable bytes read as U+FFFD, as a UTF-8 string decoder reads them.
     assert got[0] == ("bad_json", None)
     assert got[1] == (None, "A\ufffd")
+
+
+@pytest.mark.parametrize(
+    "tail, reason",
+    [("", None), (" \n", None), ("}", "bad_json"), ("{}", "bad_json"), (",{}", "bad_json"), ("] x", "bad_json"), (" x", "bad_json")],
+)
+def test_text_after_the_object_is_rejected(spark, tail, reason):
+    text = '{"symbol":"A{","timestamp":"2024-03-04 09:00:00","priceData":{"open":1}}' + tail
+    row = classify_objects(spark.createDataFrame([(text,)], "value string")).first()
+    assert row["reason"] == reason
+
+
+@pytest.mark.parametrize("number", ['"12\\n"', '"1e999"', '"-1e999"'])
+def test_numbers_with_a_line_break_or_beyond_double_are_rejected(spark, number):
+    text = '{"symbol":"A","timestamp":"2024-03-04 09:00:00","priceData":{"open":' + number + "}}"
+    row = classify_objects(spark.createDataFrame([(text,)], "value string")).first()
+    assert row["reason"] == "bad_number"

@@ -138,7 +138,7 @@ def test_three_streams_equal_batch_analyses(spark, sf001):
 
 
 def test_unbounded_trigger_returns_running_query(spark, scratch, sf001):
-    results = streams.volume_updates(project_volume(read_tick_stream(spark, sf001, "ticks.parquet")))
+    results = streams.volume_updates(project_volume(read_tick_stream(spark, sf001, "ticks")))
     query = run(
         results.writeStream.outputMode("update").foreachBatch(UpdateLog(f"{scratch}/log")).option(
             "checkpointLocation", f"{scratch}/checkpoint"
@@ -183,7 +183,7 @@ def test_rocksdb_state_store(spark, scratch, sf001):
     previous = spark.conf.get(key)
     spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     try:
-        results = streams.volume_updates(project_volume(read_tick_stream(spark, sf001, "ticks.parquet")))
+        results = streams.volume_updates(project_volume(read_tick_stream(spark, sf001, "ticks")))
         streams.start_updates(spark, results, f"{scratch}/log", f"{scratch}/checkpoint")
     finally:
         spark.conf.set(key, previous)
@@ -218,7 +218,7 @@ def test_event_time_coverage_is_observed(spark, scratch):
 
 
 def test_stream_report_by_name(spark, scratch, sf001):
-    ticks = read_tick_stream(spark, sf001, "ticks.parquet")
+    ticks = read_tick_stream(spark, sf001, "ticks")
     with pytest.raises(ValueError):
         streams.start_stream_report(spark, ticks, "averageTicks", f"{scratch}/t", f"{scratch}/c")
     report = jobs.stream_report(spark, sf001, "gainLossAverage")
@@ -268,7 +268,7 @@ def test_three_queries_restart_independently(spark, scratch, sf001):
 
 def test_state_partitions_apply_to_the_query_only(spark, scratch, sf001):
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    results = streams.volume_updates(project_volume(read_tick_stream(spark, sf001, "ticks.parquet")))
+    results = streams.volume_updates(project_volume(read_tick_stream(spark, sf001, "ticks")))
     query = streams.start_updates(spark, results, f"{scratch}/log", f"{scratch}/checkpoint", partitions=3)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     batches = spark.read.parquet(f"{scratch}/log").where("batch_id = 0")

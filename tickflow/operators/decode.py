@@ -10,7 +10,8 @@ Rejection reasons, in the order they are tested:
 
 ``null_value``          the message value is null
 ``empty_value``         the value is empty or only white space
-``bad_json``            the value is not parseable JSON (truncated, plain text)
+``bad_json``            the value is not one JSON value (truncated, plain text, or
+                        with more text after it)
 ``not_object``          valid JSON, but not one object (an array, a number, ...)
 ``missing_timestamp``   ``timestamp`` is absent or null
 ``missing_price_data``  ``priceData`` is absent, null or not an object
@@ -96,6 +97,20 @@ def _blank(text: Column) -> Column:
     return text.rlike(r"^\s*$")
 
 
+# An object with at most one object inside and no other braces, as nearly all messages are.
+_PLAIN_OBJECT = r"^\s*\{[^{}]*(?:\{[^{}]*\}[^{}]*)?\}\s*\z"
+
+
+def _one_value(text: Column) -> Column:
+    """Whether ``text`` is one JSON value with nothing after it.
+
+    Spark's JSON readers stop after the first value, so ``{...}{...}`` would pass
+    as one object. As the first of two elements, a text with more in it breaks the array.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _JSON_OPTIONS)
+    return text.rlike(_PLAIN_OBJECT) | F.coalesce(F.size(elements) == 2, F.lit(False))
+
+
 def _object_reason(text: Column, parsed: Column) -> Column:
     """Reason a JSON text is not a valid tick object, null when it is valid."""
     price = parsed.getField("priceData")
@@ -115,6 +130,7 @@ def _object_reason(text: Column, parsed: Column) -> Column:
     return (
         F.when(text.isNull(), F.lit("null_value"))
         .when(parsed.isNull(), F.when(_blank(text), F.lit("empty_value")).otherwise(F.lit("bad_json")))
+        .when(~_one_value(text), F.lit("bad_json"))
         .when(parsed.getField(_CORRUPT).isNotNull(), unreadable)
         .when(parsed.getField("timestamp").isNull(), F.lit("missing_timestamp"))
         .when(price.isNull(), F.lit("missing_price_data"))
@@ -225,6 +241,7 @@ def classify_array_messages(messages: DataFrame) -> DataFrame:
     message_reason = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(variant.isNull(), F.when(_blank(value), F.lit("empty_value")).otherwise(F.lit("bad_json")))
+        .when(~_one_value(value), F.lit("bad_json"))
         .when(elements.isNull(), F.lit("not_array"))
     )
     # posexplode_outer gives a valid array one row per element; an invalid

@@ -32,10 +32,10 @@ def write_report_lines(lines: DataFrame, path: str) -> None:
     """Write lines partitioned by window_date; a re-run replaces the dates it writes.
 
     Rows are clustered by date before the write, so each task writes few
-    partition folders and each date gets few files.
+    partition folders. A date with many rows is divided among several tasks.
     """
     (
-        lines.repartition("window_date")
+        lines.hint("rebalance", "window_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("window_date")

@@ -58,14 +58,14 @@ MESSAGE_TEXT_SCHEMA = T.StructType(
 
 def _topic(spark: SparkSession, folder: str, table: str = "tick_messages") -> DataFrame:
     """The topic's landed records as a stream, spread over the cores if its file is under-split."""
-    stream = read_landed_message_stream(spark, folder, f"{table}.parquet")
+    stream = read_landed_message_stream(spark, folder, table)
     return spread_stream(stream, read_table(spark, folder, table, MESSAGE_SCHEMA))
 
 
 def read_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the tick topic with key and value as text, read as a stream from the start."""
     run_folder = new_run_folder(spark, "read_message_stream")
-    records = read_landed_message_stream(spark, folder, "tick_messages.parquet")
+    records = read_landed_message_stream(spark, folder, "tick_messages")
     writer = message_text(records).writeStream.format("parquet").option(
         "checkpointLocation", f"{run_folder}/checkpoint"
     )
@@ -100,7 +100,7 @@ def landed_ticks_to_flat(spark: SparkSession, folder: str) -> DataFrame:
     """Landed nested tick files flattened into a flat tick table, rejects set aside."""
     run_folder = new_run_folder(spark, "landed_ticks_to_flat")
     ticks = f"{run_folder}/ticks"
-    landed = read_landed_tick_stream(spark, folder, "landed_ticks.parquet")
+    landed = read_landed_tick_stream(spark, folder, "landed_ticks")
     start_landed_ingest(spark, landed, ticks, f"{run_folder}/rejects", f"{run_folder}/checkpoint")
     return read_batches(spark, ticks, LANDED_TICK_SCHEMA)
 
@@ -108,7 +108,7 @@ def landed_ticks_to_flat(spark: SparkSession, folder: str) -> DataFrame:
 def landed_sma_report(spark: SparkSession, folder: str) -> DataFrame:
     """Moving average with report lines over landed tick files read as a stream."""
     run_folder = new_run_folder(spark, "landed_sma_report")
-    landed = read_landed_tick_stream(spark, folder, "landed_ticks.parquet")
+    landed = read_landed_tick_stream(spark, folder, "landed_ticks")
     start_landed_ingest(spark, landed, None, f"{run_folder}/rejects", f"{run_folder}/checkpoint-rejects")
     ticks, _ = landed_rejects_and_ticks(landed)
     results = streams.analysis_results(ticks, SMA)
@@ -227,7 +227,7 @@ def checkpointed_updates(spark: SparkSession, folder: str, watermark: str | None
     older than the watermark is dropped and later ticks for them are ignored.
     """
     run_folder = new_run_folder(spark, "checkpointed_updates")
-    ticks = project_volume(read_tick_stream(spark, folder, "ticks.parquet"))
+    ticks = project_volume(read_tick_stream(spark, folder, "ticks"))
     if watermark is not None:
         ticks = streams.watermarked(ticks, delay=watermark)
     results = streams.volume_updates(ticks)
@@ -303,7 +303,7 @@ def stream_report(spark: SparkSession, folder: str, analysis: str = "simpleMovin
     """
     chosen = resolve_analysis(analysis)
     run_folder = new_run_folder(spark, "stream_report")
-    ticks = read_tick_stream(spark, folder, "ticks.parquet")
+    ticks = read_tick_stream(spark, folder, "ticks")
     table = f"{run_folder}/closed"
     streams.start_stream_report(
         spark, ticks, chosen.name, table, f"{run_folder}/checkpoint", partitions=cluster_cores(spark)
@@ -314,7 +314,7 @@ def stream_report(spark: SparkSession, folder: str, analysis: str = "simpleMovin
 def watermarked_volume_append(spark: SparkSession, folder: str) -> DataFrame:
     """2-minute event-time volume in append mode with a 1-minute watermark: closed windows only."""
     run_folder = new_run_folder(spark, "watermarked_volume_append")
-    ticks = streams.watermarked(project_volume(read_tick_stream(spark, folder, "ticks.parquet")))
+    ticks = streams.watermarked(project_volume(read_tick_stream(spark, folder, "ticks")))
     results = streams.volume_updates(ticks)
     table = f"{run_folder}/closed"
     streams.start_closed_windows(spark, results, table, f"{run_folder}/checkpoint", partitions=cluster_cores(spark))

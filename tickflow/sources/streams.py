@@ -1,7 +1,7 @@
 """Streaming sources: Kafka topics and folders of landed files.
 
 Every stream is read with a declared schema. A folder source picks up new
-files as they land; ``file_glob`` narrows it to matching file names and
+files as they land; ``table`` narrows it to one table of the folder and
 ``max_files_per_trigger`` bounds each micro-batch.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickflow.schema import MESSAGE_SCHEMA, NESTED_TICK_SCHEMA, TICK_SCHEMA
+from tickflow.sources.tables import table_path
 
 
 def kafka_options(
@@ -53,28 +54,34 @@ def read_folder_stream(
     spark: SparkSession,
     folder: str,
     schema: StructType,
-    file_glob: str | None = None,
+    table: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A folder of Parquet files as a stream with a declared schema."""
+    """A folder of Parquet files, or one table of it, as a stream with a declared schema.
+
+    A table is a Parquet file or a folder of part files named ``<table>.parquet``;
+    one that does not exist is an error rather than an empty stream.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if table is not None:
+        spark.read.schema(schema).parquet(table_path(folder, table))
+        # A stream takes no single file, but a pattern that matches one.
+        folder = table_path(folder, f"{{{table}}}")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
-def read_landed_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None, **options) -> DataFrame:
+def read_landed_message_stream(spark: SparkSession, folder: str, table: str | None = None, **options) -> DataFrame:
     """Kafka records landed as Parquet files, read as a stream of the same shape."""
-    return read_folder_stream(spark, folder, MESSAGE_SCHEMA, file_glob, **options)
+    return read_folder_stream(spark, folder, MESSAGE_SCHEMA, table, **options)
 
 
-def read_landed_tick_stream(spark: SparkSession, folder: str, file_glob: str | None = None, **options) -> DataFrame:
+def read_landed_tick_stream(spark: SparkSession, folder: str, table: str | None = None, **options) -> DataFrame:
     """Nested tick records landed as Parquet files, as a stream."""
-    return read_folder_stream(spark, folder, NESTED_TICK_SCHEMA, file_glob, **options)
+    return read_folder_stream(spark, folder, NESTED_TICK_SCHEMA, table, **options)
 
 
-def read_tick_stream(spark: SparkSession, folder: str, file_glob: str | None = None, **options) -> DataFrame:
+def read_tick_stream(spark: SparkSession, folder: str, table: str | None = None, **options) -> DataFrame:
     """Flat tick files as a stream."""
-    return read_folder_stream(spark, folder, TICK_SCHEMA, file_glob, **options)
+    return read_folder_stream(spark, folder, TICK_SCHEMA, table, **options)

@@ -14,7 +14,11 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str, schema: StructType | None = None) -> DataFrame:
-    """A table of the folder, read with ``schema`` when one is given."""
+    """A table of the folder, read with ``schema`` when one is given.
+
+    Tick times are UTC, so the session is set to show and read them as such.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(folder, table))
 
