@@ -12,10 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import byte_pairs, decontamination, fingerprints, near_duplicates, personal_data, quality, secret_scan, token_counts
+from tickflow.session import checkpoint_root
+from tickflow.llm import byte_pairs, decontamination, fingerprints, near_duplicates, personal_data, quality, repeated_text, secret_scan, token_counts
 
 
 def _table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    checkpoint_root(spark)  # the operators need one
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
@@ -120,3 +122,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents of whose three-word shingles at least 85% are the same: ``doc_id, n_shingles, component_id, kept``."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=3, similarity=0.85)
+
+
+def document_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 bytes or more that an earlier one has: counts, and a digest of the rest."""
+    removed = repeated_text.remove_repeats(_table(spark, folder, "documents"), 50)
+    return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
