@@ -94,43 +94,52 @@ def train_markov_models(samples: DataFrame) -> np.ndarray:
     return (random - ordinary).ravel()
 
 
-def find_secrets(documents: DataFrame, models: np.ndarray, least_ratio: float = 10.0) -> DataFrame:
-    """``doc_id`` and ``spans`` of secrets for every document.
-
-    A span has its ``kind``, ``start`` and exclusive ``end`` in code points and
-    the secret ``value``; spans come by start, then in the order of ``KINDS``. Kind
-    ``random`` are strings outside all certain spans whose log-likelihood ratio under
-    ``models`` (see ``train_markov_models``) is at least ``least_ratio``. Null and
-    empty texts have no spans, and repeated rows give repeated results. One scan, no shuffle.
-    """
+def _with_spans(texts: DataFrame, models: np.ndarray, least_ratio: float) -> DataFrame:
+    """``texts`` with the spans of their column ``text``."""
 
     def ratio(value: Column) -> Column:
         return F.aggregate(_transitions(value), F.lit(0.0), lambda total, pair: total + F.get(F.lit(models), pair))
 
     base = F.concat(_spans(_ASSIGN, "assign", 2, 8), _spans(_ACCESS, "access"), _spans(_HEX, "hex"))
-    found = whole_texts(documents).select("doc_id", base.alias("base"), _spans(_MIXED, "random").alias("mixed"))
+    found = texts.select("*", base.alias("base"), _spans(_MIXED, "random").alias("mixed"))
     random = F.filter(
         "mixed",
         lambda span: ~F.exists("base", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
         & (ratio(span["value"]) >= least_ratio),
     )
-    return found.select("doc_id", F.array_sort(F.concat("base", random)).alias("spans"))
+    return found.withColumn("spans", F.array_sort(F.concat("base", random))).drop("base", "mixed")
+
+
+def find_secrets(documents: DataFrame, models: np.ndarray, least_ratio: float = 10.0) -> DataFrame:
+    """``doc_id`` and ``spans`` of secrets for every document.
+
+    A span has its ``kind``, ``start`` and exclusive ``end`` in code points and
+    the secret ``value``; spans come by start, then in the order of ``KINDS``. Kind
+    ``random`` are strings outside all certain spans whose log-likelihood ratio under
+    ``models`` (see ``train_markov_models``) is at least ``least_ratio``. Null and
+    empty texts have no spans, and repeated rows give repeated results. One scan, no shuffle.
+    """
+    return _with_spans(whole_texts(documents), models, least_ratio).select("doc_id", "spans")
 
 
-def mask_secrets(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """``text`` with every span (in order of start) replaced by ``mask``; overlapping spans share one."""
+def mask_secrets(documents: DataFrame, models: np.ndarray, mask: str = "[secret]", least_ratio: float = 10.0) -> DataFrame:
+    """``documents`` with every secret in ``text`` replaced by ``mask``, and all other columns as they are.
+
+    Overlapping spans share one mask. A null text stays null.
+    """
+    rows = documents.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    found = _with_spans(rows, models, least_ratio)
 
     def add(done: Column, span: Column) -> Column:
         start = F.greatest(done["at"], span["start"])
-        gap = F.substring(text, done["at"] + 1, start - done["at"])
+        gap = F.substring("text", done["at"] + 1, start - done["at"])
         apart = (span["start"] >= done["at"]) | (done["at"] == 0)
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.concat(done["out"], gap, F.when(apart, mask).otherwise("")).alias("out"),
-        )
+        out = F.concat(done["out"], gap, F.when(apart, mask).otherwise(""))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
 
     def finish(done: Column) -> Column:
-        return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+        return F.concat(done["out"], F.substring("text", done["at"] + 1, F.length("text")))
 
-    masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add, finish)
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add, finish)
+    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("row.text")).alias("text")
+    return found.select(*(text if name == "text" else F.col("row")[name].alias(name) for name in documents.columns))
