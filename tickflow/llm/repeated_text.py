@@ -79,7 +79,7 @@ def equal_windows(texts: list[bytes], length: int) -> np.ndarray:
     for at in range(known):
         rank = rank * 257 + padded[at : at + n]
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         ordered = rank[order]
         steps = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
         rank = np.empty(n, np.int64)
@@ -111,7 +111,7 @@ def equal_windows(texts: list[bytes], length: int) -> np.ndarray:
 
 def _by_bucket(home: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The places of every number in ``home``."""
-    order = np.argsort(home, kind="stable")
+    order = np.argsort(home)
     found, starts = np.unique(home[order], return_index=True)
     yield from zip(found.tolist(), np.split(order, starts[1:]))
 
@@ -172,9 +172,17 @@ def _repeats(rows: pa.Table, length: int) -> pa.Table:
         earliest = np.full(number.max() + 2, np.iinfo(np.int64).max)
         np.minimum.at(earliest, number, np.repeat(least, sizes))
         by_window = earliest[number]
-        for start, size, places in zip((np.cumsum(sizes) - sizes).tolist(), sizes.tolist(), own.values()):
+        starts = np.cumsum(sizes) - sizes
+        bounds = np.stack([starts, starts + sizes - length], axis=1).ravel()
+        low, high = np.minimum.reduceat(by_window, bounds)[::2].tolist(), np.maximum.reduceat(by_window, bounds)[::2].tolist()
+        for start, size, least_id, most_id, places in zip(starts.tolist(), sizes.tolist(), low, high, own.values()):
             windows = by_window[start : start + size - length]
             for at in places:
+                if doc_id[at] <= least_id:
+                    continue
+                if doc_id[at] > most_id:
+                    found.append((int(doc_id[at]), int(first[at]), int(first[at]) + size - 1))
+                    continue
                 hit = np.flatnonzero(np.diff(windows < doc_id[at], prepend=False, append=False)).tolist()
                 found += [(int(doc_id[at]), int(first[at]) + a, int(first[at]) + b - 1 + length) for a, b in zip(hit[::2], hit[1::2])]
     columns = zip(*found) if found else [[]] * 3
