@@ -8,51 +8,37 @@ similarity of their weights. Everything here is made of Spark's built-in functio
 
 from __future__ import annotations
 
-import numpy as np
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.texts import whole_texts
 
-#: Samples in a fingerprint. The likeness of two fingerprints is a multiple of 1/64, with an error of 0.06 at most.
-SLOTS = 64
-
-#: Entries of the quantile tables, and how many of the lowest quantiles are divided further.
-_STEPS, _TAIL = 1024, 16
-
-
-def _gamma_quantiles(chances: np.ndarray) -> np.ndarray:
-    """Quantiles of the gamma distribution with shape 2 and scale 1."""
-    values = np.concatenate([np.linspace(0, 0.2, 1 << 16), np.linspace(0.2, 40, 1 << 18)[1:]])
-    return np.interp(chances, 1 - (1 + values) * np.exp(-values), values)
+#: Samples in a fingerprint. The likeness of two fingerprints has a standard error of 0.07 at most.
+SLOTS = 48
 
 
-def _gamma_tables() -> tuple[Column, Column, Column]:
-    """Gamma samples by a random table index, and the logarithms of others with a finer table for the lowest."""
-    even = (np.arange(_STEPS) + 0.5) / _STEPS
-    tables = _gamma_quantiles(even), np.log(_gamma_quantiles(even)), np.log(_gamma_quantiles(even * _TAIL / _STEPS))
-    return tuple(F.lit(table.round(4)) for table in tables)
-
-
-def _sample(term: Column, log_weight: Column, slot: int, tables: tuple[Column, Column, Column]) -> Column:
+def _sample(term: Column, log_weight: Column, slot: int) -> Column:
     """One number for a weighted term: the least of all terms of a text is its sample for ``slot``.
 
-    The high half orders terms by the logarithm of their sampling key. The low
-    half names the term and the step its weight lies on.
+    Two gamma-distributed numbers (shape 2) and a uniform one follow from hashes of the term
+    and slot, each gamma number as the logarithm of a product of two uniform ones. The
+    high half orders terms by the logarithm of their sampling key. The low half names
+    the term and the step its weight lies on.
     """
-    gamma, log_gamma, log_tail = tables
-    random = F.xxhash64(term, F.lit(slot))
+    one, two = F.xxhash64(term, F.lit(2 * slot)), F.xxhash64(term, F.lit(2 * slot + 1))
+
+    def uniform(random: Column, start: int) -> Column:
+        return F.shiftrightunsigned(random, start).bitwiseAND((1 << 24) - 1) + F.lit(0.5)
 
-    def bits(start: int, mask: int) -> Column:
-        return F.shiftrightunsigned(random, start).bitwiseAND(mask).cast("int")
+    def gamma(random: Column) -> Column:
+        return F.lit(48 * math.log(2)) - F.ln(uniform(random, 0) * uniform(random, 24))
 
-    r, at = F.get(gamma, bits(0, _STEPS - 1)), bits(10, _STEPS - 1)
-    fine = F.get(log_tail, at * (_STEPS // _TAIL) + bits(20, _STEPS // _TAIL - 1))
-    log_c = F.when(at < _TAIL, fine).otherwise(F.get(log_gamma, at))
-    beta = F.shiftrightunsigned(random, 32) / F.lit(2.0**32)
+    r, beta = gamma(one), F.shiftrightunsigned(one, 48) / F.lit(2.0**16)
     step = F.floor(log_weight / r + beta)
-    key = log_c - r * (step - beta + 1)
-    name = F.xxhash64(random, step).bitwiseAND((1 << 32) - 1)
+    key = F.ln(gamma(two)) - r * (step - beta + 1)
+    name = F.xxhash64(one, step).bitwiseAND((1 << 32) - 1)
     return F.shiftleft(((key + 64) * F.lit(2.0**24)).cast("long"), 32).bitwiseOR(name)
 
 
@@ -67,7 +53,6 @@ def fingerprints(texts: DataFrame, columns: list[str]) -> DataFrame:
     differ only in case, punctuation and the order of their words have equal
     fingerprints. A term that occurs in several of the columns is drawn for all of them together.
     """
-    tables = _gamma_tables()
     sides = F.array(*(F.struct(F.lit(at).alias("side"), _words(F.col(name)).alias("words")) for at, name in enumerate(columns)))
     words = texts.select("doc_id", F.inline(sides)).select("doc_id", "side", F.explode("words").alias("word"))
     terms = (
@@ -78,7 +63,7 @@ def fingerprints(texts: DataFrame, columns: list[str]) -> DataFrame:
         .select("doc_id", "term", *(F.when(F.col(f"n{at}") > 0, F.log(f"n{at}")).alias(f"w{at}") for at in range(len(columns))))
     )
     samples = {
-        f"s{at}_{slot}": F.min(_sample(F.col("term"), F.col(f"w{at}"), slot, tables))
+        f"s{at}_{slot}": F.min(_sample(F.col("term"), F.col(f"w{at}"), slot))
         for at in range(len(columns))
         for slot in range(SLOTS)
     }
