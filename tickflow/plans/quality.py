@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.timestamps import parse_event_time
-from tickflow.operators.decode import REJECT_REASONS
+from tickflow.operators.decode import REJECT_REASONS, classify_objects
 
 # Outcomes of decoding one message: two valid ones, then the reject reasons.
 OUTCOMES = ("ok", "ok_null_event_time") + REJECT_REASONS
@@ -66,3 +66,36 @@ def late_tick_counts(ticks: DataFrame, watermark_seconds: int = DEFAULT_WATERMAR
             F.min("lag").alias("min_lag_seconds"),
         )
     )
+
+
+def repeated_message_counts(messages: DataFrame) -> DataFrame:
+    """Per Kafka partition: messages that producers stored again, and the volume they add to totals.
+
+    A message is repeated if an earlier one, in any partition, has the same bytes.
+    Earlier means the smaller timestamp, then partition, then offset. Null values are
+    never repeated. Copies combine by partition and digest before they are compared,
+    so a very common message costs one row per partition.
+    """
+    rows = messages.select(
+        "partition",
+        F.struct("timestamp", "partition", "offset").alias("place"),
+        F.sha2("value", 256).alias("digest"),
+        F.col("value").cast("string").alias("value"),
+    )
+    copies = (
+        classify_objects(rows)
+        .withColumn("valid", F.col("reason").isNull())
+        .withColumn("volume", F.when(F.col("valid"), F.abs("price_data.volume")).otherwise(0.0))
+        .groupBy("partition", "digest", "valid", "volume")
+        .agg(F.count("*").alias("n"), F.min("place").alias("first"))
+        .withColumn("first_of_all", F.min("first").over(Window.partitionBy("digest")))
+    )
+    again = F.col("n") - (F.col("first") == F.col("first_of_all")).cast("long")
+    repeated = copies.withColumn("again", F.when(F.col("digest").isNull(), 0).otherwise(again))
+    return repeated.groupBy("partition").agg(
+        F.sum("n").alias("messages"),
+        F.sum("again").alias("repeated_messages"),
+        F.sum(F.when(F.col("valid"), F.col("again")).otherwise(0)).alias("repeated_ticks"),
+        F.sum(F.col("volume") * F.col("n")).alias("total_volume"),
+        F.sum(F.col("volume") * F.col("again")).alias("repeated_volume"),
+    )

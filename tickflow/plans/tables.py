@@ -148,3 +148,8 @@ def landed_flat_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return ticks
 
 
+
+
+def repeated_message_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tick messages stored again, per partition, and the volume they add."""
+    return quality.repeated_message_counts(spread(read_messages(spark, folder)))
