@@ -2,7 +2,8 @@
 
 A document is the set of its shingles, runs of a few words. The smallest hashes
 of that set, by one hash function, are its sketch. Documents whose sketches share
-several neighbouring values are candidates; their whole sets decide.
+several neighbouring values are candidates. The sketch of their union estimates their
+similarity and drops the unlikely ones; whole sets decide on the rest.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.texts import by_size, texts_of, whole_texts
@@ -20,9 +21,12 @@ from tickflow.llm.texts import by_size, texts_of, whole_texts
 #: Hash values in a sketch, and how many neighbouring ones two documents must share to be compared. Of pairs
 #: with a similarity of 0.85, fewer than one in a million shares none; with 0.8, about one in 30,000.
 SKETCH, RUN = 48, 3
-#: Candidates that share a run are all compared with each other up to this number, and beyond it in
-#: random groups of ``GROUP``, different ones for each of the runs that near copies share.
-ALL_PAIRS, GROUP = 32, 8
+#: Documents that share a run are paired with each other up to this number. Larger crowds are compared in blocks.
+ALL_PAIRS = 32
+#: The most documents and shingles in a block, so that two blocks fit into a task.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 1 << 20
+#: Estimates may be this many standard deviations below the similarity asked for.
+SLACK = 6
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -69,7 +73,7 @@ def _sets_of(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[in
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """The size of each set, a digest of it, and the hashes of the runs of its sketch."""
+    """The size of each set, a digest of it, its sketch, and the hashes of the runs in the sketch."""
     weights = np.cumprod(np.full(RUN, _BASE, np.uint64))
     for part in by_size(_sets_of(batches, words), lambda _: 1, 2000):
         runs = []
@@ -83,6 +87,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
                 "doc_id": pa.array([doc_id for doc_id, _ in part], pa.int64()),
                 "n_shingles": pa.array([len(values) for _, values in part], pa.int64()),
                 "digest": pa.array([hashlib.sha256(values.tobytes()).digest()[:16] for _, values in part], pa.binary()),
+                "low": pa.array([(values[:SKETCH] >> np.uint64(1)).view(np.int64) for _, values in part], pa.list_(pa.int64())),
                 "runs": pa.array(runs, pa.list_(pa.int64())),
             }
         )
@@ -99,6 +104,40 @@ def _confirm(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _shared(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``one`` has in common with each set of ``other``."""
+    sets = one + other
+    owner = np.repeat(np.arange(len(sets)), [len(values) for values in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    used = count > 1
+    column, owner = (np.cumsum(used) - 1)[column[used[column]]], owner[used[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    total = np.zeros((len(one), len(other)), np.float32)
+    for first in range(0, int(used.sum()), 2048):
+        part = slice(*np.searchsorted(column, [first, first + 2048]))
+        present = np.zeros((len(sets), 2048), np.float32)
+        present[owner[part], column[part] - first] = 1
+        total += present[: len(one)] @ present[len(one) :].T
+    return total
+
+
+def _block_links(table: pa.Table, similarity: float) -> pa.Table:
+    """Links between two blocks, one for each two components that any link connects."""
+    ids, component, block = (table.column(name).to_numpy() for name in ("doc_id", "component", "block"))
+    sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in table.column("shingles")]
+    sizes = np.array([len(values) for values in sets])
+    one = np.flatnonzero(block == block.min())
+    other = np.flatnonzero(block == block.max())
+    shared = _shared([sets[at] for at in one], [sets[at] for at in other])
+    union = sizes[one][:, None] + sizes[other] - shared
+    near = (shared >= similarity * union - 1e-9) & (component[one][:, None] != component[other])
+    a, b = np.nonzero(near)
+    a, b = one[a], other[b]
+    _, kept = np.unique(np.stack([component[a], component[b]]), axis=1, return_index=True)
+    return pa.table({"a": pa.array(ids[a[kept]], pa.int64()), "b": pa.array(ids[b[kept]], pa.int64())})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) for every node of ``edges`` (columns ``a`` and ``b``).
 
@@ -125,20 +164,71 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return every.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs of documents that share runs, with the number of runs they shared where they met."""
-    runs = sketches.select("doc_id", "n_shingles", F.explode(F.array_distinct("runs")).alias("run"))
-    sizes = runs.groupBy("run").agg(F.count("*").alias("size")).filter("size > 1")
-    groups = F.when(F.col("size") <= ALL_PAIRS, 1).otherwise(F.ceil(F.col("size") / GROUP))
+def _candidates(runs: DataFrame) -> DataFrame:
+    """Distinct pairs of documents that share runs, with the number of runs where they met.
+
+    Members of a crowd, a run with over ``ALL_PAIRS`` documents, meet one random partner there:
+    ``whole`` tells pairs that met where all do.
+    """
     met = (
-        runs.join(sizes, "run")
-        .groupBy("run", F.pmod(F.xxhash64("doc_id", "run"), groups).alias("part"))
-        .agg(F.array_sort(F.collect_list(F.struct("doc_id", "n_shingles"))).alias("members"))
+        runs.withColumn("crowded", F.col("size") > ALL_PAIRS)
+        .groupBy("run", "crowded", F.when(F.col("crowded"), F.pmod(F.xxhash64("doc_id", "run"), F.ceil(F.col("size") / 2))).alias("part"))
+        .agg(F.array_sort(F.collect_list("doc_id")).alias("members"))
         .filter(F.size("members") > 1)
-        .select("members", F.posexplode("members").alias("at", "a"))
-        .select("a", F.explode(F.slice("members", F.col("at") + 2, F.size("members"))).alias("b"))
+        .select("members", "crowded", F.posexplode("members").alias("at", "a"))
+        .select("a", "crowded", F.explode(F.slice("members", F.col("at") + 2, F.size("members"))).alias("b"))
+    )
+    return met.groupBy("a", "b").agg(F.count("*").alias("n_runs"), F.bool_or(~F.col("crowded")).alias("whole"))
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose similarity, estimated from the sketch of their union, may be high enough."""
+    one, other = (sketches.select(F.col("doc_id").alias(side), F.col("low").alias(f"low_{side}")) for side in "ab")
+    lowest = F.slice(F.array_sort(F.array_union("low_a", "low_b")), 1, SKETCH)
+    shared = F.size(F.array_intersect(lowest, F.array_intersect("low_a", "low_b")))
+    seen = F.size(lowest)
+    least = similarity * seen - SLACK * F.sqrt(similarity * (1 - similarity) * seen)
+    return pairs.join(one, "a").join(other, "b").filter(shared >= least).filter("a != b").select(pairs.columns)
+
+
+def _crowd_links(crowds: DataFrame, components: DataFrame, whole: DataFrame, similarity: float) -> DataFrame:
+    """Links between different components among all documents of each crowd.
+
+    Most documents of a crowd are usually of one component and need no comparison with each other.
+    Blocks of the others meet every block, each two blocks in one task.
+    """
+    members = crowds.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = members.groupBy("run", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+
+    def blocks(n: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK_TEXTS, shingles / BLOCK_SHINGLES))
+
+    largest = F.max(F.struct("n", "component", "shingles"))
+    split = (
+        sizes.groupBy("run")
+        .agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
+        .filter("n > main.n")
+        .select(
+            "run",
+            F.col("main.component").alias("main"),
+            blocks(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("others"),
+            blocks(F.col("main.n"), F.col("main.shingles")).alias("mains"),
+        )
+    )
+    is_main = F.col("component") == F.col("main")
+    spot = F.xxhash64("doc_id", "run")
+    placed = (
+        members.join(split, "run")
+        .withColumn("block", F.when(is_main, F.col("others") + F.pmod(spot, "mains")).otherwise(F.pmod(spot, "others")))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("others") + F.when(is_main, 0).otherwise(F.col("mains")) - 1)))
+        .select("run", "doc_id", "component", "block", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high"))
+    )
+    return (
+        placed.join(whole, "doc_id")
+        .groupBy("run", "low", "high")
+        .applyInArrow(lambda table: _block_links(table, similarity), "a long, b long")
+        .distinct()
     )
-    return met.groupBy("a", "b").agg(F.count("*").alias("n_runs"))
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -152,19 +242,21 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
 
     Equal sets are one candidate, however many copies there are. Similar ones meet at the runs
     that their sketches share. The likeliest partners of each document are confirmed first; what
-    they connect needs no further comparison, and the rest is confirmed after that.
+    they connect needs no further comparison. After that come the other pairs, and crowds in blocks.
     """
     texts = whole_texts(documents)
     sketched = texts.mapInArrow(
-        lambda batches: _sketches(batches, words), "doc_id long, n_shingles long, digest binary, runs array<long>"
+        lambda batches: _sketches(batches, words), "doc_id long, n_shingles long, digest binary, low array<long>, runs array<long>"
     ).checkpoint()
     filled = sketched.filter("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     first = filled.join(classes, "digest").filter("doc_id = first_id").dropDuplicates(["digest"])
-    near = F.least("a.n_shingles", "b.n_shingles") >= similarity * F.greatest("a.n_shingles", "b.n_shingles") - 1e-9
-    pairs = _candidates(first).filter(near).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), "n_runs").filter("a != b").checkpoint()
+    every = first.select("doc_id", "n_shingles", F.explode(F.array_distinct("runs")).alias("run"))
+    runs = every.join(every.groupBy("run").agg(F.count("*").alias("size")).filter("size > 1"), "run").checkpoint()
+    crowds = runs.filter(F.col("size") > ALL_PAIRS).select("run", "doc_id", "n_shingles")
+    pairs = _likely(_candidates(runs), first, similarity).checkpoint()
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowds.select("doc_id")).distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in by_size(_sets_of(batches, words), lambda _: 1, 2000):
@@ -184,8 +276,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     found = connected_components(links).checkpoint()
     a, b = (found.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}")) for side in "ab")
     apart = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
-    rest = confirmed(pairs.join(a, "a", "left").join(b, "b", "left").filter(apart))
-    links = links.unionByName(rest)
+    rest = confirmed(pairs.filter("whole").join(a, "a", "left").join(b, "b", "left").filter(apart))
+    crowded = _crowd_links(crowds, found.withColumnRenamed("id", "doc_id"), whole, similarity).checkpoint()
+    links = links.unionByName(rest).unionByName(crowded)
     copies = filled.join(classes, "digest").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     component = connected_components(links.unionByName(copies)).withColumnRenamed("id", "doc_id")
     return sketched.join(component, "doc_id", "left").select(
