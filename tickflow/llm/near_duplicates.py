@@ -73,22 +73,14 @@ def _sets_of(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[in
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """The size of each set, a digest of it, its sketch, and the hashes of the runs in the sketch."""
-    weights = np.cumprod(np.full(RUN, _BASE, np.uint64))
+    """The size of each set, a digest of it, and its sketch."""
     for part in by_size(_sets_of(batches, words), lambda _: 1, 2000):
-        runs = []
-        for _, values in part:
-            low = values[:SKETCH]
-            count = max(len(low) - RUN + 1, min(len(low), 1))
-            keys = sum((low[at : at + count] * weights[at] for at in range(min(RUN, len(low)))), np.zeros(count, np.uint64))
-            runs.append(_mixed(keys).view(np.int64))
         yield pa.RecordBatch.from_pydict(
             {
                 "doc_id": pa.array([doc_id for doc_id, _ in part], pa.int64()),
                 "n_shingles": pa.array([len(values) for _, values in part], pa.int64()),
                 "digest": pa.array([hashlib.sha256(values.tobytes()).digest()[:16] for _, values in part], pa.binary()),
-                "low": pa.array([(values[:SKETCH] >> np.uint64(1)).view(np.int64) for _, values in part], pa.list_(pa.int64())),
-                "runs": pa.array(runs, pa.list_(pa.int64())),
+                "sketch": pa.array([(values[:SKETCH] >> np.uint64(1)).view(np.int64) for _, values in part], pa.list_(pa.int64())),
             }
         )
 
@@ -183,9 +175,9 @@ def _candidates(runs: DataFrame) -> DataFrame:
 
 def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose similarity, estimated from the sketch of their union, may be high enough."""
-    one, other = (sketches.select(F.col("doc_id").alias(side), F.col("low").alias(f"low_{side}")) for side in "ab")
-    lowest = F.slice(F.array_sort(F.array_union("low_a", "low_b")), 1, SKETCH)
-    shared = F.size(F.array_intersect(lowest, F.array_intersect("low_a", "low_b")))
+    one, other = (sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
+    lowest = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
+    shared = F.size(F.array_intersect(lowest, F.array_intersect("sketch_a", "sketch_b")))
     seen = F.size(lowest)
     least = similarity * seen - SLACK * F.sqrt(similarity * (1 - similarity) * seen)
     return pairs.join(one, "a").join(other, "b").filter(shared >= least).filter("a != b").select(pairs.columns)
@@ -246,12 +238,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     """
     texts = whole_texts(documents)
     sketched = texts.mapInArrow(
-        lambda batches: _sketches(batches, words), "doc_id long, n_shingles long, digest binary, low array<long>, runs array<long>"
+        lambda batches: _sketches(batches, words), "doc_id long, n_shingles long, digest binary, sketch array<long>"
     ).checkpoint()
     filled = sketched.filter("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     first = filled.join(classes, "digest").filter("doc_id = first_id").dropDuplicates(["digest"])
-    every = first.select("doc_id", "n_shingles", F.explode(F.array_distinct("runs")).alias("run"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("sketch") - RUN + 1, F.lit(1)))
+    neighbours = F.transform(starts, lambda at: F.xxhash64(F.slice("sketch", at, RUN)))
+    every = first.select("doc_id", "n_shingles", F.explode(neighbours).alias("run"))
     runs = every.join(every.groupBy("run").agg(F.count("*").alias("size")).filter("size > 1"), "run").checkpoint()
     crowds = runs.filter(F.col("size") > ALL_PAIRS).select("run", "doc_id", "n_shingles")
     pairs = _likely(_candidates(runs), first, similarity).checkpoint()
