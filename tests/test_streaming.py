@@ -108,6 +108,8 @@ def test_batch_retry_is_idempotent(spark, scratch):
     table(rows, 0)
     assert table.read(spark).count() == 2
     revised = spark.createDataFrame([(t(9, 0), t(9, 2), None, 7.0), (t(10, 0), t(10, 2), "B", 2.0)], rows.schema)
+    table(revised.filter("symbol is null"), 1)  # an attempt that wrote one hour of two
+    assert table.read(spark).count() == 2
     table(revised, 1)
     table(revised, 1)
     got = {(r["symbol"], r["window_start"]): r["total_volume"] for r in table.read(spark).collect()}

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.timestamps import parse_event_time
-from tickflow.operators.decode import REJECT_REASONS, classify_objects
+from tickflow.operators.decode import REJECT_REASONS, classify_array_messages, classify_objects
 
 # Outcomes of decoding one message: two valid ones, then the reject reasons.
 OUTCOMES = ("ok", "ok_null_event_time") + REJECT_REASONS
 
+# Outcomes of an array message, and of an element of one.
+ARRAY_OUTCOMES = {
+    "message": ("null_value", "empty_value", "bad_json", "not_array", "empty_array", "ok"),
+    "element": ("null_value", "not_object", "missing_timestamp", "missing_price_data", "bad_number", "ok_null_event_time", "ok"),
+}
+
 # The lag past which a tick is late for the default one-minute watermark.
 DEFAULT_WATERMARK_SECONDS = 60
 
@@ -99,3 +108,60 @@ def repeated_message_counts(messages: DataFrame) -> DataFrame:
         F.sum(F.col("volume") * F.col("n")).alias("total_volume"),
         F.sum(F.col("volume") * F.col("again")).alias("repeated_volume"),
     )
+
+
+def array_outcome_counts(messages: DataFrame) -> DataFrame:
+    """``level, outcome, total`` for array messages and their elements, one row for every outcome (0 when none).
+
+    Empty arrays yield no classified row: they are the messages that no other outcome counts.
+    """
+    rows = message_outcomes(classify_array_messages(messages))
+    at, outcome = F.col("element_index"), F.col("outcome")
+    element = F.when(outcome == "null_element", "null_value").otherwise(outcome)
+    rejects = [o for o in ARRAY_OUTCOMES["message"] if o not in ("empty_array", "ok")]
+    counts = rows.agg(
+        *[F.count_if(at.isNull() & (outcome == o)).alias(f"message_{o}") for o in rejects],
+        F.count_if(at == 0).alias("message_ok"),
+        *[F.count_if(at.isNotNull() & (element == o)).alias(f"element_{o}") for o in ARRAY_OUTCOMES["element"]],
+    ).join(messages.agg(F.count("*").alias("messages")), how="inner")
+    others = sum((F.col(f"message_{o}") for o in [*rejects, "ok"]), F.lit(0))
+    counts = counts.withColumn("message_empty_array", F.col("messages") - others)
+    entries = [
+        F.struct(F.lit(level).alias("level"), F.lit(o).alias("outcome"), F.col(f"{level}_{o}").cast("long").alias("total"))
+        for level, outcomes in ARRAY_OUTCOMES.items()
+        for o in outcomes
+    ]
+    return counts.select(F.inline(F.array(*entries)))
+
+
+def _accents() -> tuple[str, str]:
+    """Accented letters followed by lone accents, and the bare letters, as ``translate`` takes them."""
+    marks, letters, bare = [], [], []
+    for character in map(chr, range(128, sys.maxunicode + 1)):
+        if unicodedata.category(character) == "Mn":
+            marks.append(character)
+        elif unicodedata.decomposition(character)[:1] not in ("", "<"):
+            rest = [c for c in unicodedata.normalize("NFD", character) if unicodedata.category(c) != "Mn"]
+            if len(rest) == 1:
+                letters.append(character)
+                bare.append(rest[0])
+    return "".join(letters + marks), "".join(bare)
+
+
+def symbol_variant_groups(ticks: DataFrame) -> DataFrame:
+    """Symbols that differ only by case, accents or white space around them: ``main_symbol, feed, symbol, tick_count``.
+
+    ``ticks`` has ``feed`` and ``symbol``. ``main_symbol`` is the spelling with the most ticks over
+    all feeds, the first in code point order of several. Instruments with one spelling give no row.
+    """
+    counts = ticks.filter("symbol is not null").groupBy("feed", "symbol").agg(F.count("*").alias("tick_count"))
+    plain = F.translate(F.upper(F.regexp_replace("symbol", r"(?U)^\s+|\s+\z", "")), *_accents())
+    groups = (
+        counts.groupBy("symbol")
+        .agg(F.sum("tick_count").alias("n"))
+        .groupBy(plain.alias("plain"))
+        .agg(F.min(F.struct(-F.col("n"), "symbol"))["symbol"].alias("main_symbol"), F.collect_list("symbol").alias("symbols"))
+        .filter(F.size("symbols") > 1)
+        .select("main_symbol", F.explode("symbols").alias("symbol"))
+    )
+    return groups.join(counts, "symbol").select("main_symbol", "feed", "symbol", "tick_count")

@@ -42,7 +42,7 @@ from tickflow.streaming.replay import deliveries
 from tickflow.streaming.runs import cluster_cores, finish, run
 from tickflow.streaming.sinks import ResultsTable, latest_per_key, read_batches
 
-WINDOW_KEYS = ("window_start", "symbol")
+WINDOW_KEYS = ("window_start", "window_end", "symbol")
 
 MESSAGE_TEXT_SCHEMA = T.StructType(
     [
@@ -56,6 +56,12 @@ MESSAGE_TEXT_SCHEMA = T.StructType(
 )
 
 
+def _latest_report(spark: SparkSession, log: str, schema: T.StructType, analysis: Analysis) -> DataFrame:
+    """The last value per window and symbol of an analysis log, with its report line."""
+    numbers = T.StructType([field for field in schema.fields if field.name != "line"])
+    return analysis.with_line(latest_per_key(spark, log, numbers, WINDOW_KEYS)).select(*schema.fieldNames())
+
+
 def _topic(spark: SparkSession, folder: str, table: str = "tick_messages") -> DataFrame:
     """The topic's landed records as a stream, spread over the cores if its file is under-split."""
     stream = read_landed_message_stream(spark, folder, table)
@@ -114,7 +120,7 @@ def landed_sma_report(spark: SparkSession, folder: str) -> DataFrame:
     results = streams.analysis_results(ticks, SMA)
     log = f"{run_folder}/updates"
     streams.start_updates(spark, results, log, f"{run_folder}/checkpoint", partitions=cluster_cores(spark))
-    return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
+    return _latest_report(spark, log, results.schema, SMA)
 
 
 def _land(spark: SparkSession, messages: DataFrame, run_folder: str, arrays: bool = False) -> str:
@@ -139,7 +145,7 @@ def _message_analysis(
     query = streams.start_updates(spark, results, log, f"{run_folder}/checkpoint", partitions=cluster_cores(spark))
     if time_col == "event_time":
         streams.log.info("%s: %s", job, streams.observed_totals(query))
-    return latest_per_key(spark, log, results.schema, WINDOW_KEYS)
+    return _latest_report(spark, log, results.schema, analysis)
 
 
 def sma_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,7 +288,7 @@ def three_analysis_streams(spark: SparkSession, folder: str, parts: int = 2) ->
             finish(query)
     stacked = None
     for analysis in analyses:
-        latest = latest_per_key(spark, f"{run_folder}/{analysis.name}/updates", schemas[analysis.name], WINDOW_KEYS)
+        latest = _latest_report(spark, f"{run_folder}/{analysis.name}/updates", schemas[analysis.name], analysis)
         rows = latest.select(
             F.lit(analysis.name).alias("analysis"),
             "window_start",

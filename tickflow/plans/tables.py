@@ -7,11 +7,13 @@ declared schemas and returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.operators import analyses, decode, flatten, report, windows
 from tickflow.plans import quality
 from tickflow.sources.tables import read_landed_ticks, read_messages, read_table, read_ticks, spread
 from tickflow.schema import MESSAGE_SCHEMA
+from tickflow.session import new_run_folder
 
 
 def decode_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,8 +22,10 @@ def decode_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every undecodable tick message with the first reason that applies."""
-    return decode.decode_ticks(spread(read_messages(spark, folder))).rejects
+    """Every undecodable tick message with the first reason that applies, from a new quarantine table."""
+    quarantine = f"{new_run_folder(spark, 'reject_bad_messages')}/quarantine"
+    decode.decode_ticks(spread(read_messages(spark, folder))).rejects.write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def strict_decode_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,9 +141,14 @@ def late_tick_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_tick_counts(read_ticks(spark, folder))
 
 
-def analysis_entry_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    """The three classic analyses by name over event time, stacked."""
-    return analyses.run_analyses(read_ticks(spark, folder), analyses.CLASSIC_NAMES)
+def analysis_entry_by_name(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+    """The analyses with the given names over event time, stacked; without a name, all three.
+
+    An unknown name fails before any data is read, and the error lists the valid ones.
+    """
+    for name in names:
+        analyses.resolve_analysis(name)
+    return analyses.run_analyses(read_ticks(spark, folder), names or analyses.CLASSIC_NAMES)
 
 
 def landed_flat_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,8 +157,17 @@ def landed_flat_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return ticks
 
 
-
-
 def repeated_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tick messages stored again, per partition, and the volume they add."""
     return quality.repeated_message_counts(spread(read_messages(spark, folder)))
+
+
+def array_element_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many array messages, and how many of their elements, decode or fail for each reason."""
+    return quality.array_outcome_counts(spread(read_table(spark, folder, "tick_array_messages", MESSAGE_SCHEMA)))
+
+
+def symbol_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Instruments that feeds spell differently, with the ticks of each spelling; ``ticks`` counts as a feed."""
+    own = read_ticks(spark, folder).select(F.lit("ticks").alias("feed"), "symbol")
+    return quality.symbol_variant_groups(own.unionByName(read_table(spark, folder, "feed_ticks").select("feed", "symbol")))

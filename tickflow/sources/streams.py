@@ -2,7 +2,7 @@
 
 Every stream is read with a declared schema. A folder source picks up new
 files as they land; ``table`` narrows it to one table of the folder and
-``max_files_per_trigger`` bounds each micro-batch.
+``max_files_per_trigger`` or else ``BATCH_BYTES`` bounds each micro-batch.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from tickflow.schema import MESSAGE_SCHEMA, NESTED_TICK_SCHEMA, TICK_SCHEMA
 from tickflow.sources.tables import table_path
 
+#: How many bytes of files a micro-batch reads, unless a number of files is given.
+BATCH_BYTES = 64 << 30
+
 
 def kafka_options(
     bootstrap_servers: str,
@@ -69,6 +72,8 @@ def read_folder_stream(
         folder = table_path(folder, f"{{{table}}}")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(folder)
 
 

@@ -4,8 +4,8 @@ Streaming writes may be retried: after a failure Spark re-runs the last
 micro-batch with the same id and the same input. Each sink here writes a
 batch so that a retry replaces, never duplicates, what the first attempt
 wrote: rows land in a ``batch_id=<n>`` partition written with dynamic
-partition overwrite, or, for the results table, the touched partitions are
-rewritten with the merged rows, which a repeated merge reproduces.
+partition overwrite. The results table keeps each batch's merged rows as a new
+version of the hours it touches, and never overwrites rows that it reads.
 """
 
 from __future__ import annotations
@@ -50,13 +50,14 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 def latest_per_key(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """The last update of every key over all batches of an update log.
 
-    One aggregate with ``max_by`` on the batch id; a null key value is a key
-    of its own.
+    Every value is the one with the highest batch id; a null key value is a
+    key of its own. Numbers are aggregated by hash. Text values need a sort, so
+    leave them out of ``schema`` if they can be derived afterwards.
     """
     log = spark.read.schema(with_batch_id(schema)).parquet(path)
     values = [f.name for f in schema.fields if f.name not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_ID).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*[f.name for f in schema.fields])
+    latest = log.groupBy(*keys).agg(*[F.max_by(value, BATCH_ID).alias(value) for value in values])
+    return latest.select(*[f.name for f in schema.fields])
 
 
 class UpdateLog:
@@ -88,13 +89,12 @@ class ResultsTable:
     """``foreachBatch`` sink that upserts each batch's changed windows into a results table.
 
     The table is Parquet partitioned by the UTC date and hour of
-    ``window_start``. For a batch, only the hours it touches are rewritten:
-    the current rows of those hours minus the changed keys, plus the changed
-    rows, written with dynamic partition overwrite. The job reads the old
-    files in its tasks and swaps the touched partitions only when it commits,
-    so the table is read and rewritten in one pass. Merging is idempotent: a
-    retried batch leaves the table as if it ran once. Keys compare
-    null-safely, so a null symbol is one key.
+    ``window_start``, and by batch id. For a batch, only the hours it touches are
+    written: their rows as of the batch before, minus the changed keys, plus the
+    changed rows. They become a new version of the hour, beside the older ones, so
+    a write that fails half-way destroys nothing, and its retry replaces it.
+    Readers take the latest version of each hour. Keys compare null-safely, so a
+    null symbol is one key.
     """
 
     PARTITION_COLS = ("window_date", "window_hour")
@@ -109,13 +109,20 @@ class ResultsTable:
         return T.StructType(
             list(self.schema.fields)
             + [T.StructField("window_date", T.DateType()), T.StructField("window_hour", T.IntegerType())]
+            + [T.StructField(BATCH_ID, T.LongType())]
         )
 
     def create(self, spark: SparkSession) -> None:
-        ensure_table(spark, self.path, self.table_schema, self.PARTITION_COLS)
+        ensure_table(spark, self.path, self.table_schema, [*self.PARTITION_COLS, BATCH_ID])
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        """The rows of the last version of each hour; finding it reads no data columns."""
+        last = versions.groupBy(*self.PARTITION_COLS).agg(F.max(BATCH_ID).alias(BATCH_ID))
+        return versions.join(last, [*self.PARTITION_COLS, BATCH_ID], "left_semi")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.table_schema).parquet(self.path).select(*self.schema.fieldNames())
+        versions = spark.read.schema(self.table_schema).parquet(self.path)
+        return self._latest(versions).select(*self.schema.fieldNames())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -129,19 +136,21 @@ class ResultsTable:
         changed = changed.persist()
         try:
             touched = changed.select(*self.PARTITION_COLS).distinct()
-            table = spark.read.schema(self.table_schema).parquet(self.path)
-            current = table.join(touched, list(self.PARTITION_COLS), "left_semi")
+            # Dates as literals, at most one for each day of history, prune the folders that are listed and read.
+            dates = [row["window_date"] for row in touched.select("window_date").distinct().collect()]
+            older = spark.read.schema(self.table_schema).parquet(self.path).filter(F.col(BATCH_ID) < batch_id)
+            current = self._latest(older.filter(F.col("window_date").isin(dates)).join(touched, list(self.PARTITION_COLS), "left_semi"))
             same_key: Column = F.lit(True)
             for key in self.keys:
                 same_key = same_key & F.col(f"cur.{key}").eqNullSafe(F.col(f"chg.{key}"))
             kept = current.alias("cur").join(changed.select(*self.keys).alias("chg"), same_key, "left_anti")
-            # One task per touched hour: few files per partition, and an hour's
-            # changed rows are aggregates (windows x symbols), never raw ticks.
-            merged = kept.unionByName(changed).repartition(*self.PARTITION_COLS)
+            # Few files per hour, and several tasks for an hour with many rows.
+            merged = kept.drop(BATCH_ID).unionByName(changed).hint("rebalance", *self.PARTITION_COLS)
             (
-                merged.write.mode("overwrite")
+                merged.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*self.PARTITION_COLS)
+                .partitionBy(*self.PARTITION_COLS, BATCH_ID)
                 .parquet(self.path)
             )
         finally:
