@@ -9,6 +9,7 @@ similarity and drops the unlikely ones; whole sets decide on the rest.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ SKETCH, RUN = 48, 3
 ALL_PAIRS = 32
 #: The most documents and shingles in a block, so that two blocks fit into a task.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 1 << 20
+#: Links in a partition while components are sought. Each of many rounds writes files for every partition.
+PART_LINKS = 100_000
 #: Estimates may be this many standard deviations below the similarity asked for.
 SLACK = 6
 
@@ -140,13 +143,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct().checkpoint()
     nodes = links
     before = None
+    parts = 1 + links.count() // PART_LINKS
     while True:
+        links = links.coalesce(parts)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         # Larger neighbours link to the smallest one, then smaller neighbours do.
         star = both.join(least, "a").select(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b"))
         own = least.select("a", F.col("m").alias("b"))
-        links = star.unionByName(own).filter("a != b").distinct().checkpoint()
+        links = star.unionByName(own).filter("a != b").coalesce(parts).distinct().coalesce(parts).checkpoint()
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
@@ -183,41 +188,73 @@ def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFra
     return pairs.join(one, "a").join(other, "b").filter(shared >= least).filter("a != b").select(pairs.columns)
 
 
-def _crowd_links(crowds: DataFrame, components: DataFrame, whole: DataFrame, similarity: float) -> DataFrame:
-    """Links between different components among all documents of each crowd.
+def _homes(members: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id, block, level, pure``: the one block of each member of a crowd.
 
-    Most documents of a crowd are usually of one component and need no comparison with each other.
-    Blocks of the others meet every block, each two blocks in one task.
+    Crowds that share members gather round the largest one near them, so that documents which share
+    many crowds live together, and there with sets of about the same size: similar sets are at most one
+    ``level`` apart. The largest component has blocks of its own: ``pure`` is that component.
     """
-    members = crowds.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    sizes = members.groupBy("run", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    largest = members.groupBy("doc_id").agg(F.max(F.struct("size", "run")).alias("home"))
+    gathered = members.select("run", "doc_id").join(largest, "doc_id").groupBy("run").agg(F.max("home").alias("home"))
+    level = F.floor(F.log("n_shingles") / -math.log(similarity - 1e-6)).alias("level")
+    near = members.join(gathered, "run").groupBy("doc_id", "component", "n_shingles", level)
+    homes = near.agg(F.max("home")["run"].alias("home")).checkpoint()
+    parts = homes.groupBy("home", "level", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
 
     def blocks(n: Column, shingles: Column) -> Column:
-        return F.ceil(F.greatest(n / BLOCK_TEXTS, shingles / BLOCK_SHINGLES))
+        return F.ceil(F.greatest(n / BLOCK_TEXTS, shingles / BLOCK_SHINGLES, F.lit(1)))
 
-    largest = F.max(F.struct("n", "component", "shingles"))
     split = (
-        sizes.groupBy("run")
-        .agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
-        .filter("n > main.n")
+        parts.groupBy("home", "level")
+        .agg(F.max(F.struct("n", "component", "shingles")).alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
         .select(
-            "run",
+            "home",
+            "level",
             F.col("main.component").alias("main"),
-            blocks(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("others"),
             blocks(F.col("main.n"), F.col("main.shingles")).alias("mains"),
+            blocks(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("others"),
         )
     )
     is_main = F.col("component") == F.col("main")
-    spot = F.xxhash64("doc_id", "run")
-    placed = (
-        members.join(split, "run")
-        .withColumn("block", F.when(is_main, F.col("others") + F.pmod(spot, "mains")).otherwise(F.pmod(spot, "others")))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("others") + F.when(is_main, 0).otherwise(F.col("mains")) - 1)))
-        .select("run", "doc_id", "component", "block", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high"))
+    number = F.pmod(F.xxhash64("doc_id"), F.when(is_main, F.col("mains")).otherwise(F.col("others")))
+    return homes.join(split, ["home", "level"]).select(
+        "doc_id", "level", F.xxhash64("home", "level", is_main, number).alias("block"), F.when(is_main, F.col("main")).alias("pure")
     )
+
+
+def _meetings(crowds: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id, component, block, low, high``: the meetings of two blocks that each member of a crowd attends.
+
+    Two documents of different components that share any crowd meet exactly once, however many they share.
+    In each crowd the blocks of its largest component meet the others, but not each other.
+    """
+    members = crowds.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = members.groupBy("run").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    members = members.join(mixed.select("run"), "run", "left_semi").checkpoint()
+    seats = members.join(_homes(members, similarity), "doc_id").select("run", "doc_id", "component", "block", "level", "pure").checkpoint()
+    present = seats.groupBy("run", "block", "level", "pure").agg(F.count("*").alias("n"))
+    main = present.filter("pure is not null").groupBy("run", "pure").agg(F.sum("n").alias("n"))
+    main = main.groupBy("run").agg(F.max(F.struct("n", "pure"))["pure"].alias("main"))
+    present = present.join(main, "run", "left")
+    one, other = (present.select("run", "main", *(F.col(name).alias(f"{name}_{side}") for name in ("block", "level", "pure"))) for side in "ab")
+    facing = (
+        one.filter("pure_a is null or pure_a != main")
+        .join(other.drop("main"), "run")
+        .filter("abs(level_a - level_b) <= 1 and (pure_a is null or pure_b is null or pure_a != pure_b)")
+    )
+    pairs = facing.select(F.least("block_a", "block_b").alias("low"), F.greatest("block_a", "block_b").alias("high")).distinct()
+    blocks = seats.select("doc_id", "component", "block").distinct()
+    sides = pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
+    return blocks.join(sides, "block")
+
+
+def _crowd_links(crowds: DataFrame, components: DataFrame, whole: DataFrame, similarity: float) -> DataFrame:
+    """Links between different components among all documents of each crowd, found in blocks."""
     return (
-        placed.join(whole, "doc_id")
-        .groupBy("run", "low", "high")
+        _meetings(crowds, components, similarity)
+        .join(whole, "doc_id")
+        .groupBy("low", "high")
         .applyInArrow(lambda table: _block_links(table, similarity), "a long, b long")
         .distinct()
     )
@@ -247,7 +284,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     neighbours = F.transform(starts, lambda at: F.xxhash64(F.slice("sketch", at, RUN)))
     every = first.select("doc_id", "n_shingles", F.explode(neighbours).alias("run"))
     runs = every.join(every.groupBy("run").agg(F.count("*").alias("size")).filter("size > 1"), "run").checkpoint()
-    crowds = runs.filter(F.col("size") > ALL_PAIRS).select("run", "doc_id", "n_shingles")
+    crowds = runs.filter(F.col("size") > ALL_PAIRS).select("run", "doc_id", "n_shingles", "size")
     pairs = _likely(_candidates(runs), first, similarity).checkpoint()
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowds.select("doc_id")).distinct()
