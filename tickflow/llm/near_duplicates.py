@@ -188,17 +188,19 @@ def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFra
     return pairs.join(one, "a").join(other, "b").filter(shared >= least).filter("a != b").select(pairs.columns)
 
 
-def _homes(members: DataFrame, similarity: float) -> DataFrame:
-    """``doc_id, block, level, pure``: the one block of each member of a crowd.
+def _homes(texts: DataFrame, similarity: float) -> DataFrame:
+    """Add ``block, level, pure`` to every text: the one block that it belongs to.
+
+    ``texts`` has a row for each document, with all its ``crowds``: at most one for each value of a sketch.
 
     Crowds that share members gather round the largest one near them, so that documents which share
     many crowds live together, and there with sets of about the same size: similar sets are at most one
     ``level`` apart. The largest component has blocks of its own: ``pure`` is that component.
     """
-    largest = members.groupBy("doc_id").agg(F.max(F.struct("size", "run")).alias("home"))
-    gathered = members.select("run", "doc_id").join(largest, "doc_id").groupBy("run").agg(F.max("home").alias("home"))
+    members = texts.select("*", F.array_max("crowds").alias("largest"), F.explode("crowds.run").alias("run"))
+    gathered = members.groupBy("run").agg(F.max("largest").alias("home"))
     level = F.floor(F.log("n_shingles") / -math.log(similarity - 1e-6)).alias("level")
-    near = members.join(gathered, "run").groupBy("doc_id", "component", "n_shingles", level)
+    near = members.join(gathered, "run").groupBy("doc_id", "component", "n_shingles", "crowds", level)
     homes = near.agg(F.max("home")["run"].alias("home")).checkpoint()
     parts = homes.groupBy("home", "level", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
 
@@ -219,7 +221,7 @@ def _homes(members: DataFrame, similarity: float) -> DataFrame:
     is_main = F.col("component") == F.col("main")
     number = F.pmod(F.xxhash64("doc_id"), F.when(is_main, F.col("mains")).otherwise(F.col("others")))
     return homes.join(split, ["home", "level"]).select(
-        "doc_id", "level", F.xxhash64("home", "level", is_main, number).alias("block"), F.when(is_main, F.col("main")).alias("pure")
+        "doc_id", "component", "crowds", "level", F.xxhash64("home", "level", is_main, number).alias("block"), F.when(is_main, F.col("main")).alias("pure")
     )
 
 
@@ -231,8 +233,10 @@ def _meetings(crowds: DataFrame, components: DataFrame, similarity: float) -> Da
     """
     members = crowds.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = members.groupBy("run").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-    members = members.join(mixed.select("run"), "run", "left_semi").checkpoint()
-    seats = members.join(_homes(members, similarity), "doc_id").select("run", "doc_id", "component", "block", "level", "pure").checkpoint()
+    members = members.join(mixed.select("run"), "run", "left_semi")
+    texts = members.groupBy("doc_id", "component", "n_shingles").agg(F.collect_list(F.struct("size", "run")).alias("crowds")).checkpoint()
+    placed = _homes(texts, similarity).checkpoint()
+    seats = placed.select("block", "level", "pure", F.explode("crowds.run").alias("run"))
     present = seats.groupBy("run", "block", "level", "pure").agg(F.count("*").alias("n"))
     main = present.filter("pure is not null").groupBy("run", "pure").agg(F.sum("n").alias("n"))
     main = main.groupBy("run").agg(F.max(F.struct("n", "pure"))["pure"].alias("main"))
@@ -244,9 +248,8 @@ def _meetings(crowds: DataFrame, components: DataFrame, similarity: float) -> Da
         .filter("abs(level_a - level_b) <= 1 and (pure_a is null or pure_b is null or pure_a != pure_b)")
     )
     pairs = facing.select(F.least("block_a", "block_b").alias("low"), F.greatest("block_a", "block_b").alias("high")).distinct()
-    blocks = seats.select("doc_id", "component", "block").distinct()
     sides = pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
-    return blocks.join(sides, "block")
+    return placed.select("doc_id", "component", "block").join(sides, "block")
 
 
 def _crowd_links(crowds: DataFrame, components: DataFrame, whole: DataFrame, similarity: float) -> DataFrame:
