@@ -22,6 +22,8 @@ from tickflow.llm.texts import by_size, texts_of, whole_texts
 #: Hash values in a sketch, and how many neighbouring ones two documents must share to be compared. Of pairs
 #: with a similarity of 0.85, fewer than one in a million shares none; with 0.8, about one in 30,000.
 SKETCH, RUN = 48, 3
+#: Sets up to this size also meet at runs of one value less: without its middle value, a set of five keeps no longer run.
+FEW = 5
 #: Documents that share a run are paired with each other up to this number. Larger crowds are compared in blocks.
 ALL_PAIRS = 32
 #: The most documents and shingles in a block, so that two blocks fit into a task.
@@ -191,7 +193,7 @@ def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFra
 def _homes(texts: DataFrame, similarity: float) -> DataFrame:
     """Add ``block, level, pure`` to every text: the one block that it belongs to.
 
-    ``texts`` has a row for each document, with all its ``crowds``: at most one for each value of a sketch.
+    ``texts`` has a row for each document, with all its ``crowds``: at most two for each value of a sketch.
 
     Crowds that share members gather round the largest one near them, so that documents which share
     many crowds live together, and there with sets of about the same size: similar sets are at most one
@@ -283,8 +285,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     filled = sketched.filter("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     first = filled.join(classes, "digest").filter("doc_id = first_id").dropDuplicates(["digest"])
-    starts = F.sequence(F.lit(1), F.greatest(F.size("sketch") - RUN + 1, F.lit(1)))
-    neighbours = F.transform(starts, lambda at: F.xxhash64(F.slice("sketch", at, RUN)))
+
+    def runs_of(length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("sketch") - length + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice("sketch", at, length)))
+
+    neighbours = F.when(F.size("sketch") <= FEW, F.array_union(runs_of(RUN), runs_of(RUN - 1))).otherwise(runs_of(RUN))
     every = first.select("doc_id", "n_shingles", F.explode(neighbours).alias("run"))
     runs = every.join(every.groupBy("run").agg(F.count("*").alias("size")).filter("size > 1"), "run").checkpoint()
     crowds = runs.filter(F.col("size") > ALL_PAIRS).select("run", "doc_id", "n_shingles", "size")
