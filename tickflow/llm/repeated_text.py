@@ -4,6 +4,8 @@ Two texts that share a passage of the minimum length also share the anchor that
 its bytes select. Stretches of text around shared anchors meet by anchor, and a
 suffix array of them shows which passages are equal: common prefixes are derived
 by increasing length on the Burrows-Wheeler order, up to the minimum length.
+Stretches with very common anchors never meet in one place: Spark reduces equal ones,
+and then their equal windows, to the smallest document that has them.
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ from tickflow.llm.texts import by_size, texts_of, whole_texts
 ANCHOR = 20
 #: Bytes of text that one suffix array covers.
 SUFFIX_BYTES = 1 << 20
+#: Text whose stretches share a bucket, on average. Larger inputs have more buckets, not larger ones.
+BUCKET_BYTES = 16 << 20
+#: An anchor with about this many stretches is common. One in ``SAMPLE`` documents is counted to find out.
+COMMON, SAMPLE = 16384, 256
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit integers
 _PLACE = np.uint64((1 << 32) - 1)
@@ -116,11 +122,71 @@ def _by_bucket(home: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     yield from zip(found.tolist(), np.split(order, starts[1:]))
 
 
-def _deal(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The stretches of the texts, dealt out by anchor."""
+def _slots(anchors: np.ndarray) -> np.ndarray:
+    """Anchors as numbers of 20 bits, so that a list of common ones stays short."""
+    return (anchors >> np.uint64(44)).astype(np.int64)
+
+
+def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The anchor of every stretch, and its slot."""
+    for part in by_size(texts_of(batches), lambda text: text.n_bytes, 2 << 20):
+        anchors = _stretches([text.content.as_buffer().to_pybytes() for text in part], length)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(_slots(anchors))], ["anchor", "slot"])
+
+
+def common_slots(texts: DataFrame, length: int) -> np.ndarray:
+    """The slots of common anchors. Rarer anchors in these slots are treated like them, with the same result."""
+    sample = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
+    counted = sample.mapInArrow(lambda batches: _anchors(batches, length), "anchor long, slot long").groupBy("anchor", "slot").count()
+    found = counted.filter(F.col("count") >= COMMON // SAMPLE).select("slot").distinct().toArrow()
+    return found.column("slot").to_numpy()
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], length: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The text of every stretch with a common anchor, once for a few texts, with all places where it starts in them."""
+    for part in by_size(texts_of(batches), lambda text: text.n_bytes, 2 << 20):
+        ids = np.array([text.doc_id for text in part], np.int64)
+        contents = [text.content.as_buffer().to_pybytes() for text in part]
+        anchors, owner, first, last = _stretches(contents, length)
+        at = np.flatnonzero(np.isin(_slots(anchors), common))
+        places: dict[bytes, list[tuple[int, int]]] = {}
+        for text, a, b in zip(owner[at].tolist(), first[at].tolist(), last[at].tolist()):
+            places.setdefault(contents[text][a : b + length], []).append((int(ids[text]), a))
+        columns = [[[doc_id for doc_id, _ in own] for own in places.values()], [[a for _, a in own] for own in places.values()]]
+        lists = [pa.array(column, pa.list_(pa.int64())) for column in columns]
+        yield pa.RecordBatch.from_arrays([pa.array(list(places), pa.binary()), *lists], ["piece", "doc_id", "first"])
+
+
+def _common_repeats(texts: DataFrame, length: int, common: np.ndarray) -> DataFrame:
+    """``doc_id, start, end`` of repeated passages in stretches with common anchors.
+
+    All windows of a stretch hold its anchor, so they overlap, and those that are repeated make one passage.
+    """
+    found = texts.mapInArrow(lambda batches: _pieces(batches, length, common), "piece binary, doc_id array<long>, first array<long>")
+    found = found.checkpoint()
+    pieces = found.groupBy("piece").agg(F.min(F.array_min("doc_id")).alias("least"), F.max(F.array_max("doc_id")).alias("most"))
+    places = pieces.select("*", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - length)).alias("at"))
+    window = F.substring("piece", F.col("at") + 1, F.lit(length))
+    earliest = places.groupBy(window.alias("window")).agg(F.min("least").alias("earliest"))
+    repeated = places.join(earliest, window == F.col("window")).filter("earliest < most")
+    known = repeated.groupBy("piece").agg(F.collect_list(F.struct("at", "earliest")).alias("windows"))
+    hits = F.filter("windows", lambda window: window["earliest"] < F.col("doc_id"))["at"]
+    return (
+        found.join(known, "piece")
+        .select("windows", F.inline(F.arrays_zip("doc_id", "first")))
+        .select("doc_id", "first", hits.alias("hits"))
+        .filter(F.size("hits") > 0)
+        .select("doc_id", (F.col("first") + F.array_min("hits")).alias("start"), (F.col("first") + F.array_max("hits") + length).alias("end"))
+    )
+
+
+def _deal(batches: Iterator[pa.RecordBatch], length: int, buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The stretches of the texts without common anchors, dealt out by anchor."""
     for part in by_size(texts_of(batches), lambda text: text.n_bytes, 2 << 20):
         ids = np.array([text.doc_id for text in part], np.int64)
         anchors, owner, first, last = _stretches([text.content.as_buffer().to_pybytes() for text in part], length)
+        rare = ~np.isin(_slots(anchors), common)
+        anchors, owner, first, last = anchors[rare], owner[rare], first[rare], last[rare]
         for bucket, at in _by_bucket((anchors >> np.uint64(40)) % np.uint64(buckets)):
             columns = [[bucket], [anchors[at].view(np.int64)], [ids[owner[at]]], [first[at].astype(np.int32)], [last[at].astype(np.int32)]]
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["bucket", "anchor", "doc_id", "first", "last"])
@@ -219,17 +285,21 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     rows without one are kept whole and not compared.
 
     Exact copies are settled by a digest. The other texts are cut into stretches by anchor, and only
-    those with an anchor that several documents have are compared byte by byte.
+    those with an anchor that several documents have are compared byte by byte. Anchors of very
+    many stretches are found in a sample, and theirs are compared by aggregation instead.
     """
     spark = documents.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = whole_texts(documents)
     about = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")).checkpoint()
     firsts = about.filter("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = about.join(firsts, "digest").filter(f"doc_id > first_id and n_bytes >= {length}").select("doc_id").distinct().checkpoint()
 
-    dealt = texts.filter("doc_id is not null").join(copies, "doc_id", "left_anti").mapInArrow(
-        lambda batches: _deal(batches, length, buckets),
+    n_bytes = about.agg(F.sum("n_bytes")).first()[0] or 0
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
+    compared = texts.filter("doc_id is not null").join(copies, "doc_id", "left_anti")
+    common = common_slots(compared, length)
+    dealt = compared.mapInArrow(
+        lambda batches: _deal(batches, length, buckets, common),
         "bucket long, anchor array<long>, doc_id array<long>, first array<int>, last array<int>",
     )
     stretches = "doc_id long, bucket int, first array<int>, last array<int>, anchor array<long>"
@@ -238,6 +308,8 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         lambda batches: _cut(batches, length), "bucket int, doc_id long, anchor array<long>, first array<int>, texts array<binary>"
     )
     repeats = cut.groupBy("bucket").applyInArrow(lambda rows: _repeats(rows, length), "doc_id long, start long, end long")
+    if len(common):
+        repeats = repeats.unionByName(_common_repeats(texts.filter("doc_id is not null"), length, common))
     spans = repeats.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     whole = copies.select("doc_id", F.lit(True).alias("copy"))
     size = F.octet_length("text").cast("long")
