@@ -13,7 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.session import checkpoint_root
-from tickflow.llm import byte_pairs, decontamination, fingerprints, near_duplicates, personal_data, quality, repeated_text, secret_scan, token_counts
+from tickflow.llm import (
+    byte_pairs,
+    collocations,
+    decontamination,
+    fingerprints,
+    lexical_search,
+    near_duplicates,
+    permutation_index,
+    personal_data,
+    quality,
+    repeated_text,
+    secret_scan,
+    token_counts,
+)
 
 
 def _table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -128,3 +141,20 @@ def document_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 50 bytes or more that an earlier one has: counts, and a digest of the rest."""
     removed = repeated_text.remove_repeats(_table(spark, folder, "documents"), 50)
     return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most: ``lang, rank, phrase, a, l, r, n, score``."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best: ``item_id, rank, doc_id, score``."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth one, by inner product: ``query_id, rank, vec_id, score``."""
+    vectors = permutation_index.usable_vectors(_table(spark, folder, "embeddings"))
+    index = permutation_index.index_vectors(vectors, permutation_index.choose_pivots(vectors)).checkpoint()
+    return permutation_index.search(index, index.filter("vec_id % 20 = 0"))
