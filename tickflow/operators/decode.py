@@ -221,6 +221,25 @@ def strict_decode_ticks(messages: DataFrame) -> DataFrame:
     return checked.select("partition", "offset", "symbol", "timestamp", "price_data")
 
 
+def _element_texts(array: Column) -> Column:
+    """The JSON text of every element of a JSON array written without white space.
+
+    The JSON reader gives objects as text and strings as their content. Only strings are
+    shorter than in the array, by their quotes at least. If there are any, the
+    array is walked through to find them.
+    """
+    read = F.transform(F.from_json(array, "array<string>", _JSON_OPTIONS), lambda element: F.coalesce(element, F.lit("null")))
+
+    def step(walked: Column, element: Column) -> Column:
+        rest = walked["rest"]
+        own = F.when(rest.startswith('"'), F.regexp_extract(rest, r'^"(?:[^"\\]|\\.)*+"', 0)).otherwise(element)
+        return F.struct(F.substring(rest, F.length(own) + 2, F.length(rest)).alias("rest"), F.concat(walked["texts"], F.array(own)).alias("texts"))
+
+    start = F.struct(F.substring(array, F.lit(2), F.length(array)).alias("rest"), F.array().cast("array<string>").alias("texts"))
+    no_strings = F.length(F.array_join(read, ",")) + 2 == F.length(array)
+    return F.when(no_strings, read).otherwise(F.aggregate(read, start, step, lambda walked: walked["texts"]))
+
+
 def classify_array_messages(messages: DataFrame) -> DataFrame:
     """Classify array records: one row per message that is not a valid array, plus
     one row per element of each valid array.
@@ -229,21 +248,25 @@ def classify_array_messages(messages: DataFrame) -> DataFrame:
     value (message text, or the element's JSON on element rows), symbol,
     timestamp, price_data, arrival_time. An empty array yields no row.
 
-    One pass: each message is parsed once as a VARIANT, and one outer
-    explode emits either its elements (with their positions) or one row
-    carrying the message's reject reason. There is no union of separate
-    scans. Each element's JSON is then classified by the one-object rules.
+    One outer explode emits either a message's elements (with their positions)
+    or one row carrying its reject reason; there is no union of separate scans.
+    Each element's text is then classified by the one-object rules, so a bad
+    element never costs its neighbours.
     """
-    parsed = message_text(messages).withColumn("_variant", F.try_parse_json("value"))
-    text = parsed.withColumn("_elements", F.try_variant_get(F.col("_variant"), "$", "array<variant>"))
-    value, variant, elements = F.col("value"), F.col("_variant"), F.col("_elements")
+    value, whole = F.col("value"), F.col("_whole")
+    # As the first of two elements, a message with more text after its first value breaks the array.
+    pair = F.from_json(F.concat(F.lit("["), value, F.lit(",0]")), "array<string>", _JSON_OPTIONS)
+    text = computed_once(message_text(messages), {"_whole": F.when(F.size(pair) == 2, pair[0])})
+    # Only an array, not a string that looks like one, can begin the text with a bracket.
+    is_array = whole.startswith("[") & value.rlike(r"^\s*\[")
     # Blank text is also unparseable, so the whitespace check runs only on rows that failed to parse.
     message_reason = (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(variant.isNull(), F.when(_blank(value), F.lit("empty_value")).otherwise(F.lit("bad_json")))
-        .when(~_one_value(value), F.lit("bad_json"))
-        .when(elements.isNull(), F.lit("not_array"))
+        .when(whole.isNull() & ~value.rlike(r"^\s*null\s*$"), F.when(_blank(value), F.lit("empty_value")).otherwise(F.lit("bad_json")))
+        .when(is_array, F.lit(None))
+        .otherwise(F.lit("not_array"))
     )
+    elements = F.when(is_array, _element_texts(whole))
     # posexplode_outer gives a valid array one row per element; an invalid
     # message (null array) and an empty array each give one row of nulls,
     # and only the invalid message's row is kept.
@@ -262,7 +285,7 @@ def classify_array_messages(messages: DataFrame) -> DataFrame:
         "value",
         "message_reason",
         "element_index",
-        F.to_json("_element").alias("element_json"),
+        F.col("_element").alias("element_json"),
     )
     classified = classify_objects(rows, "element_json")
     element_json = F.col("element_json")
