@@ -77,13 +77,14 @@ class Decoded:
     rejects: DataFrame
 
 
-def message_text(messages: DataFrame) -> DataFrame:
+def message_text(messages: DataFrame, *extra: str) -> DataFrame:
     """Kafka-shaped records with key and value as UTF-8 text.
 
     Columns: partition, offset, topic, key, value, arrival_time (the record
-    timestamp). Null values stay null and empty values become empty text.
+    timestamp), and any ``extra`` ones. Null values stay null and empty values become empty text.
     """
     return messages.select(
+        *extra,
         "partition",
         "offset",
         "topic",
@@ -178,9 +179,9 @@ def classify_objects(df: DataFrame, text_col: str = "value") -> DataFrame:
     return classified.drop(parsed_col)
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Classify raw Kafka-shaped records (binary value) as one tick object each."""
-    return classify_objects(message_text(messages), "value")
+def classify_messages(messages: DataFrame, *extra: str) -> DataFrame:
+    """Classify raw Kafka-shaped records (binary value) as one tick object each, with any ``extra`` columns."""
+    return classify_objects(message_text(messages, *extra), "value")
 
 
 def decode_ticks(messages: DataFrame) -> Decoded:

@@ -49,11 +49,6 @@ def assign_event_time_counted(ticks: DataFrame, text_col: str = "timestamp") ->
     return observed, observation
 
 
-def null_event_time_rows(ticks: DataFrame) -> DataFrame:
-    """The rows that event-time windows leave out."""
-    return ticks.where(F.col("event_time").isNull())
-
-
 def stamp_arrival(ticks: DataFrame, col: str = "arrival_time") -> DataFrame:
     """Record processing time as the arrival time, for sources that carry no broker timestamp.
 

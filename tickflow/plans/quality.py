@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import sys
-import unicodedata
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions.symbols import plain_symbol
 from tickflow.functions.timestamps import parse_event_time
 from tickflow.operators.decode import REJECT_REASONS, classify_array_messages, classify_objects
 
@@ -134,20 +132,6 @@ def array_outcome_counts(messages: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*entries)))
 
 
-def _accents() -> tuple[str, str]:
-    """Accented letters followed by lone accents, and the bare letters, as ``translate`` takes them."""
-    marks, letters, bare = [], [], []
-    for character in map(chr, range(128, sys.maxunicode + 1)):
-        if unicodedata.category(character) == "Mn":
-            marks.append(character)
-        elif unicodedata.decomposition(character)[:1] not in ("", "<"):
-            rest = [c for c in unicodedata.normalize("NFD", character) if unicodedata.category(c) != "Mn"]
-            if len(rest) == 1:
-                letters.append(character)
-                bare.append(rest[0])
-    return "".join(letters + marks), "".join(bare)
-
-
 def symbol_variant_groups(ticks: DataFrame) -> DataFrame:
     """Symbols that differ only by case, accents or white space around them: ``main_symbol, feed, symbol, tick_count``.
 
@@ -155,11 +139,10 @@ def symbol_variant_groups(ticks: DataFrame) -> DataFrame:
     all feeds, the first in code point order of several. Instruments with one spelling give no row.
     """
     counts = ticks.filter("symbol is not null").groupBy("feed", "symbol").agg(F.count("*").alias("tick_count"))
-    plain = F.translate(F.upper(F.regexp_replace("symbol", r"(?U)^\s+|\s+\z", "")), *_accents())
     groups = (
         counts.groupBy("symbol")
         .agg(F.sum("tick_count").alias("n"))
-        .groupBy(plain.alias("plain"))
+        .groupBy(plain_symbol(F.col("symbol")).alias("plain"))
         .agg(F.min(F.struct(-F.col("n"), "symbol"))["symbol"].alias("main_symbol"), F.collect_list("symbol").alias("symbols"))
         .filter(F.size("symbols") > 1)
         .select("main_symbol", F.explode("symbols").alias("symbol"))

@@ -79,17 +79,18 @@ def start_updates(
     query_name: str | None = None,
     wait: bool = True,
     partitions: int | None = None,
+    sink: UpdateLog | None = None,
 ):
     """Run an aggregate in update mode, logging the changed rows of every batch.
 
     With ``wait=False`` the started query is returned at once. ``partitions``
     sets the state-store partition count of a new checkpoint (default: the
-    session's shuffle partitions).
+    session's shuffle partitions). ``sink`` may be a log that does more than write.
     """
     ensure_table(spark, log_path, with_batch_id(results.schema), [BATCH_ID])
     writer = (
         results.writeStream.outputMode("update")
-        .foreachBatch(UpdateLog(log_path, print_rows))
+        .foreachBatch(sink or UpdateLog(log_path, print_rows))
         .option("checkpointLocation", checkpoint)
     )
     if query_name:

@@ -3,40 +3,62 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS = "spark.tickflow.statePartitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Finite runs process everything available, in as many micro-batches as the
 # source limits allow, then stop.
 AVAILABLE_NOW = {"availableNow": True}
+# Runs without an end start the next micro-batch as soon as there is new data.
+CONTINUOUS = {"processingTime": "0 seconds"}
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Start stateful queries inside this block with ``partitions`` state-store partitions.
+def started_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Start streaming queries inside this block with some session settings changed.
 
-    A streaming query copies the session's settings when it starts, and its
-    first run records the shuffle partition count in the checkpoint for
-    good. The session setting is therefore changed only around the start and
-    restored right after; ``None`` keeps the session's own setting.
+    A query copies the session's settings when it starts. They are therefore
+    changed only around the start and restored right after.
     """
-    if partitions is None:
-        yield
-        return
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def cluster_cores(spark: SparkSession) -> int | None:
-    """The cluster's default parallelism (total executor cores), or None when it cannot be read."""
+def state_partitions(spark: SparkSession, partitions: int | None) -> AbstractContextManager[None]:
+    """Start stateful queries inside this block with ``partitions`` state-store partitions.
+
+    The first run of a query records the number in its checkpoint for good.
+    ``None`` keeps the session's own shuffle partitions. State is kept in RocksDB, which
+    outgrows memory, unless the session names another store.
+    """
+    settings = {} if partitions is None else {SHUFFLE_PARTITIONS: str(partitions)}
+    if spark.conf.get(STATE_STORE, None) is None:
+        settings[STATE_STORE] = ROCKSDB
+    return started_with(spark, settings)
+
+
+def state_partition_count(spark: SparkSession) -> int | None:
+    """How many partitions the state of a new query gets.
+
+    The session setting ``spark.tickflow.statePartitions``, or else the cluster's default
+    parallelism. Set it where executors come and go, since few may be there at the start.
+    """
+    chosen = spark.conf.get(STATE_PARTITIONS, None)
+    if chosen is not None:
+        return int(chosen)
     try:
         return spark.sparkContext.defaultParallelism
     except Exception:
