@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql.utils import AnalysisException
 
 from tickflow.operators.decode import classify_messages, classify_objects, decode_tick_arrays, decode_ticks, strict_decode_ticks
@@ -140,7 +141,8 @@ def test_event_time_counts_are_observed(spark):
     from tickflow.operators.flatten import assign_event_time_counted
 
     rows = spark.createDataFrame([("A", "2024-01-01 09:00:00"), ("A", "junk"), (None, None)], "symbol string, timestamp string")
-    observed, observation = assign_event_time_counted(rows)
+    observation = Observation()
+    observed = assign_event_time_counted(rows, observation)
     assert observed.count() == 3
     assert observation.get == {"rows": 3, "null_event_time": 2}
 

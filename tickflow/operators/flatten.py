@@ -33,20 +33,17 @@ def assign_event_time(ticks: DataFrame, text_col: str = "timestamp") -> DataFram
     return ticks.withColumn("event_time", parse_event_time(F.col(text_col)))
 
 
-def assign_event_time_counted(ticks: DataFrame, text_col: str = "timestamp") -> tuple[DataFrame, Observation]:
+def assign_event_time_counted(ticks: DataFrame, counts: Observation, text_col: str = "timestamp") -> DataFrame:
     """``assign_event_time`` that also counts rows and null event times while the job runs.
 
-    The counts are collected as observed metrics of the same pass (no second
-    scan); read them with ``observation.get`` after an action on the
-    returned DataFrame: ``{"rows": ..., "null_event_time": ...}``.
+    The counts are observed metrics of the same pass (no second scan); read them with
+    ``counts.get`` after an action on the returned DataFrame: ``{"rows": ..., "null_event_time": ...}``.
     """
-    observation = Observation("event_time")
-    observed = assign_event_time(ticks, text_col).observe(
-        observation,
+    return assign_event_time(ticks, text_col).observe(
+        counts,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("event_time").isNull()).alias("null_event_time"),
     )
-    return observed, observation
 
 
 def stamp_arrival(ticks: DataFrame, col: str = "arrival_time") -> DataFrame:

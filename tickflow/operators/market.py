@@ -195,7 +195,7 @@ def moving_average_crossings(ticks: DataFrame, short_minutes: int = 10, long_min
     steps = windowed(_with_prices(ticks, "close"), {"total": F.sum("close"), "n": F.count(F.lit(1))}, length="5 minutes")
     ago = F.explode(F.sequence(F.lit(0), F.lit(long_minutes // 5 - 1))).alias("step")
     seen = steps.select("symbol", "window_end", "total", "n", ago)
-    moment = F.timestamp_micros(F.unix_micros("window_end") + F.col("step") * 300_000_000)
+    moment = F.timestamp_micros(F.unix_micros("window_end") + F.col("step") * F.lit(300_000_000).cast("long"))
     recent = F.col("step") < short_minutes // 5
     averages = seen.groupBy("symbol", moment.alias("crossing_time")).agg(
         (F.sum(F.when(recent, F.col("total"))) / F.sum(F.when(recent, F.col("n")))).alias("short_sma"),

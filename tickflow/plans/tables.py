@@ -6,7 +6,7 @@ declared schemas and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import analyses, decode, flatten, report, windows
@@ -16,9 +16,22 @@ from tickflow.schema import MESSAGE_SCHEMA
 from tickflow.session import new_run_folder
 
 
-def decode_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid tick messages decoded into nested rows keyed by partition and offset."""
-    return decode.decode_ticks(spread(read_messages(spark, folder))).ticks.drop("arrival_time")
+def _set_aside(spark: SparkSession, classified: DataFrame, job: str, run_folder: str | None, *keys: str) -> DataFrame:
+    """Write classified messages once, valid ones apart from rejects with their reason, and return the valid ones."""
+    path = f"{run_folder or new_run_folder(spark, job)}/decoded"
+    rows = classified.withColumn("rejected", F.col("reason").isNotNull()).withColumn("value", F.when(F.col("rejected"), F.col("value")))
+    rows = rows.select(*keys, "symbol", "timestamp", "price_data", "reason", "value", "rejected")
+    rows.write.mode("overwrite").partitionBy("rejected").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).filter("not rejected").drop("reason", "value", "rejected")
+
+
+def decode_ticks(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Valid tick messages decoded into nested rows keyed by partition and offset.
+
+    The others are set aside in ``run_folder/decoded/rejected=true``, with the reason and their text.
+    """
+    classified = decode.classify_messages(spread(read_messages(spark, folder)))
+    return _set_aside(spark, classified, "decode_ticks", run_folder, "partition", "offset")
 
 
 def reject_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,10 +46,10 @@ def strict_decode_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return decode.strict_decode_ticks(spread(read_messages(spark, folder)))
 
 
-def decode_tick_arrays(spark: SparkSession, folder: str) -> DataFrame:
-    """One nested tick row per valid object element of the array topic."""
-    messages = read_table(spark, folder, "tick_array_messages", MESSAGE_SCHEMA)
-    return decode.decode_tick_arrays(spread(messages)).ticks.drop("arrival_time")
+def decode_tick_arrays(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """One nested tick row per valid object element of the array topic; the rest is set aside as by ``decode_ticks``."""
+    classified = decode.classify_array_messages(spread(read_table(spark, folder, "tick_array_messages", MESSAGE_SCHEMA)))
+    return _set_aside(spark, classified, "decode_tick_arrays", run_folder, "partition", "offset", "element_index")
 
 
 def decode_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,11 +67,12 @@ def normalize_volume(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.normalize_volume(read_ticks(spark, folder))
 
 
-def assign_event_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed ticks with event_time parsed from their timestamp text."""
-    landed = read_landed_ticks(spark, folder).select("symbol", "timestamp")
-    observed, _ = flatten.assign_event_time_counted(landed)
-    return observed
+def assign_event_time(spark: SparkSession, folder: str, counts: Observation | None = None) -> DataFrame:
+    """Landed ticks with event_time parsed from their timestamp text.
+
+    After an action on the result, ``counts.get`` has the number of ``rows`` and of those with ``null_event_time``.
+    """
+    return flatten.assign_event_time_counted(read_landed_ticks(spark, folder).select("symbol", "timestamp"), counts or Observation())
 
 
 def project_volume(spark: SparkSession, folder: str) -> DataFrame:

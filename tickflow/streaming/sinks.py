@@ -88,70 +88,64 @@ class UpdateLog:
 class ResultsTable:
     """``foreachBatch`` sink that upserts each batch's changed windows into a results table.
 
-    The table is Parquet partitioned by the UTC date and hour of
-    ``window_start``, and by batch id. For a batch, only the hours it touches are
-    written: their rows as of the batch before, minus the changed keys, plus the
-    changed rows. They become a new version of the hour, beside the older ones, so
-    a write that fails half-way destroys nothing, and its retry replaces it.
-    Readers take the latest version of each hour. Keys compare null-safely, so a
-    null symbol is one key.
+    A batch only writes its changed rows. Readers take the row of the latest batch for each key, and keys
+    compare null-safely, so a null symbol is one key.
+
+    Every ``compact_every`` batches, the rows of the dates that changed lately are merged into one of two
+    copies of the table, in turn. The other copy is only read, so a write that fails half-way destroys
+    nothing. A date is merged again the next time, so both copies come to hold it. The changes of a batch
+    then give way to later ones: there are folders for twice ``compact_every`` batches. So
+    the number of files follows the dates in the table, not how long the query has run.
     """
 
-    PARTITION_COLS = ("window_date", "window_hour")
+    DATE = "window_date"
 
-    def __init__(self, path: str, schema: T.StructType, keys: Sequence[str] = ("window_start", "symbol")):
-        self.path = path
+    def __init__(
+        self, path: str, schema: T.StructType, keys: Sequence[str] = ("window_start", "symbol"), compact_every: int = 16
+    ):
+        self.changes, self.merged = f"{path}/changes", f"{path}/merged"
         self.schema = schema
         self.keys = tuple(keys)
+        self.compact_every = compact_every
 
     @property
     def table_schema(self) -> T.StructType:
-        return T.StructType(
-            list(self.schema.fields)
-            + [T.StructField("window_date", T.DateType()), T.StructField("window_hour", T.IntegerType())]
-            + [T.StructField(BATCH_ID, T.LongType())]
-        )
+        """The columns of both tables; ``batch_id`` says when a row changed last."""
+        places = [T.StructField("slot", T.IntegerType()), T.StructField(self.DATE, T.DateType())]
+        return T.StructType([*with_batch_id(self.schema).fields, *places])
 
     def create(self, spark: SparkSession) -> None:
-        ensure_table(spark, self.path, self.table_schema, [*self.PARTITION_COLS, BATCH_ID])
+        for path in (self.changes, self.merged):
+            ensure_table(spark, path, self.table_schema, ["slot", self.DATE])
+
+    def _rows(self, spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.schema(self.table_schema).parquet(path)
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        """The rows of the last version of each hour; finding it reads no data columns."""
-        last = versions.groupBy(*self.PARTITION_COLS).agg(F.max(BATCH_ID).alias(BATCH_ID))
-        return versions.join(last, [*self.PARTITION_COLS, BATCH_ID], "left_semi")
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The row of the latest batch for each key, with its batch and date."""
+        values = [name for name in [*self.schema.fieldNames(), BATCH_ID] if name not in self.keys]
+        return rows.groupBy(self.DATE, *self.keys).agg(*[F.max_by(value, BATCH_ID).alias(value) for value in values])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        versions = spark.read.schema(self.table_schema).parquet(self.path)
-        return self._latest(versions).select(*self.schema.fieldNames())
+        rows = self._rows(spark, self.changes).unionByName(self._rows(spark, self.merged))
+        return self._latest(rows).select(*self.schema.fieldNames())
+
+    def _write(self, rows: DataFrame, path: str, slot: int) -> None:
+        rows = rows.withColumn("slot", F.lit(slot)).select(*self.table_schema.fieldNames())
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("slot", self.DATE).parquet(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        start = F.col("window_start")
-        changed = batch.select(*self.schema.fieldNames()).withColumns(
-            {
-                "window_date": utc_date(start),
-                "window_hour": (F.floor(F.unix_seconds(start) / 3600) % 24).cast("int"),
-            }
-        )
-        changed = changed.persist()
-        try:
-            touched = changed.select(*self.PARTITION_COLS).distinct()
-            # Dates as literals, at most one for each day of history, prune the folders that are listed and read.
-            dates = [row["window_date"] for row in touched.select("window_date").distinct().collect()]
-            older = spark.read.schema(self.table_schema).parquet(self.path).filter(F.col(BATCH_ID) < batch_id)
-            current = self._latest(older.filter(F.col("window_date").isin(dates)).join(touched, list(self.PARTITION_COLS), "left_semi"))
-            same_key: Column = F.lit(True)
-            for key in self.keys:
-                same_key = same_key & F.col(f"cur.{key}").eqNullSafe(F.col(f"chg.{key}"))
-            kept = current.alias("cur").join(changed.select(*self.keys).alias("chg"), same_key, "left_anti")
-            # Few files per hour, and several tasks for an hour with many rows.
-            merged = kept.drop(BATCH_ID).unionByName(changed).hint("rebalance", *self.PARTITION_COLS)
-            (
-                merged.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*self.PARTITION_COLS, BATCH_ID)
-                .parquet(self.path)
-            )
-        finally:
-            changed.unpersist()
+        changed = batch.withColumns({BATCH_ID: F.lit(batch_id).cast("long"), self.DATE: utc_date(F.col("window_start"))})
+        # Few files per date, and several tasks for a date with many rows.
+        self._write(changed.hint("rebalance", self.DATE), self.changes, batch_id % (2 * self.compact_every))
+        if (batch_id + 1) % self.compact_every == 0:
+            self._compact(batch.sparkSession, batch_id)
+
+    def _compact(self, spark: SparkSession, batch_id: int) -> None:
+        written = batch_id // self.compact_every % 2
+        changes = self._rows(spark, self.changes).filter(F.col(BATCH_ID) > batch_id - 2 * self.compact_every)
+        # Dates as literals, at most one for each day of history, prune the folders that are listed and read.
+        dates = [row[self.DATE] for row in changes.select(self.DATE).distinct().collect()]
+        kept = self._rows(spark, self.merged).filter((F.col("slot") == 1 - written) & F.col(self.DATE).isin(dates))
+        self._write(self._latest(kept.unionByName(changes)).hint("rebalance", self.DATE), self.merged, written)
