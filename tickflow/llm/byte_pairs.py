@@ -6,41 +6,42 @@ import base64
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickflow.llm.texts import by_size, texts_of, whole_texts
 
 #: The split pattern of the vocabularies that come as tiktoken rank files.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: UTF-8 bytes of the texts that share one word list.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 #: Distinct words whose ids a task remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 200_000
 
-#: Two kinds of rows for each block of texts: some of its distinct words with the codes
-#: that stand for them, and one row with its documents as word codes.
+#: Some of the distinct words of a block of texts, with the codes that stand for them.
+#: ``block_sum`` is a checksum of the block's codes.
 _WORDS = pa.schema(
+    {"bucket": pa.int32(), "block": pa.int64(), "block_sum": pa.int64(), "codes": pa.binary(), "words": pa.list_(pa.string())}
+)
+_WORDS_DDL = "bucket int, block long, block_sum long, codes binary, words array<string>"
+#: Two kinds of rows that meet again in their block: words with their ids, and the documents as word codes.
+_IDS = pa.schema(
     {
-        "bucket": pa.int32(),
         "block": pa.int64(),
+        "block_sum": pa.int64(),
         "codes": pa.binary(),
-        "n_codes": pa.int64(),
-        "words": pa.list_(pa.string()),
         "doc_ids": pa.list_(pa.int64()),
         "n_words": pa.list_(pa.int64()),
+        "ids": pa.binary(),
+        "n_ids": pa.list_(pa.int32()),
     }
 )
-_WORDS_DDL = (
-    "bucket int, block long, codes binary, n_codes long, words array<string>, doc_ids array<long>, n_words array<long>"
-)
-_IDS = pa.schema([*(field for field in _WORDS if field.name not in ("bucket", "words"))]).append(
-    pa.field("ids", pa.binary())
-).append(pa.field("n_ids", pa.list_(pa.int32())))
-_IDS_DDL = "block long, codes binary, n_codes long, doc_ids array<long>, n_words array<long>, ids binary, n_ids array<int>"
+_IDS_DDL = "block long, block_sum long, codes binary, doc_ids array<long>, n_words array<long>, ids binary, n_ids array<int>"
 _ENCODED = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 
 
@@ -71,69 +72,84 @@ def _row(schema: pa.Schema, **columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([columns], schema)
 
 
-def _split_blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+class _Block(NamedTuple):
+    """Texts as codes of their words, which are numbered from common to rare."""
+
+    number: int
+    doc_ids: list[int | None]
+    n_words: list[int]
+    codes: np.ndarray
+    code_of: dict[str, int]
+
+    def row(self, schema: pa.Schema, **columns) -> pa.RecordBatch:
+        return _row(schema, block=self.number, block_sum=zlib.crc32(self.codes), **columns)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     import regex
 
     pattern = regex.compile(WORD_PATTERN)
-    first = TaskContext.get().partitionId() << 32
-    for block, texts in enumerate(by_size(texts_of(batches), lambda text: text.n_bytes + 64, BLOCK_BYTES), first):
+    filled = (batch for batch in batches if batch.num_rows)
+    if (start := next(filled, None)) is None:
+        return
+    first = start.column("part")[0].as_py() << 32
+    whole = texts_of(chain([start], filled))
+    for number, texts in enumerate(by_size(whole, lambda text: text.n_bytes + 64, BLOCK_BYTES), first):
         seen: dict[str, int] = {}
         spelled = []
         for text in texts:
             words = pattern.findall(text.content.as_py())
-            spelled.append(np.fromiter((seen.setdefault(word, len(seen)) for word in words), np.int64, len(words)))
+            spelled.append(np.fromiter((seen.setdefault(word, len(seen)) for word in words), np.uint32, len(words)))
         flat = np.concatenate(spelled)
-        # Codes number the words from common to rare.
         code_of = np.empty(len(seen), np.uint32)
         code_of[np.argsort(-np.bincount(flat, minlength=len(seen)), kind="stable")] = np.arange(len(seen))
-        yield _row(
-            _WORDS,
-            bucket=block % buckets,
-            block=block,
-            codes=_pack(code_of[flat]),
-            n_codes=len(flat),
-            doc_ids=[text.doc_id for text in texts],
-            n_words=[len(words) for words in spelled],
-        )
+        codes = dict(zip(seen, code_of.tolist()))
+        yield _Block(number, [text.doc_id for text in texts], list(map(len, spelled)), code_of[flat], codes)
+
+
+def _spell_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches):
+        yield block.row(_IDS, codes=_pack(block.codes), doc_ids=block.doc_ids, n_words=block.n_words)
+
+
+def _list_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches):
         homes: dict[int, list[str]] = defaultdict(list)
-        for word in seen:
+        for word in block.code_of:
             homes[zlib.crc32(word.encode()) % buckets].append(word)
         for bucket, words in homes.items():
-            codes = code_of[[seen[word] for word in words]]
-            yield _row(_WORDS, bucket=bucket, block=block, codes=_pack(codes), n_codes=len(codes), words=words)
+            codes = np.array([block.code_of[word] for word in words], np.uint32)
+            yield block.row(_WORDS, bucket=bucket, codes=_pack(codes), words=words)
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
     import tiktoken
 
     encoding = tiktoken.Encoding("", pat_str=WORD_PATTERN, mergeable_ranks=load_ranks(ranks_file), special_tokens={})
-    known: dict[str, list[int]] = {}
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        if (words := row.pop("words")) is not None:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            ids: list[int] = []
-            n_ids = []
-            for word in words:
-                if (own := known.get(word)) is None:
-                    own = known[word] = encoding.encode_ordinary(word)
-                ids += own
-                n_ids.append(len(own))
-            row |= {"ids": _pack(np.array(ids, np.uint32)), "n_ids": n_ids}
+    known: dict[str, bytes] = {}
+    for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows)):
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        ids = []
+        for word in row.pop("words"):
+            if (own := known.get(word)) is None:
+                own = known[word] = np.array(encoding.encode_ordinary(word), "<u4").tobytes()
+            ids.append(own)
         del row["bucket"]
-        yield _row(_IDS, **row)
+        yield _row(_IDS, **row, ids=_pack(np.frombuffer(b"".join(ids), "<u4")), n_ids=[len(own) // 4 for own in ids])
 
 
 def _join_ids(rows: pa.Table) -> pa.Table:
     """A block's documents as token ids: each word code is replaced by the ids of its word."""
+    if len(set(rows["block_sum"].to_pylist())) != 1:
+        raise RuntimeError("the documents came in another order when they were read again; store them in a table first")
     known, documents = [], {}
-    for row in rows.to_pylist():
-        codes = _unpack(row["codes"], row["n_codes"])
+    for row in rows.drop_columns(["block", "block_sum"]).to_pylist():
         if row["n_ids"] is None:
-            documents = row | {"codes": codes}
+            documents = row | {"codes": _unpack(row["codes"], sum(row["n_words"]))}
         else:
             n_ids = np.array(row["n_ids"], np.int64)
-            known.append((codes, n_ids, _unpack(row["ids"], n_ids.sum())))
+            known.append((_unpack(row["codes"], len(n_ids)), n_ids, _unpack(row["ids"], n_ids.sum())))
     n_words = np.array(documents["n_words"], np.int64)
     if not known:
         return pa.Table.from_pydict({"doc_id": documents["doc_ids"], "n_tokens": 0 * n_words, "ids": [b""] * len(n_words)}, _ENCODED)
@@ -154,18 +170,22 @@ def encode(documents: DataFrame, ranks_file: str) -> DataFrame:
     ``ranks_file`` is a tiktoken rank file that every executor can read. The ids
     are those of the words of ``WORD_PATTERN``, without special tokens. A null or
     empty text has no ids, and repeated rows give repeated results. ``documents``
-    should come from a stored table, so that a task that runs again sees the same rows.
+    should come from a stored table, so that it has the same rows in the same order whenever it is read;
+    otherwise the job fails.
 
     Tasks split blocks of texts into words. The distinct words of all blocks are
     dealt out by word, so that each is encoded in one place however often it
     occurs, and a very common word costs one entry per block. The ids return to
     their block, which puts them back in the order of the text. Blocks, not
-    texts or words, meet in one task, and their size is bounded.
+    texts or words, meet in one task, and their size is bounded. The texts are split twice, for
+    their words and for the order of these, which moves half as much data as carrying the order along.
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = whole_texts(documents).mapInArrow(lambda batches: _split_blocks(batches, buckets), _WORDS_DDL)
+    texts = whole_texts(documents).withColumn("part", F.spark_partition_id())
+    words = texts.mapInArrow(lambda batches: _list_words(batches, buckets), _WORDS_DDL)
     encoded = words.repartition("bucket").mapInArrow(lambda batches: _encode_words(batches, ranks_file), _IDS_DDL)
-    return encoded.groupBy("block").applyInArrow(_join_ids, "doc_id long, n_tokens long, ids binary")
+    met = encoded.unionByName(texts.mapInArrow(_spell_documents, _IDS_DDL))
+    return met.groupBy("block").applyInArrow(_join_ids, "doc_id long, n_tokens long, ids binary")
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
