@@ -1,35 +1,75 @@
 """Passages that already occur in an earlier document, found exactly, down to single bytes.
 
 Two texts that share a passage of the minimum length also share the anchor that
-its bytes select. Stretches of text around shared anchors meet by anchor, and a
-suffix array of them shows which passages are equal: common prefixes are derived
-by increasing length on the Burrows-Wheeler order, up to the minimum length.
-Stretches with very common anchors never meet in one place: Spark reduces equal ones,
-and then their equal windows, to the smallest document that has them.
+its bytes select. Texts are dealt into groups once. Each group tells which anchors it has, learns
+which of them other texts have too, and sends the stretches of text around those, equal ones
+once. Stretches meet by anchor. On the Burrows-Wheeler transform of their text, intervals
+with a common prefix are extended backward up to the minimum length, and so tell
+which passages are equal. The groups then remove what an earlier document has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.texts import by_size, texts_of, whole_texts
+from tickflow.llm.texts import by_size, whole_texts
 
 #: Bytes of an anchor. Every passage holds at least one.
 ANCHOR = 20
-#: Bytes of text that one suffix array covers.
+#: Bytes of text that one transform covers.
 SUFFIX_BYTES = 1 << 20
-#: Text whose stretches share a bucket, on average. Larger inputs have more buckets, not larger ones.
-BUCKET_BYTES = 16 << 20
-#: An anchor with about this many stretches is common. One in ``SAMPLE`` documents is counted to find out.
-COMMON, SAMPLE = 16384, 256
+#: Text in a group, and text whose anchors share a bucket, on average. Larger inputs have more of them, not larger ones.
+GROUP_BYTES, BUCKET_BYTES = 8 << 20, 16 << 20
+#: An anchor with this many stretches is common. Its windows are compared one by one, and meet by their own bytes.
+COMMON = 16384
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit integers
 _PLACE = np.uint64((1 << 32) - 1)
+_ROWS = {
+    "bucket": pa.int32(),
+    "group_id": pa.int64(),
+    "anchors": pa.list_(pa.int64()),
+    "counts": pa.list_(pa.int32()),
+    "copies": pa.list_(pa.int64()),
+    "common": pa.list_(pa.int64()),
+    "numbers": pa.list_(pa.int32()),
+    "least": pa.list_(pa.int64()),
+    "most": pa.list_(pa.int64()),
+    "texts": pa.list_(pa.binary()),
+    "starts": pa.list_(pa.int32()),
+    "ends": pa.list_(pa.int32()),
+    "earliest": pa.list_(pa.int64()),
+}
+_TYPES = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary"}
+_ANCHORS = ("bucket", "group_id", "anchors", "counts")
+_SHARED = ("group_id", "anchors", "common")
+_CUT = ("bucket", "group_id", "anchors", "numbers", "least", "most", "texts")
+_FOUND = ("group_id", "numbers", "starts", "ends", "earliest")
+
+_REMOVED = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()})
+
+
+def _ddl(names: tuple[str, ...]) -> str:
+    types = {name: _ROWS[name] for name in names}
+    return ", ".join(f"{n} array<{_TYPES[t.value_type]}>" if pa.types.is_list(t) else f"{n} {_TYPES[t]}" for n, t in types.items())
+
+
+def _table(names: tuple[str, ...], rows: list[tuple]) -> pa.Table:
+    columns = zip(*rows) if rows else [[]] * len(names)
+    return pa.table({name: pa.array(column, _ROWS[name]) for name, column in zip(names, columns)})
+
+
+def _joined(rows: pa.Table, name: str) -> np.ndarray:
+    """The numbers in a column of lists, one list after another; null lists have none."""
+    return rows.column(name).combine_chunks().flatten().to_numpy()
 
 
 def _stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -72,9 +112,9 @@ def _stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
 def equal_windows(texts: list[bytes], length: int) -> np.ndarray:
     """A number for every byte of the joined texts, the same wherever ``length`` equal bytes start; -1 near the end of a text.
 
-    Suffixes are put in order by doubling sorted prefixes. The common prefixes of neighbours
-    then follow by increasing length: if the first bytes agree, two neighbours share one byte more than
-    the suffixes behind those bytes do. Only neighbours that still agree are extended, up to ``length``.
+    Suffixes are put in order by doubling sorted prefixes, which gives the Burrows-Wheeler transform. Intervals
+    of suffixes with a common prefix are then extended backward, breadth first, so that common prefixes come by
+    increasing length. Suffixes that are alone are not extended, and nothing beyond ``length``.
     """
     sizes = np.array([len(text) + 1 for text in texts])
     marked = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int64) + 1
@@ -95,184 +135,164 @@ def equal_windows(texts: list[bytes], length: int) -> np.ndarray:
         behind = np.concatenate([rank[known:], np.zeros(min(known, n), np.int64)])[:n]
         rank = rank * n + behind
         known *= 2
-    row = np.empty(n + 1, np.int64)
-    row[order] = np.arange(n)
-    row[n] = row[n - 1]
+    # The Burrows-Wheeler transform holds the byte before each suffix. Sorted by that byte, with the order
+    # kept among equal ones, its rows are the suffixes again: ``before[r]`` is the row that extends backward to row r.
+    before = np.argsort(marked[order - 1], kind="stable")
     first = marked[order]
-    differs = np.concatenate([[True], first[1:] != first[:-1]]) | (first == 0)
-    behind = row[order + 1]
-    equal = np.flatnonzero(~differs)
+    # Where an interval of rows begins. At first, an interval has one byte in common.
+    begins = np.concatenate([[True], first[1:] != first[:-1]]) | (first == 0)
+    inner = np.flatnonzero(~begins)
     for _ in range(length - 1):
-        groups = np.cumsum(differs)
-        ends_here = groups[behind[equal]] != groups[behind[equal - 1]]
-        differs[equal[ends_here]] = True
-        equal = equal[~ends_here]
-        if not len(equal):
+        # All intervals are extended backward by every byte at once: two rows stay
+        # together if the rows that they extend were in one interval.
+        intervals = np.cumsum(begins)
+        parted = intervals[before[inner]] != intervals[before[inner - 1]]
+        begins[inner[parted]] = True
+        inner = inner[~parted]
+        if not len(inner):
             break
     number = np.empty(n, np.int64)
-    number[order] = np.cumsum(differs)
+    number[order] = np.cumsum(begins)
     left = np.repeat(np.cumsum(sizes), sizes) - 1 - np.arange(n)
     return np.where(left >= length, number, -1)
 
 
-def _by_bucket(home: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _by_number(home: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The places of every number in ``home``."""
-    order = np.argsort(home)
+    order = np.argsort(home, kind="stable")
     found, starts = np.unique(home[order], return_index=True)
-    yield from zip(found.tolist(), np.split(order, starts[1:]))
-
-
-def _slots(anchors: np.ndarray) -> np.ndarray:
-    """Anchors as numbers of 20 bits, so that a list of common ones stays short."""
-    return (anchors >> np.uint64(44)).astype(np.int64)
-
-
-def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The anchor of every stretch, and its slot."""
-    for part in by_size(texts_of(batches), lambda text: text.n_bytes, 2 << 20):
-        anchors = _stretches([text.content.as_buffer().to_pybytes() for text in part], length)[0]
-        yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(_slots(anchors))], ["anchor", "slot"])
-
-
-def common_slots(texts: DataFrame, length: int) -> np.ndarray:
-    """The slots of common anchors. Rarer anchors in these slots are treated like them, with the same result."""
-    sample = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
-    counted = sample.mapInArrow(lambda batches: _anchors(batches, length), "anchor long, slot long").groupBy("anchor", "slot").count()
-    found = counted.filter(F.col("count") >= COMMON // SAMPLE).select("slot").distinct().toArrow()
-    return found.column("slot").to_numpy()
-
-
-def _pieces(batches: Iterator[pa.RecordBatch], length: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The text of every stretch with a common anchor, once for a few texts, with all places where it starts in them."""
-    for part in by_size(texts_of(batches), lambda text: text.n_bytes, 2 << 20):
-        ids = np.array([text.doc_id for text in part], np.int64)
-        contents = [text.content.as_buffer().to_pybytes() for text in part]
-        anchors, owner, first, last = _stretches(contents, length)
-        at = np.flatnonzero(np.isin(_slots(anchors), common))
-        places: dict[bytes, list[tuple[int, int]]] = {}
-        for text, a, b in zip(owner[at].tolist(), first[at].tolist(), last[at].tolist()):
-            places.setdefault(contents[text][a : b + length], []).append((int(ids[text]), a))
-        columns = [[[doc_id for doc_id, _ in own] for own in places.values()], [[a for _, a in own] for own in places.values()]]
-        lists = [pa.array(column, pa.list_(pa.int64())) for column in columns]
-        yield pa.RecordBatch.from_arrays([pa.array(list(places), pa.binary()), *lists], ["piece", "doc_id", "first"])
-
-
-def _common_repeats(texts: DataFrame, length: int, common: np.ndarray) -> DataFrame:
-    """``doc_id, start, end`` of repeated passages in stretches with common anchors.
-
-    All windows of a stretch hold its anchor, so they overlap, and those that are repeated make one passage.
-    """
-    found = texts.mapInArrow(lambda batches: _pieces(batches, length, common), "piece binary, doc_id array<long>, first array<long>")
-    found = found.checkpoint()
-    pieces = found.groupBy("piece").agg(F.min(F.array_min("doc_id")).alias("least"), F.max(F.array_max("doc_id")).alias("most"))
-    places = pieces.select("*", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - length)).alias("at"))
-    window = F.substring("piece", F.col("at") + 1, F.lit(length))
-    earliest = places.groupBy(window.alias("window")).agg(F.min("least").alias("earliest"))
-    repeated = places.join(earliest, window == F.col("window")).filter("earliest < most")
-    known = repeated.groupBy("piece").agg(F.collect_list(F.struct("at", "earliest")).alias("windows"))
-    hits = F.filter("windows", lambda window: window["earliest"] < F.col("doc_id"))["at"]
-    return (
-        found.join(known, "piece")
-        .select("windows", F.inline(F.arrays_zip("doc_id", "first")))
-        .select("doc_id", "first", hits.alias("hits"))
-        .filter(F.size("hits") > 0)
-        .select("doc_id", (F.col("first") + F.array_min("hits")).alias("start"), (F.col("first") + F.array_max("hits") + length).alias("end"))
-    )
-
-
-def _deal(batches: Iterator[pa.RecordBatch], length: int, buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The stretches of the texts without common anchors, dealt out by anchor."""
-    for part in by_size(texts_of(batches), lambda text: text.n_bytes, 2 << 20):
-        ids = np.array([text.doc_id for text in part], np.int64)
-        anchors, owner, first, last = _stretches([text.content.as_buffer().to_pybytes() for text in part], length)
-        rare = ~np.isin(_slots(anchors), common)
-        anchors, owner, first, last = anchors[rare], owner[rare], first[rare], last[rare]
-        for bucket, at in _by_bucket((anchors >> np.uint64(40)) % np.uint64(buckets)):
-            columns = [[bucket], [anchors[at].view(np.int64)], [ids[owner[at]]], [first[at].astype(np.int32)], [last[at].astype(np.int32)]]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["bucket", "anchor", "doc_id", "first", "last"])
-
-
-def _shared(stretches: pa.Table) -> pa.Table:
-    """The stretches of one bucket whose anchors several documents have, by document."""
-    bucket = stretches.column("bucket")[0].as_py()
-    anchor, doc_id, first, last = (
-        np.concatenate([part.values.to_numpy() for part in stretches.column(name)]) for name in ("anchor", "doc_id", "first", "last")
-    )
-    order = np.lexsort((doc_id, anchor))
-    starts = np.flatnonzero(np.diff(anchor[order], prepend=anchor[order[0]] - 1 if len(order) else 0))
-    ends = np.append(starts[1:], len(order))
-    several = doc_id[order[starts]] != doc_id[order[ends - 1]]
-    kept = order[np.repeat(several, ends - starts)]
-    rows = [(int(doc), bucket, first[kept[at]], last[kept[at]], anchor[kept[at]]) for doc, at in _by_bucket(doc_id[kept])]
-    columns = zip(*rows) if rows else [[]] * 5
-    types = [pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64())]
-    return pa.table([pa.array(column, kind) for column, kind in zip(columns, types)], ["doc_id", "bucket", "first", "last", "anchor"])
-
-
-def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The text of every shared stretch, for the bucket it came from."""
-    for batch in batches:
-        texts = []
-        for text, first, last in zip(batch.column("text"), batch.column("first"), batch.column("last")):
-            content = text.as_buffer().to_pybytes()
-            texts.append([content[a : b + length] for a, b in zip(first.as_py(), last.as_py())])
-        yield batch.select(["bucket", "doc_id", "anchor", "first"]).append_column("texts", pa.array(texts, pa.list_(pa.binary())))
-
-
-def _repeats(rows: pa.Table, length: int) -> pa.Table:
-    """For the stretches of one bucket: the bytes of each document that are in passages of an earlier one."""
-    counts = rows.column("first").combine_chunks().value_lengths().to_numpy()
-    doc_id = np.repeat(rows.column("doc_id").to_numpy(), counts)
-    anchor, first = (rows.column(name).combine_chunks().flatten().to_numpy() for name in ("anchor", "first"))
-    texts = rows.column("texts").combine_chunks().flatten().to_pylist()
-    found: list[tuple[int, int, int]] = []
-    groups = (at for _, at in _by_bucket(anchor))
-    for part in by_size(groups, lambda at: len(at) * 2 * length, SUFFIX_BYTES):
-        # Copies of one stretch are one text, with the smallest document that has it.
+    if len(found):
+        yield from zip(found.tolist(), np.split(order, starts[1:]))
+
+
+class _Group(NamedTuple):
+    """The rows of a group in a fixed order; ``copied`` tells which are copies of an earlier document."""
+
+    doc_ids: list[int | None]
+    contents: list[bytes]
+    copied: list[bool]
+
+    @classmethod
+    def of(cls, texts: pa.Table, told: pa.Table) -> _Group:
+        texts = texts.sort_by("key")
+        copies = set(_joined(told, "copies").tolist())
+        contents = texts.column("text").cast(pa.binary()).to_pylist()
+        return cls(texts.column("doc_id").to_pylist(), contents, [key in copies for key in texts.column("key").to_pylist()])
+
+    def stretches(self, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """``_stretches`` of the rows to compare, with the number of the row instead of the text."""
+        rows = [row for row, doc_id in enumerate(self.doc_ids) if doc_id is not None and not self.copied[row]]
+        for part in by_size(rows, lambda row: len(self.contents[row]), 2 << 20):
+            anchors, owner, first, last = _stretches([self.contents[row] for row in part], length)
+            yield anchors.view(np.int64), np.array(part, np.int64)[owner], first, last
+
+    def shared(self, told: pa.Table, length: int) -> dict[tuple[int, bytes], list[tuple[int, int]]]:
+        """The anchor and text of every stretch that others may have, with the rows and places where it starts."""
+        shared, common = np.unique(_joined(told, "anchors")), set(_joined(told, "common").tolist())
+        found: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
+        for anchors, rows, first, last in self.stretches(length):
+            at = np.flatnonzero(np.isin(anchors, shared))
+            for anchor, row, a, b in zip(anchors[at].tolist(), rows[at].tolist(), first[at].tolist(), last[at].tolist()):
+                content = self.contents[row]
+                if anchor not in common:
+                    found.setdefault((anchor, content[a : b + length]), []).append((row, a))
+                    continue
+                for start in range(a, b + 1):
+                    window = content[start : start + length]
+                    own = int.from_bytes(blake2b(window, digest_size=8).digest(), "little", signed=True)
+                    found.setdefault((own, window), []).append((row, start))
+        return found
+
+
+def _bucket(anchors: np.ndarray, buckets: int) -> np.ndarray:
+    return (anchors.view(np.uint64) >> np.uint64(32)).astype(np.int64) % buckets
+
+
+def _list_anchors(texts: pa.Table, told: pa.Table, length: int, buckets: int) -> pa.Table:
+    """The different anchors of a group, and how many stretches each has; 1 only if it is in one document."""
+    if not texts.num_rows:
+        return _table(_ANCHORS, [])
+    found = list(_Group.of(texts, told).stretches(length))
+    anchors, counts = np.unique(np.concatenate([part[0] for part in found] or [np.zeros(0, np.int64)]), return_counts=True)
+    group_id = texts.column("group_id")[0].as_py()
+    return _table(_ANCHORS, [(bucket, group_id, anchors[at], counts[at]) for bucket, at in _by_number(_bucket(anchors, buckets))])
+
+
+def _share(rows: pa.Table) -> pa.Table:
+    """For the groups of one bucket: the anchors with more than one stretch, and the common ones among them."""
+    anchors, counts = _joined(rows, "anchors"), _joined(rows, "counts")
+    group = np.repeat(rows.column("group_id").to_numpy(), rows.column("anchors").combine_chunks().value_lengths().to_numpy())
+    _, number = np.unique(anchors, return_inverse=True)
+    total = np.bincount(number, counts)[number]
+    at = np.flatnonzero(total > 1)
+    return _table(_SHARED, [(g, anchors[at[own]], anchors[at[own]][total[at[own]] >= COMMON]) for g, own in _by_number(group[at])])
+
+
+def _cut(texts: pa.Table, told: pa.Table, length: int, buckets: int) -> pa.Table:
+    """The text of every stretch of a group that others may have, once, with the smallest and largest document."""
+    if not texts.num_rows:
+        return _table(_CUT, [])
+    group = _Group.of(texts, told)
+    found = group.shared(told, length)
+    anchors = np.array([anchor for anchor, _ in found], np.int64)
+    pieces, ids = [text for _, text in found], [[group.doc_ids[row] for row, _ in places] for places in found.values()]
+    least, most = np.array([min(own) for own in ids], np.int64), np.array([max(own) for own in ids], np.int64)
+    group_id = texts.column("group_id")[0].as_py()
+    rows = []
+    for bucket, at in _by_number(_bucket(anchors, buckets)):
+        rows.append((bucket, group_id, anchors[at], at.astype(np.int32), least[at], most[at], [pieces[i] for i in at.tolist()]))
+    return _table(_CUT, rows)
+
+
+def _find(rows: pa.Table, length: int) -> pa.Table:
+    """For the stretches of one bucket: the runs of windows that an earlier document has, and the earliest one."""
+    anchors, numbers, least, most = (_joined(rows, name) for name in ("anchors", "numbers", "least", "most"))
+    group = np.repeat(rows.column("group_id").to_numpy(), rows.column("anchors").combine_chunks().value_lengths().to_numpy())
+    texts = rows.column("texts").combine_chunks().flatten()
+    found: list[tuple[int, int, int, int, int]] = []
+    for part in by_size((at for _, at in _by_number(anchors)), lambda at: len(at) * 2 * length, SUFFIX_BYTES):
+        # Equal stretches of several groups are one text, with the smallest document that has it.
         own: dict[bytes, list[int]] = {}
         for at in np.concatenate(part).tolist():
-            own.setdefault(texts[at], []).append(at)
+            own.setdefault(texts[at].as_py(), []).append(at)
         sizes = np.array([len(text) + 1 for text in own])
-        least = np.array([doc_id[places].min() for places in own.values()])
         number = equal_windows(list(own), length)
         earliest = np.full(number.max() + 2, np.iinfo(np.int64).max)
-        np.minimum.at(earliest, number, np.repeat(least, sizes))
+        np.minimum.at(earliest, number, np.repeat([least[places].min() for places in own.values()], sizes))
         by_window = earliest[number]
-        starts = np.cumsum(sizes) - sizes
-        bounds = np.stack([starts, starts + sizes - length], axis=1).ravel()
-        low, high = np.minimum.reduceat(by_window, bounds)[::2].tolist(), np.maximum.reduceat(by_window, bounds)[::2].tolist()
-        for start, size, least_id, most_id, places in zip(starts.tolist(), sizes.tolist(), low, high, own.values()):
+        for start, size, places in zip((np.cumsum(sizes) - sizes).tolist(), sizes.tolist(), own.values()):
             windows = by_window[start : start + size - length]
+            begins = np.flatnonzero(np.diff(windows, prepend=-1 - windows[0])).tolist()
+            runs = list(zip(begins, [*begins[1:], len(windows)], windows[begins].tolist()))
             for at in places:
-                if doc_id[at] <= least_id:
-                    continue
-                if doc_id[at] > most_id:
-                    found.append((int(doc_id[at]), int(first[at]), int(first[at]) + size - 1))
-                    continue
-                hit = np.flatnonzero(np.diff(windows < doc_id[at], prepend=False, append=False)).tolist()
-                found += [(int(doc_id[at]), int(first[at]) + a, int(first[at]) + b - 1 + length) for a, b in zip(hit[::2], hit[1::2])]
-    columns = zip(*found) if found else [[]] * 3
-    return pa.table([pa.array(column, pa.int64()) for column in columns], ["doc_id", "start", "end"])
-
-
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        removed, spans, kept = [], [], []
-        for text, starts, ends in zip(batch.column("text"), batch.column("starts"), batch.column("ends")):
-            content, pieces, at, total, count = text.as_buffer().to_pybytes(), [], 0, 0, 0
-            end = None
-            for start, stop in sorted(zip(starts.as_py() or (), ends.as_py() or ())):
-                if end is None or start > end:
-                    pieces.append(content[at:start])
-                    count, total, end = count + 1, total + stop - start, stop
-                elif stop > end:
-                    total, end = total + stop - end, stop
-                at = end
-            removed.append(total)
-            spans.append(count)
-            kept.append(b"".join([*pieces, content[at:]]))
-        columns = [batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_removed", "n_spans", "kept"])
+                found += [(int(group[at]), int(numbers[at]), a, b, first) for a, b, first in runs if first < most[at]]
+    columns = np.array(found, np.int64).reshape(-1, 5).T
+    return _table(_FOUND, [(g, *(column[at] for column in columns[1:])) for g, at in _by_number(columns[0])])
+
+
+def _remove(texts: pa.Table, told: pa.Table, length: int) -> pa.Table:
+    """The rows of a group without what an earlier document has."""
+    if not texts.num_rows:
+        return _REMOVED.empty_table()
+    group = _Group.of(texts, told)
+    places = list(group.shared(told, length).values())
+    spans: list[list[tuple[int, int]]] = [[(0, len(text))] if copy else [] for text, copy in zip(group.contents, group.copied)]
+    for number, a, b, earliest in zip(*(_joined(told, name).tolist() for name in _FOUND[1:])):
+        for row, start in places[number]:
+            if earliest < group.doc_ids[row]:
+                spans[row].append((start + a, start + b - 1 + length))
+    rows = []
+    for doc_id, content, own in zip(group.doc_ids, group.contents, spans):
+        merged: list[list[int]] = []
+        for start, end in sorted(own):
+            if merged and start <= merged[-1][1]:
+                merged[-1][1] = max(end, merged[-1][1])
+            else:
+                merged.append([start, end])
+        bounds = [0, *(at for span in merged for at in span), len(content)]
+        kept = b"".join(content[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
+        rows.append((doc_id, len(content), len(content) - len(kept), len(merged), kept))
+    return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _REMOVED)], schema=_REMOVED)
 
 
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -281,43 +301,34 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     ``kept`` is the text's UTF-8 bytes without each byte that is part of a run of ``length`` bytes which
     also starts in a document with a smaller ``doc_id``. Runs are judged on the whole texts, not on what
     is left of them, and never cross documents. ``n_spans`` counts the removed stretches. Null
-    texts are empty. Rows that share a ``doc_id`` are judged together and do not repeat each other;
-    rows without one are kept whole and not compared.
+    texts are empty. Rows that share a ``doc_id`` do not repeat each other; rows without one are kept
+    whole and not compared. An empty table gives an empty one.
 
-    Exact copies are settled by a digest. The other texts are cut into stretches by anchor, and only
-    those with an anchor that several documents have are compared byte by byte. Anchors of very
-    many stretches are found in a sample, and theirs are compared by aggregation instead.
+    Exact copies are settled by a digest. Whole texts are shuffled once, into groups, and stay there. Only stretches
+    with an anchor that occurs again leave their group, equal ones once, so a passage that
+    very many documents have costs one row per group.
     """
     spark = documents.sparkSession
-    texts = whole_texts(documents)
-    about = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")).checkpoint()
+    texts = whole_texts(documents).withColumn("key", F.xxhash64("doc_id", "text"))
+    about = texts.select("doc_id", "key", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")).checkpoint()
+    n_bytes = about.agg(F.sum("n_bytes")).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
+    group_id = F.pmod("key", F.lit(n_bytes // GROUP_BYTES + 1)).alias("group_id")
     firsts = about.filter("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = about.join(firsts, "digest").filter(f"doc_id > first_id and n_bytes >= {length}").select("doc_id").distinct().checkpoint()
+    copies = about.join(firsts, "digest").filter(f"doc_id > first_id and n_bytes >= {length}")
+    copies = copies.groupBy(group_id).agg(F.collect_set("key").alias("copies")).checkpoint()
 
-    n_bytes = about.agg(F.sum("n_bytes")).first()[0] or 0
-    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
-    compared = texts.filter("doc_id is not null").join(copies, "doc_id", "left_anti")
-    common = common_slots(compared, length)
-    dealt = compared.mapInArrow(
-        lambda batches: _deal(batches, length, buckets, common),
-        "bucket long, anchor array<long>, doc_id array<long>, first array<int>, last array<int>",
-    )
-    stretches = "doc_id long, bucket int, first array<int>, last array<int>, anchor array<long>"
-    shared = dealt.groupBy("bucket").applyInArrow(_shared, stretches)
-    cut = shared.join(texts, "doc_id").mapInArrow(
-        lambda batches: _cut(batches, length), "bucket int, doc_id long, anchor array<long>, first array<int>, texts array<binary>"
-    )
-    repeats = cut.groupBy("bucket").applyInArrow(lambda rows: _repeats(rows, length), "doc_id long, start long, end long")
-    if len(common):
-        repeats = repeats.unionByName(_common_repeats(texts.filter("doc_id is not null"), length, common))
-    spans = repeats.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    whole = copies.select("doc_id", F.lit(True).alias("copy"))
-    size = F.octet_length("text").cast("long")
-    marked = texts.join(spans, "doc_id", "left").join(whole, "doc_id", "left").select(
-        "doc_id",
-        "text",
-        F.when(F.col("copy"), F.array(F.lit(0).cast("long"))).otherwise(F.col("starts")).alias("starts"),
-        F.when(F.col("copy"), F.array(size)).otherwise(F.col("ends")).alias("ends"),
-    )
-    removed = marked.mapInArrow(_remove, "doc_id long, n_removed long, n_spans long, kept binary")
-    return removed.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", "kept")
+    def told(*tables: DataFrame) -> DataFrame:
+        """What the groups have to know, as one table."""
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables, copies)
+
+    groups = texts.select("*", group_id).groupBy("group_id")
+
+    def in_groups(step: Callable, known: DataFrame, schema: str, *options: int) -> DataFrame:
+        return groups.cogroup(known.groupBy("group_id")).applyInArrow(lambda rows, other: step(rows, other, length, *options), schema)
+
+    anchors = in_groups(_list_anchors, told(), _ddl(_ANCHORS), buckets)
+    shared = anchors.groupBy("bucket").applyInArrow(_share, _ddl(_SHARED)).checkpoint()
+    stretches = in_groups(_cut, told(shared), _ddl(_CUT), buckets)
+    found = stretches.groupBy("bucket").applyInArrow(lambda rows: _find(rows, length), _ddl(_FOUND))
+    return in_groups(_remove, told(shared, found), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
