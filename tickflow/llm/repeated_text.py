@@ -209,22 +209,28 @@ def _bucket(anchors: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _list_anchors(texts: pa.Table, told: pa.Table, length: int, buckets: int) -> pa.Table:
-    """The different anchors of a group, and how many stretches each has; 1 only if it is in one document."""
-    if not texts.num_rows:
+    """The different anchors of a group, and how many stretches each has; below 0 if all are in one document."""
+    found = list(_Group.of(texts, told).stretches(length)) if texts.num_rows else []
+    if not found:
         return _table(_ANCHORS, [])
-    found = list(_Group.of(texts, told).stretches(length))
-    anchors, counts = np.unique(np.concatenate([part[0] for part in found] or [np.zeros(0, np.int64)]), return_counts=True)
-    group_id = texts.column("group_id")[0].as_py()
+    anchors, rows = (np.concatenate([part[column] for part in found]) for column in (0, 1))
+    order = np.argsort(anchors, kind="stable")
+    anchors, rows = anchors[order], rows[order]
+    starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]) if len(anchors) else [])
+    ends = np.append(starts[1:], len(anchors))[: len(starts)]
+    counts = np.where(rows[starts] == rows[ends - 1], starts - ends, ends - starts)
+    anchors, group_id = anchors[starts], texts.column("group_id")[0].as_py()
     return _table(_ANCHORS, [(bucket, group_id, anchors[at], counts[at]) for bucket, at in _by_number(_bucket(anchors, buckets))])
 
 
 def _share(rows: pa.Table) -> pa.Table:
-    """For the groups of one bucket: the anchors with more than one stretch, and the common ones among them."""
+    """For the groups of one bucket: the anchors that several documents have, and the common ones among them."""
     anchors, counts = _joined(rows, "anchors"), _joined(rows, "counts")
     group = np.repeat(rows.column("group_id").to_numpy(), rows.column("anchors").combine_chunks().value_lengths().to_numpy())
     _, number = np.unique(anchors, return_inverse=True)
-    total = np.bincount(number, counts)[number]
-    at = np.flatnonzero(total > 1)
+    several = np.bincount(number, np.where(counts > 0, 2, 1))[number] > 1
+    total = np.bincount(number, np.abs(counts))[number]
+    at = np.flatnonzero(several)
     return _table(_SHARED, [(g, anchors[at[own]], anchors[at[own]][total[at[own]] >= COMMON]) for g, own in _by_number(group[at])])
 
 
@@ -327,8 +333,9 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     def in_groups(step: Callable, known: DataFrame, schema: str, *options: int) -> DataFrame:
         return groups.cogroup(known.groupBy("group_id")).applyInArrow(lambda rows, other: step(rows, other, length, *options), schema)
 
+    # One query for all steps, so that the groups' texts are shuffled once.
     anchors = in_groups(_list_anchors, told(), _ddl(_ANCHORS), buckets)
-    shared = anchors.groupBy("bucket").applyInArrow(_share, _ddl(_SHARED)).checkpoint()
+    shared = anchors.groupBy("bucket").applyInArrow(_share, _ddl(_SHARED))
     stretches = in_groups(_cut, told(shared), _ddl(_CUT), buckets)
     found = stretches.groupBy("bucket").applyInArrow(lambda rows: _find(rows, length), _ddl(_FOUND))
     return in_groups(_remove, told(shared, found), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
