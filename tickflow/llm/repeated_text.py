@@ -130,6 +130,8 @@ def equal_windows(texts: list[bytes], length: int) -> np.ndarray:
         steps = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
         rank = np.empty(n, np.int64)
         rank[order] = steps
+        if known <= length:
+            common, prefix = known, rank
         if known >= length:
             break
         behind = np.concatenate([rank[known:], np.zeros(min(known, n), np.int64)])[:n]
@@ -137,12 +139,11 @@ def equal_windows(texts: list[bytes], length: int) -> np.ndarray:
         known *= 2
     # The Burrows-Wheeler transform holds the byte before each suffix. Sorted by that byte, with the order
     # kept among equal ones, its rows are the suffixes again: ``before[r]`` is the row that extends backward to row r.
-    before = np.argsort(marked[order - 1], kind="stable")
-    first = marked[order]
-    # Where an interval of rows begins. At first, an interval has one byte in common.
-    begins = np.concatenate([[True], first[1:] != first[:-1]]) | (first == 0)
+    before = np.argsort(marked[order - 1].astype(np.uint16), kind="stable")
+    # Where an interval of rows begins. At first, an interval has the last prefix that is not too long in common.
+    begins = np.concatenate([[True], prefix[order[1:]] != prefix[order[:-1]]]) | (marked[order] == 0)
     inner = np.flatnonzero(~begins)
-    for _ in range(length - 1):
+    for _ in range(length - common):
         # All intervals are extended backward by every byte at once: two rows stay
         # together if the rows that they extend were in one interval.
         intervals = np.cumsum(begins)
