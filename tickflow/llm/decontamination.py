@@ -17,7 +17,9 @@ from tickflow.llm.texts import whole_texts
 
 #: Words that count within a seed. Whichever word of every five is replaced, one of the masks fits in between.
 MASKS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 5))
-_SPAN = 6
+#: Further masks for items with fewer than ``SHORT`` words, which have less room for them.
+SHORT_MASKS = ((0, 1, 2, 3, 4), (0, 2, 3, 4, 5), (0, 1, 2, 4, 5), (0, 1, 2, 3, 6))
+LEAST_WORDS, SHORT = 6, 13
 #: Benchmark seeds up to which they are copied to every executor (about 100 MB); more are joined by shuffling.
 BROADCAST_SEEDS = 2_000_000
 
@@ -27,28 +29,30 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def _seeds(words: Column) -> Column:
-    """For every mask and each place where a whole span follows: the place, and the hash of the masked words."""
+def _seeds(words: Column, masks: tuple[tuple[int, ...], ...]) -> Column:
+    """For every mask and each place where it fits: the place, and the hash of the masked words."""
 
     def seed(words: Column, mask: tuple[int, ...]) -> Callable[[Column], Column]:
         def at_place(at: Column) -> Column:
-            hashed = F.xxhash64(F.lit(mask[2]), *(F.get(words, at + offset) for offset in mask))
+            hashed = F.xxhash64(F.lit(sum(1 << offset for offset in mask)), *(F.get(words, at + offset) for offset in mask))
             return F.struct(at.alias("at"), hashed.alias("seed"))
 
         return at_place
 
     def seeds(words: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(words) - _SPAN)
-        every = F.concat(*(F.transform(places, seed(words, mask)) for mask in MASKS))
-        return F.when(F.size(words) >= _SPAN, every)
+        def fitting(mask: tuple[int, ...]) -> Column:
+            places = F.sequence(F.lit(0), F.greatest(F.size(words) - mask[-1] - 1, F.lit(0)))
+            return F.transform(F.when(F.size(words) > mask[-1], places).otherwise(F.array().cast("array<int>")), seed(words, mask))
+
+        return F.concat(*map(fitting, masks))
 
     # As the variable of a lambda the words are split once, not again for each place.
     return F.transform(F.array(words), seeds)[0]
 
 
-def _seed_rows(texts: DataFrame, key: str) -> DataFrame:
+def _seed_rows(texts: DataFrame, key: str, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     """``key``, the place ``at`` and the ``seed`` for every mask and place of a text."""
-    return texts.select(key, F.inline(_seeds(_words(F.col("text")))))
+    return texts.select(key, F.inline(_seeds(_words(F.col("text")), masks)))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, length: int = 13, similarity: float = 0.8) -> DataFrame:
@@ -56,7 +60,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, length: int = 13, sim
 
     ``benchmark`` has ``item_id`` and ``text``. A passage is a stretch of
     ``length`` words (or a whole item with fewer) of which at least ``similarity`` are
-    equal, word for word, with at most single words replaced. Case and marks do not
+    equal, word for word, with at most single words replaced (in whole short items, any words). Case and marks do not
     count. Each pair of document and item gives one row with its best passage:
     where it starts among the document's words, its length and the equal words. Items of fewer
     than 6 words cannot be told from chance and never match. Null texts are empty. Rows
@@ -69,8 +73,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, length: int = 13, sim
     """
     texts = whole_texts(documents)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
-    known = _seed_rows(items, "item_id").withColumnRenamed("at", "item_at").distinct().checkpoint()
-    hits = _seed_rows(texts, "doc_id").join(F.broadcast(known) if known.count() <= BROADCAST_SEEDS else known, "seed")
+    items = items.filter(F.size(_words(F.col("text"))) >= LEAST_WORDS)
+    # Only short items need all masks, and few benchmarks have any.
+    masks = MASKS + (() if items.filter(F.size(_words(F.col("text"))) < SHORT).isEmpty() else SHORT_MASKS)
+    known = _seed_rows(items, "item_id", masks).withColumnRenamed("at", "item_at").distinct().checkpoint()
+    hits = _seed_rows(texts, "doc_id", masks).join(F.broadcast(known) if known.count() <= BROADCAST_SEEDS else known, "seed")
     aligned = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
 
     # One row for each word of an item against the document, for each way that the two line up.
