@@ -56,27 +56,50 @@ def _spans(pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
 def _transitions(value: Column) -> Column:
     """Pairs of neighbouring characters as numbers below ``_STATES`` squared."""
 
-    def state(at: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substring(value, at, F.lit(1)))
+    def pairs(characters: Column) -> Column:
+        states = F.transform(characters, lambda character: F.instr(F.lit(ALPHABET), character))
+        return F.transform(F.arrays_zip(states.alias("a"), F.slice(states, 2, F.size(states)).alias("b")), _pair)
 
-    pairs = F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda at: state(at) * _STATES + state(at + 1))
-    return F.when(F.length(value) > 1, pairs).otherwise(F.array().cast("array<int>"))
+    # As the variable of a lambda the value is cut into characters once. The last one has no successor.
+    found = F.transform(F.array(F.split(value, "")), pairs)[0]
+    return F.filter(found, lambda pair: pair.isNotNull())
+
+
+def _pair(states: Column) -> Column:
+    return states["a"] * _STATES + states["b"]
+
+
+def _ratio(value: Column, models: np.ndarray) -> Column:
+    """How much better random strings explain ``value`` than ordinary identifiers do, as a log-likelihood ratio."""
+    return F.aggregate(_transitions(value), F.lit(0.0), lambda total, pair: total + F.get(F.lit(models), pair))
 
 
 def text_samples(documents: DataFrame) -> DataFrame:
     """Labelled samples from the texts themselves: ``value``, and whether it is ``random``.
 
-    Long values that the certain patterns find are samples of random strings.
-    The first long word of every text is a sample of ordinary identifiers.
+    Long values that the certain patterns find are samples of random strings, and all
+    other long words are samples of ordinary identifiers.
     """
     certain = F.concat(
         *(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)) for pattern, group in ((_ASSIGN, 2), (_HEX, 0)))
     )
-    random = F.transform(
-        F.filter(certain, lambda value: F.length(value) >= 16), lambda value: F.struct(value.alias("value"), F.lit(True).alias("random"))
-    )
-    word = F.struct(F.regexp_extract("text", _IDENTIFIER, 0).alias("value"), F.lit(False).alias("random"))
-    return whole_texts(documents).select(F.inline(F.concat(random, F.array(word)))).filter("value != ''")
+    random = F.filter(certain, lambda value: F.length(value) >= 16)
+    rest = F.regexp_replace("text", f"{_ASSIGN}|{_ACCESS}|{_HEX}", " ")
+
+    def labelled(values: Column, random: bool) -> Column:
+        return F.transform(values, lambda value: F.struct(value.alias("value"), F.lit(random).alias("random")))
+
+    ordinary = F.regexp_extract_all(rest, F.lit(_IDENTIFIER), F.lit(0))
+    return whole_texts(documents).select(F.inline(F.concat(labelled(random, True), labelled(ordinary, False))))
+
+
+def _train(samples: DataFrame) -> np.ndarray:
+    pairs = samples.select("random", F.explode(_transitions(F.col("value"))).alias("pair"))
+    counts = np.ones((2, _STATES, _STATES))
+    for row in pairs.groupBy("random", "pair").count().collect():
+        counts[int(row["random"]), row["pair"] // _STATES, row["pair"] % _STATES] += row["count"]
+    ordinary, random = np.log(counts / counts.sum(axis=2, keepdims=True))
+    return (random - ordinary).ravel()
 
 
 def train_markov_models(samples: DataFrame) -> np.ndarray:
@@ -85,27 +108,25 @@ def train_markov_models(samples: DataFrame) -> np.ndarray:
     ``samples`` has ``value`` and ``random``. Pairs are counted over all samples;
     only the counts, at most two per pair of characters, reach the driver.
     Every pair counts once more than it occurs, so unseen ones are possible.
+
+    Texts hold secrets that no certain pattern finds, so some samples of ordinary identifiers are random strings.
+    The models are therefore trained twice: first with the ordinary samples that have no digit, which long random strings
+    nearly always do, and then without those that the first models take for random.
+    Without samples no string is more likely random than not.
     """
-    pairs = samples.filter("random is not null").select("random", F.explode(_transitions(F.col("value"))).alias("pair"))
-    counts = np.ones((2, _STATES, _STATES))
-    for row in pairs.groupBy("random", "pair").count().collect():
-        counts[int(row["random"]), row["pair"] // _STATES, row["pair"] % _STATES] += row["count"]
-    ordinary, random = np.log(counts / counts.sum(axis=2, keepdims=True))
-    return (random - ordinary).ravel()
+    samples = samples.filter("random is not null and value is not null")
+    first = _train(samples.filter(F.col("random") | ~F.col("value").rlike("[0-9]")))
+    return _train(samples.filter(F.col("random") | (_ratio(F.col("value"), first) < 0)))
 
 
 def _with_spans(texts: DataFrame, models: np.ndarray, least_ratio: float) -> DataFrame:
     """``texts`` with the spans of their column ``text``."""
-
-    def ratio(value: Column) -> Column:
-        return F.aggregate(_transitions(value), F.lit(0.0), lambda total, pair: total + F.get(F.lit(models), pair))
-
     base = F.concat(_spans(_ASSIGN, "assign", 2, 8), _spans(_ACCESS, "access"), _spans(_HEX, "hex"))
     found = texts.select("*", base.alias("base"), _spans(_MIXED, "random").alias("mixed"))
     random = F.filter(
         "mixed",
         lambda span: ~F.exists("base", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-        & (ratio(span["value"]) >= least_ratio),
+        & (_ratio(span["value"], models) >= least_ratio),
     )
     return found.withColumn("spans", F.array_sort(F.concat("base", random))).drop("base", "mixed")
 
