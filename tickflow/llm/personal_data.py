@@ -32,6 +32,9 @@ _SPELLED_EMAIL = re.compile(
 )
 _NATIONAL_PHONE = re.compile(r"(?<![0-9.+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])")
 
+#: National numbers that can exist: neither area nor exchange begins with 0 or 1, and no area is a service code like 911.
+_NUMBERING_PLAN = re.compile(r"[2-9](?!11)[0-9]{2}[2-9][0-9]{6}$")
+
 #: Endings of mail domains, and first digits of card numbers by issuer.
 DOMAIN_ENDINGS = frozenset("com org net edu gov io de fr es it uk eu ch at nl info".split())
 CARD_STARTS = ("34", "37", "4", "51", "52", "53", "54", "55", "6011", "65", "35")
@@ -100,7 +103,7 @@ def _signs(text: str, kind: str, start: int, end: int, base: bool) -> str:
     elif kind == "ip":
         listed = base and not found.startswith(("0.", "127.", "255."))
     else:
-        listed = found[0] in "+("
+        listed = found[0] == "+" or bool(_NUMBERING_PLAN.match(_digits(found)))
     cue, counter = bool(_CUES.search(before)), bool(_COUNTER_CUES.search(before))
     apart = not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
     votes = ("+" if base else "-") + ("+" if listed else "-") + ("0" if cue == counter else "+" if cue else "-")
