@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -255,25 +256,40 @@ def _find(rows: pa.Table, length: int) -> pa.Table:
     """For the stretches of one bucket: the runs of windows that an earlier document has, and the earliest one."""
     anchors, numbers, least, most = (_joined(rows, name) for name in ("anchors", "numbers", "least", "most"))
     group = np.repeat(rows.column("group_id").to_numpy(), rows.column("anchors").combine_chunks().value_lengths().to_numpy())
-    texts = rows.column("texts").combine_chunks().flatten()
-    found: list[tuple[int, int, int, int, int]] = []
-    for part in by_size((at for _, at in _by_number(anchors)), lambda at: len(at) * 2 * length, SUFFIX_BYTES):
-        # Equal stretches of several groups are one text, with the smallest document that has it.
-        own: dict[bytes, list[int]] = {}
-        for at in np.concatenate(part).tolist():
-            own.setdefault(texts[at].as_py(), []).append(at)
-        sizes = np.array([len(text) + 1 for text in own])
-        number = equal_windows(list(own), length)
-        earliest = np.full(number.max() + 2, np.iinfo(np.int64).max)
-        np.minimum.at(earliest, number, np.repeat([least[places].min() for places in own.values()], sizes))
+    # Equal stretches of several groups are one text, with the smallest document that has it.
+    texts = rows.column("texts").combine_chunks().flatten().dictionary_encode()
+    text = texts.indices.to_numpy()
+    if not len(text):
+        return _table(_FOUND, [])
+    by_text = np.argsort(text, kind="stable")
+    places = np.searchsorted(text[by_text], np.arange(len(texts.dictionary) + 1))
+    first = np.minimum.reduceat(least[by_text], places[:-1])
+    sizes = pc.binary_length(texts.dictionary).to_numpy() + 1
+    # Texts with one anchor are compared together.
+    order = np.argsort(anchors[by_text[places[:-1]]], kind="stable")
+    own = anchors[by_text[places[order]]]
+    starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+    part = (np.cumsum(sizes[order])[starts] - 1) // SUFFIX_BYTES
+    found = []
+    for among in np.split(order, starts[np.flatnonzero(np.diff(part)) + 1]):
+        number = equal_windows(texts.dictionary.take(pa.array(among)).to_pylist(), length)
+        owner = np.repeat(np.arange(len(among)), sizes[among])
+        window = np.flatnonzero(number >= 0)
+        number, owner = number[window], owner[window]
+        earliest = np.full(number.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(earliest, number, first[among][owner])
         by_window = earliest[number]
-        for start, size, places in zip((np.cumsum(sizes) - sizes).tolist(), sizes.tolist(), own.values()):
-            windows = by_window[start : start + size - length]
-            begins = np.flatnonzero(np.diff(windows, prepend=-1 - windows[0])).tolist()
-            runs = list(zip(begins, [*begins[1:], len(windows)], windows[begins].tolist()))
-            for at in places:
-                found += [(int(group[at]), int(numbers[at]), a, b, first) for a, b, first in runs if first < most[at]]
-    columns = np.array(found, np.int64).reshape(-1, 5).T
+        begins = np.flatnonzero(np.concatenate([[True], (by_window[1:] != by_window[:-1]) | (owner[1:] != owner[:-1])]))
+        ends = np.append(begins[1:], len(window))
+        # Every place of a text gets the runs of the text.
+        runs = np.searchsorted(owner[begins], np.arange(len(among) + 1))
+        copies = np.diff(places)[among][owner[begins]]
+        run = np.repeat(np.arange(len(begins)), copies)
+        at = by_text[np.repeat(places[among][owner[begins]] - np.cumsum(copies) + copies, copies) + np.arange(len(run))]
+        start = window[begins] - window[begins[runs[owner[begins]]]]
+        columns = (group[at], numbers[at], start[run], (start + ends - begins)[run], by_window[begins][run])
+        found.append(np.stack(columns)[:, columns[-1] < most[at]])
+    columns = np.concatenate(found, axis=1)
     return _table(_FOUND, [(g, *(column[at] for column in columns[1:])) for g, at in _by_number(columns[0])])
 
 
