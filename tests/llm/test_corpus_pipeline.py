@@ -45,3 +45,31 @@ def test_bad_text_is_dropped_by_row(spark, scratch):
     docs = stored(spark, scratch, "documents", good + bad + odd, "doc_id long, text string")
     kept = corpus_pipeline.keep_good_text(spark, docs, scratch).filter("doc_id is null or doc_id = 900").collect()
     assert in_order(kept) == in_order([odd[0], odd[2]])
+
+
+def test_secrets_are_masked_in_every_row(spark, scratch):
+    # The secret is made up for the test.
+    rows = [(1, "say token=abcd1234efgh now", 26, "x"), (1, None, None, "x"), (None, "é", 1, None)]
+    docs = stored(spark, scratch, "documents", rows, "doc_id long, text string, n_chars long, spans string")
+    masked = corpus_pipeline.mask_secrets(spark, docs, scratch)
+    assert masked.columns == docs.columns
+    assert in_order(masked.collect()) == in_order([(1, "say [secret] now", 16, "x"), *rows[1:]])
+
+
+def test_all_stages_in_a_row(spark, scratch):
+    item = prose(20)
+    good = [(i, prose(40 + i % 50)) for i in range(150)]
+    bad = [(i, " ".join(["BUY NOW!!"] * (5 + i % 40))) for i in range(150, 300)]
+    more = [(400, good[3][1]), (401, f"{prose(30)} {item}"), (402, good[5][1] + " token=abcd1234efgh")]
+    stored(spark, scratch, "labels", [(i, int(i < 150)) for i in range(300)], "doc_id long, quality int")
+    stored(spark, scratch, "benchmark", [(1, item)], "item_id long, text string")
+    stored(spark, scratch, "documents", good + bad + more, "doc_id long, text string")
+    found = corpus_pipeline.run(spark, scratch)
+    assert sorted(row["doc_id"] for row in found.select("doc_id").collect()) == list(range(150))
+
+
+def test_no_documents_pass_through_all_stages(spark, scratch):
+    stored(spark, scratch, "labels", [], "doc_id long, quality int")
+    stored(spark, scratch, "benchmark", [], "item_id long, text string")
+    stored(spark, scratch, "documents", [], "doc_id long, text string")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
