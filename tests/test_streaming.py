@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickflow.operators import analyses
 from tickflow.operators.analyses import event_time_volume
 from tickflow.operators.decode import decode_ticks, message_text
-from tickflow.operators.flatten import project_volume
+from tickflow.operators.flatten import flat_ticks, project_volume
 from tickflow.schema import TICK_SCHEMA
 from tickflow.sources.streams import read_landed_message_stream, read_tick_stream
 from tickflow.sources.tables import read_messages, read_ticks
@@ -211,12 +211,14 @@ def test_classified_landing_holds_every_message_once(spark, scratch, odd):
     assert valid_ticks(table).where(F.col("value").isNotNull()).count() == 0
 
 
-def test_event_time_coverage_is_observed(spark, scratch):
-    rows = [tick(t(9, 0), 1.0), tick(t(9, 1), 2.0), ("AAA", None, 1.0, 1.0, 1.0, 1.0, 3.0, t(9, 2))]
-    spark.createDataFrame(rows, TICK_SCHEMA).write.parquet(f"{scratch}/inbox")
-    ticks = streams.observe_event_time(read_tick_stream(spark, f"{scratch}/inbox"))
-    query = streams.start_updates(spark, streams.volume_updates(ticks), f"{scratch}/log", f"{scratch}/checkpoint")
-    assert streams.observed_totals(query) == {"ticks": 3, "ticks_without_event_time": 1}
+def test_ticks_without_event_time_are_reported_over_all_runs(spark, sf001, scratch, caplog):
+    ticks = flat_ticks(decode_ticks(read_messages(spark, sf001)).ticks)
+    total, missing = ticks.count(), ticks.where("event_time is null").count()
+    assert missing
+    for _ in range(2):  # the second run resumes, finds nothing new and still counts all
+        caplog.clear()
+        jobs.sma_stream_report(spark, sf001, scratch)
+        assert f"sma_stream_report: {missing} of {total} ticks have no event time" in caplog.messages
 
 
 def test_stream_report_by_name(spark, scratch, sf001):

@@ -149,13 +149,13 @@ def _message_analysis(
     run_folder = run_folder or new_run_folder(spark, job)
     classified = land_topic(spark, topic_stream(spark, folder, table), run_folder, arrays)
     ticks = valid_ticks(read_classified(spark, classified, arrays))
-    if time_col == "event_time":
-        ticks = streams.observe_event_time(ticks)
     results = streams.analysis_results(ticks, analysis, time_col)
     log = f"{run_folder}/updates"
-    query = streams.start_updates(spark, results, log, f"{run_folder}/checkpoint", partitions=state_partition_count(spark))
+    streams.start_updates(spark, results, log, f"{run_folder}/checkpoint", partitions=state_partition_count(spark))
     if time_col == "event_time":
-        streams.log.info("%s: %s", job, streams.observed_totals(query))
+        # Counted on the landed table, so that restarts and long runs miss nothing.
+        coverage = streams.event_time_coverage(valid_ticks(read_classified(spark, classified, arrays, stream=False)))
+        streams.log.warning("%s: %d of %d ticks have no event time", job, coverage["ticks_without_event_time"], coverage["ticks"])
     return _latest_report(spark, log, results.schema, analysis)
 
 

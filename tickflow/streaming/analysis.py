@@ -13,7 +13,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.operators.analyses import Analysis, event_time_volume, resolve_analysis
 from tickflow.operators.decode import classify_array_messages, classify_messages
@@ -22,35 +21,17 @@ from tickflow.streaming.runs import finish, start, state_partitions
 from tickflow.streaming.sinks import BATCH_ID, ResultsTable, UpdateLog, ensure_table, with_batch_id
 
 DEFAULT_WATERMARK = "1 minute"
-EVENT_TIME_METRIC = "event_time_coverage"
 
 log = logging.getLogger(__name__)
 
 
-def observe_event_time(ticks: DataFrame, name: str = EVENT_TIME_METRIC) -> DataFrame:
-    """Count, per micro-batch, the ticks and those without event time (which no window takes).
-
-    The counts are observed metrics of the running query (``observedMetrics``
-    in its progress reports), computed in the same pass.
-    """
-    return ticks.observe(
-        name,
+def event_time_coverage(ticks: DataFrame) -> dict[str, int]:
+    """How many ticks a landed table holds, and how many of them have no event time, so that no window takes them."""
+    counts = ticks.agg(
         F.count(F.lit(1)).alias("ticks"),
         F.count_if(F.col("event_time").isNull()).alias("ticks_without_event_time"),
     )
-
-
-def observed_totals(query: StreamingQuery, name: str = EVENT_TIME_METRIC) -> dict[str, int]:
-    """Sum an observed metric over the query's recent progress reports."""
-    totals: dict[str, int] = {}
-    for progress in query.recentProgress:
-        metrics = (progress.get("observedMetrics") or {}).get(name)
-        if metrics is None:
-            continue
-        values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
-        for key, value in values.items():
-            totals[key] = totals.get(key, 0) + int(value)
-    return totals
+    return counts.first().asDict()
 
 
 def message_ticks(messages: DataFrame, arrays: bool = False) -> DataFrame:
