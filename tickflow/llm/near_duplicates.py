@@ -292,7 +292,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
 
     neighbours = F.when(F.size("sketch") <= FEW, F.array_union(runs_of(RUN), runs_of(RUN - 1))).otherwise(runs_of(RUN))
     every = first.select("doc_id", "n_shingles", F.explode(neighbours).alias("run"))
-    runs = every.join(every.groupBy("run").agg(F.count("*").alias("size")).filter("size > 1"), "run").checkpoint()
+    # Counts are written first: a join with a plain table lets Spark split the rows of a very common run over several tasks.
+    sizes = every.groupBy("run").agg(F.count("*").alias("size")).filter("size > 1").checkpoint()
+    runs = every.join(sizes, "run").checkpoint()
     crowds = runs.filter(F.col("size") > ALL_PAIRS).select("run", "doc_id", "n_shingles", "size")
     pairs = _likely(_candidates(runs), first, similarity).checkpoint()
 

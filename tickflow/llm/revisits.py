@@ -44,7 +44,8 @@ def resolve_revisits(records: DataFrame, bucket: str = "hour") -> DataFrame:
     revisits give repeated rows; a repeated response counts once.
 
     A URL with very many captures is divided by time: rows are ordered within each ``bucket``
-    (a unit of ``date_trunc``), and one row per URL and bucket carries the last response forward.
+    (a unit of ``date_trunc``), and one row per URL and bucket carries the last response forward. A response
+    that very many revisits stand for has a copy in every bucket with any of them.
     """
     captures = records.select(
         "record_id",
@@ -71,13 +72,15 @@ def resolve_revisits(records: DataFrame, bucket: str = "hour") -> DataFrame:
     matched = (
         within.filter("kind = 'revisit'")
         .join(carried, ["url", "bucket"])
-        .select("record_id", F.coalesce("found", "carried")["record_id"].alias("response_id"))
+        .select("record_id", "bucket", F.coalesce("found", "carried")["record_id"].alias("response_id"))
         .dropDuplicates(["record_id"])
+        .checkpoint()
     )
     responses = captures.filter("full is not null").dropDuplicates(["record_id"])
     responses = responses.select(F.col("record_id").alias("response_id"), F.struct("status", "headers", "payload_digest").alias("response"))
+    copies = matched.select("response_id", "bucket").distinct().join(responses, "response_id")
     revisits = captures.filter("kind = 'revisit'").drop("full", "bucket", "status", "kind")
-    joined = revisits.join(matched, "record_id", "left").join(responses, "response_id", "left")
+    joined = revisits.join(matched, "record_id", "left").join(copies, ["response_id", "bucket"], "left")
 
     old, new = F.col("response.headers"), F.col("headers")
     same = F.coalesce(
