@@ -102,20 +102,27 @@ def _confirm(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
 
 
 def _shared(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
-    """How many values each set of ``one`` has in common with each set of ``other``."""
+    """How many values each set of ``one`` has in common with each set of ``other``.
+
+    Values are taken in eight parts, by their last bits, so that only one part is sorted and numbered at a time.
+    """
     sets = one + other
-    owner = np.repeat(np.arange(len(sets)), [len(values) for values in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    used = count > 1
-    column, owner = (np.cumsum(used) - 1)[column[used[column]]], owner[used[column]]
-    order = np.argsort(column, kind="stable")
-    column, owner = column[order], owner[order]
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(values) for values in sets])
+    every = np.concatenate(sets)
     total = np.zeros((len(one), len(other)), np.float32)
-    for first in range(0, int(used.sum()), 2048):
-        part = slice(*np.searchsorted(column, [first, first + 2048]))
-        present = np.zeros((len(sets), 2048), np.float32)
-        present[owner[part], column[part] - first] = 1
-        total += present[: len(one)] @ present[len(one) :].T
+    for bits in range(8):
+        chosen = (every & np.uint64(7)) == bits
+        owner = owners[chosen]
+        _, column, count = np.unique(every[chosen], return_inverse=True, return_counts=True)
+        used = count > 1
+        column, owner = (np.cumsum(used) - 1)[column[used[column]]], owner[used[column]]
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        for first in range(0, int(used.sum()), 2048):
+            part = slice(*np.searchsorted(column, [first, first + 2048]))
+            present = np.zeros((len(sets), 2048), np.float32)
+            present[owner[part], column[part] - first] = 1
+            total += present[: len(one)] @ present[len(one) :].T
     return total
 
 
