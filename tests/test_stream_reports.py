@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickflow.operators import analyses
 from tickflow.operators.decode import decode_tick_arrays, decode_ticks
@@ -9,6 +10,7 @@ from tickflow.operators.flatten import flat_ticks, landed_rejects_and_ticks
 from tickflow.plans import streams
 from tickflow.sources.tables import read_landed_ticks, read_messages, read_table
 from tickflow.schema import MESSAGE_SCHEMA
+from tickflow.streaming.sinks import BATCH_ID, SlideReports, ensure_table, with_batch_id
 
 KEYS = ["window_start", "symbol"]
 
@@ -68,3 +70,24 @@ def test_backfill_rerun_replaces(spark, sf001):
     assert again.count() == first
     assert again.groupBy("analysis", "window_start", "symbol").count().where("count > 1").count() == 0
     assert again.where(F.col("window_date") != F.to_date(F.col("window_start"))).count() == 0
+
+
+def test_each_slide_is_reported_once_when_its_window_has_ended(spark, scratch):
+    schema = T.StructType.fromDDL("window_start timestamp, window_end timestamp, symbol string, sma double, line string")
+    sink = SlideReports(f"{scratch}/log", f"{scratch}/reports", schema, ["window_start", "window_end", "symbol"])
+    for path in (sink.path, sink.reports):
+        ensure_table(spark, path, with_batch_id(schema), [BATCH_ID])
+    # Made-up updates of 10-minute windows: batch, minute of the start, symbol, value.
+    updates = [(0, 0, "A", 1.0), (0, 5, "A", 2.0), (0, 5, None, 3.0), (2, 5, "A", 4.0), (2, 10, "A", 5.0), (3, 30, "A", 6.0), (4, 0, "A", 7.0)]
+    frame = spark.createDataFrame(updates, "batch int, minute int, symbol string, sma double")
+    start = F.timestamp_seconds(F.col("minute") * 60)
+    rows = frame.select("batch", start.alias("window_start"), (start + F.expr("interval 10 minutes")).alias("window_end"), "symbol", "sma")
+    rows = rows.withColumn("line", F.col("sma").cast("string"))
+    for batch in (0, 1, 2, 3, 3, 4):  # the second is empty, the fourth is tried again
+        if batch == 4:  # a restarted query has a new sink
+            sink = SlideReports(sink.path, sink.reports, schema, sink.keys)
+        sink(rows.filter(F.col("batch") == batch).drop("batch"), batch)
+    reports = spark.read.schema(with_batch_id(schema)).parquet(sink.reports)
+    minute = (F.unix_seconds("window_start") / 60).cast("int").alias("minute")
+    found = [tuple(row) for row in reports.select(BATCH_ID, minute, "symbol", "line").collect()]
+    assert sorted(found, key=str) == [(2, 0, "A", "1.0"), (3, 10, "A", "5.0"), (3, 5, "A", "4.0"), (3, 5, None, "3.0"), (4, 0, "A", "7.0")]

@@ -45,7 +45,7 @@ from tickflow.streaming.ingest import (
 )
 from tickflow.streaming.replay import deliveries
 from tickflow.streaming.runs import CONTINUOUS, finish, run, state_partition_count, stop_cleanly
-from tickflow.streaming.sinks import ResultsTable, latest_per_key, read_batches
+from tickflow.streaming.sinks import BATCH_ID, ResultsTable, SlideReports, ensure_table, latest_per_key, read_batches, with_batch_id
 
 WINDOW_KEYS = ("window_start", "window_end", "symbol")
 
@@ -144,14 +144,21 @@ def _message_analysis(
     table: str = "tick_messages",
     run_folder: str | None = None,
 ) -> DataFrame:
-    """Land the topic decoded once, then run the analysis over the landed ticks as a stream."""
+    """Land the topic decoded once, then run the analysis over the landed ticks as a stream.
+
+    Over arrival time, the lines of each slide are also written to the run's ``reports`` once its window has ended.
+    """
     arrays = table != "tick_messages"
     run_folder = run_folder or new_run_folder(spark, job)
     classified = land_topic(spark, topic_stream(spark, folder, table), run_folder, arrays)
     ticks = valid_ticks(read_classified(spark, classified, arrays))
     results = streams.analysis_results(ticks, analysis, time_col)
     log = f"{run_folder}/updates"
-    streams.start_updates(spark, results, log, f"{run_folder}/checkpoint", partitions=state_partition_count(spark))
+    sink = None
+    if time_col == "arrival_time":
+        sink = SlideReports(log, f"{run_folder}/reports", results.schema, WINDOW_KEYS)
+        ensure_table(spark, sink.reports, with_batch_id(results.schema), [BATCH_ID])
+    streams.start_updates(spark, results, log, f"{run_folder}/checkpoint", partitions=state_partition_count(spark), sink=sink)
     if time_col == "event_time":
         # Counted on the landed table, so that restarts and long runs miss nothing.
         coverage = streams.event_time_coverage(valid_ticks(read_classified(spark, classified, arrays, stream=False)))

@@ -85,6 +85,49 @@ class UpdateLog:
             batch.unpersist()
 
 
+class SlideReports(UpdateLog):
+    """An update log of windows in order of arrival that also reports each window when it has ended.
+
+    A window has ended once a later one starts at or after its end. Its rows, report lines included, are
+    then written to ``reports`` as they stand in the log, also if its last change came batches ago. So each slide
+    is reported once, however the stream is split. Only if messages arrive out of order is a window that has
+    ended reported again, with the rows that changed. Windows still open are in the log alone.
+    """
+
+    def __init__(self, path: str, reports: str, schema: T.StructType, keys: Sequence[str]):
+        super().__init__(path)
+        self.reports = reports
+        self.schema = schema
+        self.keys = tuple(keys)
+        self._reached: tuple[int, int | None] | None = None
+
+    def _latest_start(self, spark: SparkSession, batches: Column) -> int | None:
+        """The latest window start among some batches of the log, in microseconds."""
+        log = spark.read.schema(with_batch_id(self.schema)).parquet(self.path)
+        return log.filter(batches).agg(F.unix_micros(F.max("window_start"))).first()[0]
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        spark = batch.sparkSession
+        if self._reached is None or self._reached[0] != batch_id - 1:  # first batch of this run, or a retry
+            self._reached = (batch_id - 1, self._latest_start(spark, F.col(BATCH_ID) < batch_id))
+        before = self._reached[1]
+        starts = [start for start in (before, self._latest_start(spark, F.col(BATCH_ID) == batch_id)) if start is not None]
+        if not starts:
+            return
+        now, end = max(starts), F.col("window_end")
+        due = end <= F.timestamp_micros(F.lit(now))
+        if before is not None:
+            reported = end <= F.timestamp_micros(F.lit(before))
+            changed = spark.read.schema(with_batch_id(self.schema)).parquet(self.path).filter((F.col(BATCH_ID) == batch_id) & reported)
+            ended = latest_per_key(spark, self.path, self.schema, self.keys).filter(due & ~reported)
+            rows = ended.unionByName(changed.drop(BATCH_ID))
+        else:
+            rows = latest_per_key(spark, self.path, self.schema, self.keys).filter(due)
+        write_batch(rows, self.reports, batch_id)
+        self._reached = (batch_id, now)
+
+
 class ResultsTable:
     """``foreachBatch`` sink that upserts each batch's changed windows into a results table.
 
