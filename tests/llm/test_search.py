@@ -66,6 +66,20 @@ def test_phrases_that_share_marks_are_counted_once(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 10, 4, 50)
 
 
+def test_phrases_that_get_a_mark_from_others_are_counted_everywhere():
+    def counted(marks, step):
+        batches = collocations._count_phrases("en", [b"a b a"], marks, step, 3)
+        return {row["phrase"]: row["mark"] for batch in batches for row in batch.to_pylist()}
+
+    marks = np.zeros(1 << collocations.MARK_BITS, np.uint8)
+    mark = counted(marks, 0)
+    marks[:] = collocations.NEVER
+    marks[mark["a"]], marks[mark["b"]] = 1, 5
+    # Other phrases with these marks were frequent before "a b" and "b a" were counted at all.
+    marks[[mark["a b"], mark["b a"]]] = 2
+    assert [step for step in range(5, 12) if "a b a" in counted(marks, step)] == [5, 6, 7, 8]
+
+
 def test_no_documents_have_no_collocations(spark):
     assert collocations.collocations(spark.createDataFrame([], COLUMNS)).collect() == []
 

@@ -50,9 +50,10 @@ def _count_phrases(lang: str, texts: list[bytes], marks: np.ndarray, step: int,
     start, begun = hashes[ids], np.where(word[ids], 0, NEVER).astype(np.uint8)
     for words in range(1, longest + 1):
         if words > 1:
-            # A phrase is counted from the step on in which both phrases of one word less had become frequent.
-            mark = np.where(begun == NEVER, np.uint8(NEVER), marks[start >> np.uint64(64 - MARK_BITS)])
-            begun = np.maximum(mark[:-1], mark[1:])
+            # A phrase is counted from the step on in which both phrases of one word less had become frequent. Others
+            # may have set the mark of such a phrase before it was counted itself, which does not make it frequent.
+            frequent = np.maximum(begun, marks[start >> np.uint64(64 - MARK_BITS)])
+            begun = np.maximum(frequent[:-1], frequent[1:])
             start = start[:-1] * np.uint64(0xD1342543DE82EF95) + hashes[ids[words - 1 :]]
         due = np.flatnonzero((begun != NEVER) & (begun.astype(np.int16) + SHARDS > step))
         if not len(due):
