@@ -45,8 +45,9 @@ def _count_phrases(lang: str, texts: list[bytes], marks: np.ndarray, step: int,
     """Count the phrases of some texts of one language that are due in this step."""
     found = _words(texts)
     ids, spelled = found.indices.to_numpy().astype(np.int64), found.dictionary
-    hashes = np.array([zlib.crc32(word) for word in spelled.cast(pa.binary()).to_pylist()], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    word = ~np.isin(spelled.to_numpy(zero_copy_only=False), ["", "."])
+    different = spelled.to_numpy(zero_copy_only=False)
+    hashes = np.array([zlib.crc32(word.encode()) for word in different], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    word = ~np.isin(different, ["", "."])
     start, begun = hashes[ids], np.where(word[ids], 0, NEVER).astype(np.uint8)
     for words in range(1, longest + 1):
         if words > 1:
@@ -58,13 +59,16 @@ def _count_phrases(lang: str, texts: list[bytes], marks: np.ndarray, step: int,
         due = np.flatnonzero((begun != NEVER) & (begun.astype(np.int16) + SHARDS > step))
         if not len(due):
             continue
-        same = ids[due]
+        same, most = ids[due], len(spelled)
         for offset in range(1, words):
-            same = np.unique(same * len(spelled) + ids[due + offset], return_inverse=True)[1]
-        n = np.bincount(same)
-        place = np.zeros(len(n), np.int64)
-        place[same] = due
-        place, n = place[n > 0], n[n > 0]
+            if most * len(spelled) >= 1 << 63:
+                same = np.unique(same, return_inverse=True)[1]
+                most = len(same)
+            same, most = same * len(spelled) + ids[due + offset], most * len(spelled)
+        order = np.argsort(same)
+        same = same[order]
+        firsts = np.flatnonzero(np.concatenate([[True], same[1:] != same[:-1]]))
+        place, n = due[order[firsts]], np.diff(firsts, append=len(same))
         parts = [spelled.take(pa.array(ids[place + offset])) for offset in range(words)]
         columns = [
             pa.repeat(lang, len(n)),
@@ -81,7 +85,7 @@ def _count_phrases(lang: str, texts: list[bytes], marks: np.ndarray, step: int,
 
 
 def _counted(shard: DataFrame, marks: Broadcast[np.ndarray], step: int, longest: int) -> DataFrame:
-    """``_KEYS`` and ``n`` of the phrases of a shard that are due in this step."""
+    """``_KEYS`` and ``n`` of the phrases of a shard that are due in this step, with a row for every block that has them."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (pair for b in batches for pair in zip(b.column("lang").to_pylist(), b.column("text").cast(pa.binary()).to_pylist()))
@@ -92,7 +96,7 @@ def _counted(shard: DataFrame, marks: Broadcast[np.ndarray], step: int, longest:
             for lang, own in by_lang.items():
                 yield from _count_phrases(lang, own, marks.value, step, longest)
 
-    return shard.select("lang", "text").mapInArrow(count_blocks, _COUNTED_DDL).groupBy(*_KEYS).agg(F.sum("n").alias("n"))
+    return shard.select("lang", "text").mapInArrow(count_blocks, _COUNTED_DDL)
 
 
 def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -> DataFrame:
@@ -120,7 +124,8 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -
         shared = spark.sparkContext.broadcast(marks)
         counted = _counted(corpus.filter(F.col("shard") == step % SHARDS), shared, step, longest)
         if counts is not None:
-            counted = counts.unionByName(counted).groupBy(*_KEYS).agg(F.sum("n").alias("n"))
+            counted = counts.unionByName(counted)
+        counted = counted.groupBy(*_KEYS).agg(F.sum("n").alias("n"))
         # Rare phrases that have been counted everywhere go.
         open_or_frequent = (F.col("n") >= least) | (F.col("begun") + SHARDS > step + 1) | (F.col("words") == 0)
         counted.filter(open_or_frequent).write.parquet(f"{folder}/counts/{step}")
@@ -141,7 +146,7 @@ def _marks_of(phrases: DataFrame) -> Iterator[np.ndarray]:
     bitmaps = phrases.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits")
     )
-    for row in bitmaps.toLocalIterator():
+    for row in bitmaps.collect():
         bits = np.flatnonzero(np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little"))
         yield bits + (row["bucket"] - 1) * 8 * len(row["bits"])
 
