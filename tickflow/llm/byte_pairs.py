@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import zlib
-from collections import defaultdict
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -22,6 +22,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 BLOCK_BYTES = 16 << 20
 #: Distinct words whose ids a task remembers.
 KNOWN_WORDS = 200_000
+#: Documents whose ids or bytes are put together at once.
+DOCUMENTS_AT_ONCE = 256
 
 #: Some of the distinct words of a block of texts, with the codes that stand for them.
 #: ``block_sum`` is a checksum of the block's codes.
@@ -68,18 +70,24 @@ def _runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())]
 
 
+def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between each two bounds."""
+    large = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(values)])
+    return large.cast(pa.binary())
+
+
 def _row(schema: pa.Schema, **columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([columns], schema)
 
 
 class _Block(NamedTuple):
-    """Texts as codes of their words, which are numbered from common to rare."""
+    """Texts as codes of their words, which are numbered as they first occur."""
 
     number: int
     doc_ids: list[int | None]
     n_words: list[int]
     codes: np.ndarray
-    code_of: dict[str, int]
+    words: pa.StringArray
 
     def row(self, schema: pa.Schema, **columns) -> pa.RecordBatch:
         return _row(schema, block=self.number, block_sum=zlib.crc32(self.codes), **columns)
@@ -96,15 +104,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     whole = texts_of(chain([start], filled))
     for number, texts in enumerate(by_size(whole, lambda text: text.n_bytes + 64, BLOCK_BYTES), first):
         seen: dict[str, int] = {}
-        spelled = []
+        codes, n_words = array("I"), []
         for text in texts:
             words = pattern.findall(text.content.as_py())
-            spelled.append(np.fromiter((seen.setdefault(word, len(seen)) for word in words), np.uint32, len(words)))
-        flat = np.concatenate(spelled)
-        code_of = np.empty(len(seen), np.uint32)
-        code_of[np.argsort(-np.bincount(flat, minlength=len(seen)), kind="stable")] = np.arange(len(seen))
-        codes = dict(zip(seen, code_of.tolist()))
-        yield _Block(number, [text.doc_id for text in texts], list(map(len, spelled)), code_of[flat], codes)
+            codes.extend([seen.setdefault(word, len(seen)) for word in words])
+            n_words.append(len(words))
+        different = pa.array(seen, pa.string())
+        del seen
+        yield _Block(number, [text.doc_id for text in texts], n_words, np.frombuffer(codes, np.uint32), different)
 
 
 def _spell_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,12 +121,11 @@ def _spell_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _list_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches):
-        homes: dict[int, list[str]] = defaultdict(list)
-        for word in block.code_of:
-            homes[zlib.crc32(word.encode()) % buckets].append(word)
-        for bucket, words in homes.items():
-            codes = np.array([block.code_of[word] for word in words], np.uint32)
-            yield block.row(_WORDS, bucket=bucket, codes=_pack(codes), words=words)
+        spelled = block.words.cast(pa.binary())
+        homes = np.fromiter((zlib.crc32(word.as_buffer()) % buckets for word in spelled), np.int32, len(spelled))
+        for bucket in np.unique(homes).tolist():
+            codes = np.flatnonzero(homes == bucket)
+            yield block.row(_WORDS, bucket=bucket, codes=_pack(codes), words=block.words.take(pa.array(codes)).to_pylist())
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
@@ -156,12 +162,15 @@ def _join_ids(rows: pa.Table) -> pa.Table:
     codes, n_ids, ids = map(np.concatenate, zip(*known))
     starts, lengths = np.empty_like(n_ids), np.empty_like(n_ids)
     starts[codes], lengths[codes] = np.cumsum(n_ids) - n_ids, n_ids
-    n_tokens, encoded = [], []
-    for words in np.split(documents["codes"], np.cumsum(n_words)[:-1]):
-        own = _runs(ids, starts[words], lengths[words])
-        n_tokens.append(len(own))
-        encoded.append(own.astype("<u4").tobytes())
-    return pa.Table.from_pydict({"doc_id": documents["doc_ids"], "n_tokens": n_tokens, "ids": encoded}, _ENCODED)
+    ends, batches = np.cumsum(n_words), []
+    for at in range(0, len(n_words), DOCUMENTS_AT_ONCE):
+        own = slice(at, at + DOCUMENTS_AT_ONCE)
+        words = documents["codes"][ends[at] - n_words[at] : ends[own][-1]]
+        word_ends = np.concatenate([[0], np.cumsum(lengths[words])])
+        bounds = word_ends[np.concatenate([[0], np.cumsum(n_words[own])])]
+        encoded = _binaries(_runs(ids, starts[words], lengths[words]).astype("<u4", copy=False), 4 * bounds)
+        batches.append(pa.RecordBatch.from_arrays([pa.array(documents["doc_ids"][own], pa.int64()), np.diff(bounds), encoded], schema=_ENCODED))
+    return pa.Table.from_batches(batches)
 
 
 def encode(documents: DataFrame, ranks_file: str) -> DataFrame:
@@ -200,7 +209,7 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
         lengths[list(ranks.values())] = [len(token) for token in ranks]
         table = np.frombuffer(b"".join(sorted(ranks, key=ranks.__getitem__)), np.uint8)
         starts = np.cumsum(lengths) - lengths
-        for batch in batches:
+        for batch in (batch.slice(at, DOCUMENTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE)):
             decoded = []
             for packed in batch.column("ids"):
                 ids = np.frombuffer(packed.as_buffer() or b"", "<u4")
