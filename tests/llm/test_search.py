@@ -80,6 +80,17 @@ def test_phrases_that_get_a_mark_from_others_are_counted_everywhere():
     assert [step for step in range(5, 12) if "a b a" in counted(marks, step)] == [5, 6, 7, 8]
 
 
+def test_rare_phrases_are_hashed_and_only_marked_ones_spelled():
+    texts, marks = [b"a b a b, a c", b"b a"], np.full(1 << collocations.MARK_BITS, collocations.NEVER, np.uint8)
+    for step in range(2):
+        hashed = [row for batch in collocations._hash_phrases("en", texts, marks, step, 2) for row in batch.to_pylist()]
+        often = np.array([row["hash"] for row in hashed if row["n"] >= 2]).view(np.uint64)
+        marks[often >> np.uint64(64 - collocations.MARK_BITS)] = 1
+    assert sorted(row["n"] for row in hashed) == [1, 2, 2, 3, 4]
+    spelled = [row for batch in collocations._count_phrases("en", texts, marks, 0, 2, marked=True) for row in batch.to_pylist()]
+    assert {row["phrase"]: row["n"] for row in spelled} == {"": 8, "a": 4, "b": 3, "a b": 2, "b a": 2}
+
+
 def test_no_documents_have_no_collocations(spark):
     assert collocations.collocations(spark.createDataFrame([], COLUMNS)).collect() == []
 
