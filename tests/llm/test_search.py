@@ -91,6 +91,29 @@ def test_rare_phrases_are_hashed_and_only_marked_ones_spelled():
     assert {row["phrase"]: row["n"] for row in spelled} == {"": 8, "a": 4, "b": 3, "a b": 2, "b a": 2}
 
 
+@pytest.mark.parametrize("held, most", [(1 << 20, 1), (200, 20)])
+def test_a_task_adds_up_the_counts_of_its_blocks(spark, monkeypatch, held, most):
+    monkeypatch.setattr(collocations, "HELD_BYTES", held)
+    marks = np.zeros(1 << collocations.MARK_BITS, np.uint8)
+    texts = spark.createDataFrame([("en", "a b a")] * 20, "lang string, text string").coalesce(1)
+    # Every text is a block.
+    counted = collocations._by_block(texts, lambda lang, own: collocations._count_phrases(lang, own, marks, 0, 2), collocations._COUNTED_DDL, 1)
+    rows, n = Counter(), Counter()
+    for row in counted.collect():
+        rows[row["phrase"]] += 1
+        n[row["phrase"]] += row["n"]
+    assert n == {"": 60, "a": 40, "b": 20, "a b": 20, "b a": 20}
+    assert max(rows.values()) <= most
+
+
+def test_rare_phrases_that_share_one_mark_are_not_spelled():
+    marks, second = np.zeros(1 << collocations.MARK_BITS, np.uint8), np.zeros(1 << collocations.MARK_BITS, bool)
+    (hashed,) = (row for batch in collocations._hash_phrases("en", [b"a"], marks, 0, 2) for row in batch.to_pylist())
+    second[(hashed["hash"] >> (64 - 2 * collocations.MARK_BITS)) % len(second)] = True
+    batches = collocations._count_phrases("en", [b"a b a"], marks, 0, 2, marked=True, second=second)
+    assert {row["phrase"]: row["n"] for batch in batches for row in batch.to_pylist()} == {"": 3, "a": 2}
+
+
 def test_no_documents_have_no_collocations(spark):
     assert collocations.collocations(spark.createDataFrame([], COLUMNS)).collect() == []
 
