@@ -1,8 +1,10 @@
 """Phrases, ranked search and nearest neighbours, each compared with a plain loop over the same rows."""
 
 import math
+import os
 import random
 import re
+import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -106,6 +108,25 @@ def test_a_task_adds_up_the_counts_of_its_blocks(spark, monkeypatch, held, most)
     assert max(rows.values()) <= most
 
 
+def test_texts_reach_a_task_in_small_batches(spark, monkeypatch, scratch):
+    count_blocks = collocations._by_block
+
+    def noted(texts, *args):
+        def note(batches):
+            for batch in batches:
+                with open(f"{scratch}/{uuid.uuid4().hex}-{batch.nbytes}", "w"):
+                    yield batch
+
+        return count_blocks(texts.select("lang", "text").mapInArrow(note, "lang string, text string"), *args)
+
+    monkeypatch.setattr(collocations, "_by_block", noted)
+    long = spark.range(0, 3000, 1, 1).selectExpr("'en' lang", "concat(repeat('x', 5000), id) text")
+    found = collocations.frequent_phrases(long, 2, 1).collect()
+    assert [(row["phrase"], row["n"]) for row in found] == [("", 3000)]
+    sizes = [int(name.split("-")[1]) for name in os.listdir(scratch)]
+    assert sum(sizes) > 3000 * 5000 and max(sizes) < 2 << 20
+
+
 def test_rare_phrases_that_share_one_mark_are_not_spelled():
     marks, second = np.zeros(1 << collocations.MARK_BITS, np.uint8), np.zeros(1 << collocations.MARK_BITS, bool)
     (hashed,) = (row for batch in collocations._hash_phrases("en", [b"a"], marks, 0, 2) for row in batch.to_pylist())

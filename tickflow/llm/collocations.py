@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.texts import by_size
 from tickflow.session import new_run_folder
+from tickflow.streaming.runs import started_with
 
 #: Parts of the corpus that are scanned in turn.
 SHARDS = 4
 #: UTF-8 bytes of text whose phrases a task counts at once.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+#: Texts reach a task in Arrow batches of about this size, since Spark and the task both hold whole batches beside the block.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 #: Bytes of spelled phrases that a task holds to add up their counts.
 HELD_BYTES = 32 << 20
 #: Splits of the corpus that a task spells phrases from, once every core has one. Few tasks return few partial counts.
@@ -68,8 +71,9 @@ def _due_phrases(lang: str, found: pa.DictionaryArray, marks: np.ndarray, step:
             # A phrase is counted from the step on in which both phrases of one word less had become frequent. Others
             # may have set the mark of such a phrase before it was counted itself, which does not make it frequent.
             begun = np.maximum(frequent[:-1], frequent[1:])
-            start = start[:-1] * np.uint64(0xD1342543DE82EF95) + following[words - 1 :]
-            counted = np.flatnonzero(begun != NEVER)
+            start = start[:-1] * np.uint64(0xD1342543DE82EF95)
+            start += following[words - 1 :]
+            counted = begun != NEVER
             frequent = np.full(len(begun), NEVER, np.uint8)
             if words < longest:
                 frequent[counted] = np.maximum(begun[counted], marks[start[counted] >> np.uint64(64 - MARK_BITS)])
@@ -81,9 +85,11 @@ def _due_phrases(lang: str, found: pa.DictionaryArray, marks: np.ndarray, step:
 def _hash_phrases(lang: str, texts: list[bytes], marks: np.ndarray, step: int, longest: int) -> Iterator[pa.RecordBatch]:
     """Count the phrases of some texts of one language that are due in this step, by their hashes."""
     for due in _due_phrases(lang, _words(texts), marks, step, longest):
-        hashes = due.hashes & ~np.uint64(1) | np.uint64(due.words < longest)
         for begun in np.unique(due.begun):
-            same = np.sort(hashes[due.begun == begun])
+            same = due.hashes[due.begun == begun]
+            same &= ~np.uint64(1)
+            same |= np.uint64(due.words < longest)
+            same.sort()
             firsts = np.flatnonzero(np.concatenate([[True], same[1:] != same[:-1]]))
             columns = [same[firsts].view(np.int64), np.full(len(firsts), begun, np.int16), np.diff(firsts, append=len(same))]
             yield from pa.Table.from_arrays(list(map(pa.array, columns)), schema=_HASHED).to_batches(1 << 16)
@@ -195,7 +201,8 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -
             counted = counts.filter(F.col("n") < least).unionByName(counted)
         counted = counted.groupBy("hash").agg(F.max("begun").alias("begun"), F.sum("n").alias("n"))
         # Rare phrases that have been counted everywhere go.
-        counted.filter((F.col("n") >= least) | (F.col("begun") + SHARDS > step + 1)).write.parquet(f"{folder}/counts/{step}")
+        with started_with(spark, SMALL_BATCHES):
+            counted.filter((F.col("n") >= least) | (F.col("begun") + SHARDS > step + 1)).write.parquet(f"{folder}/counts/{step}")
         shared.destroy()
         counts = spark.read.schema(_HASHED_DDL).parquet(f"{folder}/counts/{step}")
         for table, at in _marks_of(counts.filter(F.col("n") >= least)):
@@ -214,7 +221,8 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -
     tasks = max(spark.sparkContext.defaultParallelism, corpus.rdd.getNumPartitions() // SPLITS_TOGETHER)
     spelled = _by_block(corpus.coalesce(tasks), spell, _COUNTED_DDL, BLOCK_BYTES // 2)
     phrases = spelled.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("words") == 0))
-    phrases.write.parquet(f"{folder}/phrases")
+    with started_with(spark, SMALL_BATCHES):
+        phrases.write.parquet(f"{folder}/phrases")
     shared.destroy()
     return spark.read.schema("lang string, phrase string, words byte, n long").parquet(f"{folder}/phrases")
 

@@ -22,7 +22,7 @@ CONTINUOUS = {"processingTime": "0 seconds"}
 
 @contextmanager
 def started_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Start streaming queries inside this block with some session settings changed.
+    """Start queries inside this block with some session settings changed.
 
     A query copies the session's settings when it starts. They are therefore
     changed only around the start and restored right after.
