op7_secrets: look for names of secrets before searching for assignments

Symptom: Finding secrets took 1076 JVM CPU seconds per GB of documents, nearly all of it in regular expressions.
Evidence: On a sample of 12,000 documents, the choice of six names that is tried at every character was the slowest pattern. It ran in each of the three scans, and in two of them once more to take its matches out.
Fix: Texts without any of the names skip the pattern, found by plain substring search. Matches are only taken out of texts that have some.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1276 -> 668 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.46 GB, longest task 49 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9960 -> 5397 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 14.59 GB, longest task 110 -> 166 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 358 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.38 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,6 +8,9 @@ Everything here is made of Spark's built-in functions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +19,10 @@ from tickflow.llm.texts import whole_texts
 
 KINDS = ("assign", "access", "hex", "random")
 
+#: What secrets are assigned to, in upper or lower case.
+_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: The value that is assigned is the second group.
-_ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGN = rf"""((?i:{"|".join(_NAMES)}))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS = r"AKIA[A-Z0-9]{12,}"
 _HEX = r"[0-9a-f]{32,}"
 #: Whole strings of 20 characters or more that have both a digit and a letter.
@@ -31,14 +36,26 @@ _STATES = len(ALPHABET) + 1
 _SPANS = "array<struct<start:int, kind_order:int, end:int, kind:string, value:string>>"
 
 
+def _matches(pattern: str, group: int = 0) -> Column:
+    """All matches of ``pattern`` in ``text``, or what ``group`` holds of each.
+
+    Looking for fixed words is much cheaper than trying a choice of them at every character,
+    so assignments are only searched for in texts with a name that secrets have.
+    """
+    found = F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
+    if pattern != _ASSIGN:
+        return found
+    named = reduce(or_, (F.lower("text").contains(name) for name in _NAMES))
+    return F.when(named, found).otherwise(F.array().cast("array<string>"))
+
+
 def _spans(pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
     """Matches of ``pattern`` in ``text`` as spans in code points, if ``group`` has at least so many characters.
 
     Built-in functions give matches but not their places. Those follow from
     the lengths of the matches and of the text between them.
     """
-    found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
+    found, values = _matches(pattern), _matches(pattern, group)
     parts = F.arrays_zip(F.split("text", pattern, -1).alias("gap"), found.alias("match"), values.alias("value"))
     none = F.array().cast(_SPANS)
 
@@ -80,17 +97,17 @@ def text_samples(documents: DataFrame) -> DataFrame:
     Long values that the certain patterns find are samples of random strings, and all
     other long words are samples of ordinary identifiers.
     """
-    certain = F.concat(
-        *(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)) for pattern, group in ((_ASSIGN, 2), (_HEX, 0)))
-    )
-    random = F.filter(certain, lambda value: F.length(value) >= 16)
-    rest = F.regexp_replace("text", f"{_ASSIGN}|{_ACCESS}|{_HEX}", " ")
+    texts = whole_texts(documents).select("text", F.concat(_matches(_ASSIGN, 2), _matches(_HEX)).alias("certain"))
+    random = F.filter("certain", lambda value: F.length(value) >= 16)
+    # Few texts have anything to take out.
+    found = (F.size("certain") > 0) | F.col("text").rlike(_ACCESS)
+    rest = F.when(found, F.regexp_replace("text", f"{_ASSIGN}|{_ACCESS}|{_HEX}", " ")).otherwise(F.col("text"))
 
     def labelled(values: Column, random: bool) -> Column:
         return F.transform(values, lambda value: F.struct(value.alias("value"), F.lit(random).alias("random")))
 
     ordinary = F.regexp_extract_all(rest, F.lit(_IDENTIFIER), F.lit(0))
-    return whole_texts(documents).select(F.inline(F.concat(labelled(random, True), labelled(ordinary, False))))
+    return texts.select(F.inline(F.concat(labelled(random, True), labelled(ordinary, False))))
 
 
 def _train(samples: DataFrame) -> np.ndarray:
