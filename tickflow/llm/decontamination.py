op8_benchmark_leaks: compare documents where their hits are found

Symptom: Finding benchmark passages shuffled 567 MB for 0.51 GB of documents.
Evidence: 563 MB of it were the texts of all documents, joined with the few hits (7,073 rows) to compare words.
Fix: A hit now takes its document's text along within the same task, so documents are read once and are not shuffled. Only the first of neighbouring hits does so. Benchmarks too large to broadcast are still joined by shuffling, as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 417 -> 285 s, shuffle 0.69 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 2335 -> 1628 s, shuffle 6.89 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 47 -> 39 s, peak JVM execution memory of a task 92 -> 92 MB; with hot keys, at 0.6 GB of input CPU 220 -> 189 s, shuffle 0.20 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -30,29 +30,48 @@ def _words(text: Column) -> Column:
 
 
 def _seeds(words: Column, masks: tuple[tuple[int, ...], ...]) -> Column:
-    """For every mask and each place where it fits: the place, and the hash of the masked words."""
+    """For every mask the hashes of the masked words, one for each place where it fits."""
 
     def seed(words: Column, mask: tuple[int, ...]) -> Callable[[Column], Column]:
-        def at_place(at: Column) -> Column:
-            hashed = F.xxhash64(F.lit(sum(1 << offset for offset in mask)), *(F.get(words, at + offset) for offset in mask))
-            return F.struct(at.alias("at"), hashed.alias("seed"))
-
-        return at_place
+        masked = F.lit(sum(1 << offset for offset in mask))
+        return lambda at: F.xxhash64(masked, *(F.get(words, at + offset) for offset in mask))
 
     def seeds(words: Column) -> Column:
         def fitting(mask: tuple[int, ...]) -> Column:
             places = F.sequence(F.lit(0), F.greatest(F.size(words) - mask[-1] - 1, F.lit(0)))
             return F.transform(F.when(F.size(words) > mask[-1], places).otherwise(F.array().cast("array<int>")), seed(words, mask))
 
-        return F.concat(*map(fitting, masks))
+        return F.array(*map(fitting, masks))
 
     # As the variable of a lambda the words are split once, not again for each place.
     return F.transform(F.array(words), seeds)[0]
 
 
-def _seed_rows(texts: DataFrame, key: str, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
-    """``key``, the place ``at`` and the ``seed`` for every mask and place of a text."""
-    return texts.select(key, F.inline(_seeds(_words(F.col("text")), masks)))
+def _seed_rows(texts: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
+    """``texts`` with a row for every mask and place: the place ``at``, its ``seed``, and the one ``before`` it with that mask."""
+    seeds = texts.select("*", F.explode(_seeds(_words(F.col("text")), masks)).alias("seeds"))
+    places = seeds.select("*", F.posexplode("seeds").alias("at", "seed"))
+    return places.withColumn("before", F.get("seeds", F.col("at") - 1)).drop("seeds")
+
+
+def _alignments(texts: DataFrame, known: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
+    """``doc_id, text, item_id, shift`` for each way that a document and an item line up with an equal seed.
+
+    Neighbouring equal seeds line up alike, so only the first of them gives a row. Where seeds are looked up
+    without moving documents, that row takes the text along, and only documents with a hit are copied.
+    """
+    shift = (F.col("at") - F.col("item_at")).alias("shift")
+    seeds = _seed_rows(texts, masks)
+    if known.count() <= BROADCAST_SEEDS:
+        first = F.coalesce(F.col("before") != F.col("item_before"), F.lit(True))
+        return seeds.join(F.broadcast(known), "seed").filter(first).select("doc_id", "text", "item_id", shift)
+    hits = seeds.select("doc_id", "at", "seed").join(known, "seed")
+    return texts.join(hits.select("doc_id", "item_id", shift).distinct(), "doc_id")
+
+
+def _equal_word(word: Column, at: Column) -> Column:
+    """1 if the document has ``word`` at the place that lines up with ``at``, else 0."""
+    return F.coalesce((F.get("words", F.col("shift") + at) == word).cast("int"), F.lit(0))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, length: int = 13, similarity: float = 0.8) -> DataFrame:
@@ -69,27 +88,32 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, length: int = 13, sim
 
     Every place of every document is hashed and looked up among the benchmark's
     seeds. These are copied to all executors only if counted to be few. Only documents
-    with a hit are read again to compare words, once for each way that the two texts line up.
+    with a hit are compared word by word, once for each way that the two texts line up.
     """
-    texts = whole_texts(documents)
+    texts = whole_texts(documents).filter("doc_id is not null")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     items = items.filter(F.size(_words(F.col("text"))) >= LEAST_WORDS)
     # Only short items need all masks, and few benchmarks have any.
     masks = MASKS + (() if items.filter(F.size(_words(F.col("text"))) < SHORT).isEmpty() else SHORT_MASKS)
-    known = _seed_rows(items, "item_id", masks).withColumnRenamed("at", "item_at").distinct().checkpoint()
-    hits = _seed_rows(texts, "doc_id", masks).join(F.broadcast(known) if known.count() <= BROADCAST_SEEDS else known, "seed")
-    aligned = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-
-    # One row for each word of an item against the document, for each way that the two line up.
-    compared = (
-        texts.join(aligned, "doc_id")
-        .select("doc_id", "item_id", "shift", _words(F.col("text")).alias("words"))
+    known = _seed_rows(items, masks).select("item_id", F.col("at").alias("item_at"), "seed", F.col("before").alias("item_before"))
+    aligned = _alignments(texts, known.distinct().checkpoint(), masks)
+
+    # Which words of an item are equal in the document. Several hits of one alignment give the same row.
+    pairings = (
+        aligned.select("doc_id", "item_id", "shift", _words(F.col("text")).alias("words"))
         .join(items.select("item_id", _words(F.col("text")).alias("item")), "item_id")
-        .withColumn("pairing", F.monotonically_increasing_id())
-        .select("*", F.least(F.lit(length), F.size("item")).alias("n_words"), F.posexplode("item").alias("at", "word"))
-        .withColumn("equal", F.coalesce((F.get("words", F.col("shift") + F.col("at")) == F.col("word")).cast("int"), F.lit(0)))
-        .select("pairing", "doc_id", "item_id", "n_words", "at", (F.col("shift") + F.col("at")).alias("start"), "equal")
+        .select("doc_id", "item_id", "shift", F.transform("item", _equal_word).alias("equals"))
+        .distinct()
+    )
+    compared = pairings.withColumn("pairing", F.monotonically_increasing_id()).select(
+        "pairing",
+        "doc_id",
+        "item_id",
+        "shift",
+        F.least(F.lit(length), F.size("equals")).alias("n_words"),
+        F.posexplode("equals").alias("at", "equal"),
     )
+    compared = compared.withColumn("start", F.col("shift") + F.col("at")).drop("shift")
     stretch = Window.partitionBy("pairing").orderBy("at").rowsBetween(0, length - 1)
     passages = compared.withColumns({"n_equal": F.sum("equal").over(stretch), "n": F.count("equal").over(stretch)})
     return (
