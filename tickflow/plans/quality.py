repeated_message_counts: move shorter rows to compare messages

Symptom: Counting repeated messages shuffled 148 MB for 0.04 GB of messages.
Evidence: Nearly every message crosses two shuffles as a row of its own. Half of that row was its digest in hexadecimal digits, and it also held the partition twice and the offset, which does not affect the counts.
Fix: Digests are kept in bytes, and the first copy in each partition is known by its time alone. As plain numbers, times also combine without sorting all messages first.
Effect: at 1 GB of input CPU 396 -> 437 s, shuffle 1.52 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.33 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 1558 -> 1388 s, shuffle 9.37 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.94 GB, longest task 46 -> 42 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 389 -> 344 s, shuffle 1.52 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.33 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -81,12 +81,14 @@ def repeated_message_counts(messages: DataFrame) -> DataFrame:
     A message is repeated if an earlier one, in any partition, has the same bytes.
     Earlier means the smaller timestamp, then partition, then offset. Null values are
     never repeated. Copies combine by partition and digest before they are compared,
-    so a very common message costs one row per partition.
+    so a very common message costs one row per partition. Offsets need no comparison:
+    they only tell which copy within a partition is the first, not in which partition it is.
     """
+    # Nearly every message is moved as one row, so its digest is kept in bytes, half as long as in digits.
     rows = messages.select(
         "partition",
-        F.struct("timestamp", "partition", "offset").alias("place"),
-        F.sha2("value", 256).alias("digest"),
+        F.coalesce(F.unix_micros("timestamp"), F.lit(-(2**63))).alias("time"),  # a missing time is the earliest
+        F.unhex(F.sha2("value", 256)).alias("digest"),
         F.col("value").cast("string").alias("value"),
     )
     copies = (
@@ -94,10 +96,10 @@ def repeated_message_counts(messages: DataFrame) -> DataFrame:
         .withColumn("valid", F.col("reason").isNull())
         .withColumn("volume", F.when(F.col("valid"), F.abs("price_data.volume")).otherwise(0.0))
         .groupBy("partition", "digest", "valid", "volume")
-        .agg(F.count("*").alias("n"), F.min("place").alias("first"))
-        .withColumn("first_of_all", F.min("first").over(Window.partitionBy("digest")))
+        .agg(F.count("*").alias("n"), F.min("time").alias("time"))
+        .withColumn("first", F.min(F.struct("time", "partition")).over(Window.partitionBy("digest")))
     )
-    again = F.col("n") - (F.col("first") == F.col("first_of_all")).cast("long")
+    again = F.col("n") - (F.struct("time", "partition") == F.col("first")).cast("long")
     repeated = copies.withColumn("again", F.when(F.col("digest").isNull(), 0).otherwise(again))
     return repeated.groupBy("partition").agg(
         F.sum("n").alias("messages"),
