@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.texts import whole_texts
+from tickflow.session import new_run_folder
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -73,19 +74,17 @@ def _spans(pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
 def _transitions(value: Column) -> Column:
     """Pairs of neighbouring characters as numbers below ``_STATES`` squared."""
 
+    def state(character: Column) -> Column:
+        return F.instr(F.lit(ALPHABET), character)
+
     def pairs(characters: Column) -> Column:
-        states = F.transform(characters, lambda character: F.instr(F.lit(ALPHABET), character))
-        return F.transform(F.arrays_zip(states.alias("a"), F.slice(states, 2, F.size(states)).alias("b")), _pair)
+        return F.transform(characters, lambda character, at: state(character) * _STATES + state(F.get(characters, at + 1)))
 
     # As the variable of a lambda the value is cut into characters once. The last one has no successor.
     found = F.transform(F.array(F.split(value, "")), pairs)[0]
     return F.filter(found, lambda pair: pair.isNotNull())
 
 
-def _pair(states: Column) -> Column:
-    return states["a"] * _STATES + states["b"]
-
-
 def _ratio(value: Column, models: np.ndarray) -> Column:
     """How much better random strings explain ``value`` than ordinary identifiers do, as a log-likelihood ratio."""
     return F.aggregate(_transitions(value), F.lit(0.0), lambda total, pair: total + F.get(F.lit(models), pair))
@@ -130,8 +129,14 @@ def train_markov_models(samples: DataFrame) -> np.ndarray:
     The models are therefore trained twice: first with the ordinary samples that have no digit, which long random strings
     nearly always do, and then without those that the first models take for random.
     Without samples no string is more likely random than not.
+
+    The samples are stored in between, since finding them in texts again costs more than reading them.
     """
-    samples = samples.filter("random is not null and value is not null")
+    spark = samples.sparkSession
+    samples = samples.select("value", "random").filter("random is not null and value is not null")
+    path = new_run_folder(spark, "secret_samples")
+    samples.write.parquet(path)
+    samples = spark.read.schema(samples.schema).parquet(path)
     first = _train(samples.filter(F.col("random") | ~F.col("value").rlike("[0-9]")))
     return _train(samples.filter(F.col("random") | (_ratio(F.col("value"), first) < 0)))
 
